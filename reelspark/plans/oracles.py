@@ -1,0 +1,10 @@
+"""Independent SQL statements (DuckDB dialect) of what some jobs return.
+
+Each statement reads the stored tables as views named after them and states
+the job's result without sharing any code with the Spark implementation; the
+tests compare both on the sample tables.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
