@@ -8,6 +8,8 @@ columns and receives pushed-down filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLES = (
     "films", "film_vectors", "viewers", "watch_log", "rating_uploads",
@@ -23,4 +25,15 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(base_dir, name))
-    return df.select(*columns) if columns else df
+    if columns:
+        df = df.select(*columns)
+    return as_utc_timestamps(df)
+
+
+def as_utc_timestamps(df: DataFrame) -> DataFrame:
+    """Timestamps stored without a zone are UTC instants: expose them as TIMESTAMP."""
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name)
+                       if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+                       for f in df.schema.fields])
