@@ -59,15 +59,83 @@ def tokens(c) -> F.Column:
     return F.filter(F.split(F.lower(c), r"(?U)[^\p{L}\p{N}]+"), lambda t: t != "")
 
 
+def searchable(cat: DataFrame) -> DataFrame:
+    """The searchable fields of each catalogue film (lists split, order kept)."""
+    return cat.select("imdb_id", "title", "original_title", split_list("genre").alias("genres"),
+                      split_people("actors").alias("actors"), split_people("director").alias("directors"),
+                      "description")
+
+
 def postings(docs: DataFrame) -> DataFrame:
-    """(field, token, imdb_id, tf, doc_len) for every searchable field."""
-    parts = []
-    for f in SEARCH_FIELDS:
-        text = F.array_join(F.col(f), " ") if f in ("genres", "actors", "directors") else F.col(f)
-        parts.append(docs.select("imdb_id", F.lit(f).alias("field"), tokens(text).alias("toks")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.withColumn("doc_len", F.size("toks"))
-    return (out.select("field", "imdb_id", "doc_len", F.explode("toks").alias("token"))
-            .groupBy("field", "token", "imdb_id", "doc_len").agg(F.count(F.lit(1)).alias("tf")))
+    """(field, token, imdb_id, doc_len, tf) for every searchable field, in one pass."""
+    def text(f: str):
+        return F.array_join(F.col(f), " ") if f in ("genres", "actors", "directors") else F.col(f)
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), tokens(text(f)).alias("toks")) for f in SEARCH_FIELDS])
+    x = (docs.select("imdb_id", F.inline(fields))
+         .select("field", "imdb_id", F.size("toks").alias("doc_len"), F.explode("toks").alias("token")))
+    return x.groupBy("field", "token", "imdb_id", "doc_len").agg(F.count(F.lit(1)).alias("tf"))
+
+
+# BM25 parameters.
+BM25_K1 = 1.2
+BM25_B = 0.75
+
+
+def fuzziness(term_len) -> F.Column:
+    """Allowed edits by term length: 0 up to 2 characters, 1 up to 5, else 2."""
+    return F.when(term_len <= 2, 0).when(term_len <= 5, 1).otherwise(2)
+
+
+def deletions(tok, depth: int) -> F.Column:
+    """The token and every string made by deleting up to ``depth`` characters."""
+    def once(arr):
+        return F.array_distinct(F.flatten(F.transform(arr, lambda t: F.concat(
+            F.array(t), F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
+                                    lambda i: F.concat(F.substring(t, 1, i - 1), F.substring(t, i + 1, 1 << 20)))))))
+    out = F.array(tok)
+    for _ in range(depth):
+        out = once(out)
+    return out
+
+
+def deletion_index(post: DataFrame) -> DataFrame:
+    """(variant, token): the vocabulary's deletion neighbourhood (up to 2 edits)."""
+    vocab = post.select("token").distinct()
+    return vocab.select("token", F.explode(deletions(F.col("token"), 2)).alias("variant"))
+
+
+def fuzzy_search(post: DataFrame, dindex: DataFrame, query: str, size: int = 20) -> DataFrame:
+    """Ranked multi-field fuzzy search: BM25 per field, the best field counts.
+
+    Query terms expand to vocabulary tokens within the allowed edit distance:
+    two strings within d edits share a string reachable by at most d deletions
+    from each, so the expansion is an equi-join on deletion variants followed
+    by an exact ``levenshtein`` check - no nested-loop join.
+    """
+    spark = post.sparkSession
+    terms = [t for t in _query_terms(query)]
+    if not terms:
+        return spark.createDataFrame([], "rank int, imdb_id string, score double, best_field string, total bigint")
+    q = spark.createDataFrame([(t,) for t in terms], "term string").withColumn("fz", fuzziness(F.length("term")))
+    qv = q.select("term", "fz", F.explode(deletions(F.col("term"), 2)).alias("variant"))
+    expanded = (qv.join(dindex, "variant").select("term", "fz", "token").distinct()
+                .filter(F.levenshtein("term", "token") <= F.col("fz")))
+    stats = post.groupBy("field").agg(F.countDistinct("imdb_id").alias("_N"), F.avg("doc_len").alias("_avgdl"))
+    df_t = post.groupBy("field", "token").agg(F.count(F.lit(1)).alias("_df"))
+    hits = post.join(expanded, "token").join(df_t, ["field", "token"]).join(stats, "field")
+    idf = F.log(1 + (F.col("_N") - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
+    tfn = (F.col("tf") * (BM25_K1 + 1)) / (F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_len") / F.col("_avgdl")))
+    per_term = (hits.withColumn("s", idf * tfn).groupBy("imdb_id", "field", "term").agg(F.max("s").alias("s")))
+    per_field = per_term.groupBy("imdb_id", "field").agg(F.sum("s").alias("s"))
+    per_doc = per_field.groupBy("imdb_id").agg(F.max_by("field", F.struct("s", "field")).alias("best_field"),
+                                               F.max("s").alias("score"))
+    total = per_doc.agg(F.count(F.lit(1)).alias("total"))
+    order = [F.desc("score"), F.asc("imdb_id")]
+    top = per_doc.orderBy(*order).limit(size)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).crossJoin(total)
+            .select("rank", "imdb_id", "score", "best_field", "total"))
+
+
+def _query_terms(query: str) -> list[str]:
+    import re
+    return [t for t in re.split(r"[^\w]+", query.lower()) if t and not t == "_"]

@@ -141,3 +141,9 @@ def quiz_of_day(spark, base_dir, today: str = TODAY, n: int = 5):
 
 def quiz_first_attempts(spark, base_dir):
     return Q.quiz_first_attempts(read_table(spark, base_dir, "quiz_answers"))
+
+
+def fuzzy_search(spark, base_dir, q: str = "shadow kng river"):
+    """Search documents built from the catalogue, then a ranked fuzzy query."""
+    post = R.postings(R.searchable(_films(spark, base_dir, require_title=True))).cache()
+    return R.fuzzy_search(post, R.deletion_index(post), q)

@@ -97,3 +97,26 @@ def watch_enrichment(spark, base_dir):
 
 def year_tolerant_lookup(spark, base_dir):
     return M.year_tolerant_lookup(_watch(spark, base_dir), _films_titled(spark, base_dir))
+
+
+def rating_upload_import(spark, base_dir):
+    from reelspark.operators.watch import rating_upload_import as imp
+    return imp(read_table(spark, base_dir, "rating_uploads"))
+
+
+def watch_changes_apply(spark, base_dir):
+    from reelspark.operators.watch import watch_changes_apply as apply
+    from reelspark.sources.events import decode
+    watch = read_table(spark, base_dir, "watch_log", ["user_id", "name", "year", "rating", "added_at"])
+    return apply(watch, decode(read_table(spark, base_dir, "movie_events")))
+
+
+def users_by_province(spark, base_dir):
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+    v = read_table(spark, base_dir, "viewers", ["user_id", "province"])
+    c = (v.groupBy(F.coalesce("province", F.lit("N/A")).alias("province_label"))
+         .agg(F.count(F.lit(1)).alias("n")))
+    # One row per province: a handful of rows, ranked in one task.
+    return (c.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("province_label"))))
+            .select("rank", "province_label", "n"))
