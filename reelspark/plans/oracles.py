@@ -1,10 +1,216 @@
 """Independent SQL statements (DuckDB dialect) of what some jobs return.
 
 Each statement reads the stored tables as views named after them and states
-the job's result without sharing any code with the Spark implementation; the
-tests compare both on the sample tables.
+the job's result without sharing code with the Spark implementation; the
+tests compare both on sample tables. Jobs whose results need Unicode title
+normalisation, streaming state or vector search are checked by other tests.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+_CAT = """cat AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY imdb_title_id ORDER BY imdb_title_id) AS rn
+    FROM films WHERE title IS NOT NULL AND trim(title) <> '') WHERE rn = 1)"""
+
+_GENRES = "list_filter(list_transform(string_split(genre, ','), lambda x: trim(x)), lambda x: x <> '')"
+
+GENRE_COUNTS = f"""
+WITH {_CAT},
+g AS (SELECT DISTINCT imdb_title_id, unnest({_GENRES}) AS genre FROM cat WHERE genre IS NOT NULL),
+c AS (SELECT genre, count(*) AS n FROM g GROUP BY genre)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, genre) AS INTEGER) AS rank, genre, n FROM c
+"""
+
+DECADE_COUNTS = f"""
+WITH {_CAT}
+SELECT CAST(year - year % 10 AS INTEGER) AS decade, count(*) AS n FROM cat WHERE year IS NOT NULL GROUP BY 1
+"""
+
+POSTER_SPLIT = f"""
+WITH {_CAT}
+SELECT count(*) FILTER (WHERE poster_url LIKE 'http%') AS real,
+       count(*) FILTER (WHERE poster_url IS NULL OR poster_url NOT LIKE 'http%') AS stock,
+       count(*) AS total FROM cat
+"""
+
+FILMS_BY_YEAR = f"""
+WITH {_CAT}, l AS (SELECT coalesce(CAST(year AS VARCHAR), 'Sconosciuto') AS year_label, avg_vote FROM cat)
+SELECT year_label, count(*) AS n, avg(avg_vote) AS mean_vote FROM l GROUP BY year_label
+UNION ALL SELECT NULL, count(*), avg(avg_vote) FROM l
+"""
+
+QUALITY_SCORES = f"""
+WITH {_CAT}
+SELECT imdb_title_id AS imdb_id,
+  CASE WHEN avg_vote IS NULL OR votes IS NULL OR votes <= 0 THEN 0.6
+       ELSE ((votes / (votes + 1000.0)) * avg_vote + (1000.0 / (votes + 1000.0)) * 6.0) / 10.0 END AS quality_score
+FROM cat
+"""
+
+TITLE_CONTAINS_SEARCH = f"""
+WITH {_CAT}
+SELECT imdb_title_id AS imdb_id, title, year FROM cat WHERE contains(lower(title), 'night')
+"""
+
+CATALOG_BROWSE = f"""
+WITH {_CAT},
+hits AS (SELECT imdb_title_id AS imdb_id, title, date_published, votes FROM cat
+  WHERE list_contains({_GENRES}, 'Drama') AND avg_vote >= 7.0
+    AND (starts_with(lower(title), 'la') OR coalesce(starts_with(lower(original_title), 'la'), false)
+         OR coalesce(contains(lower(director), 'la'), false) OR coalesce(contains(lower(actors), 'la'), false))),
+r AS (SELECT *, row_number() OVER (ORDER BY date_published DESC NULLS LAST, votes DESC NULLS LAST, imdb_id)
+        AS position FROM hits)
+SELECT CAST(position AS INTEGER) AS position, imdb_id, title, date_published, votes,
+       (SELECT count(*) FROM hits) AS total FROM r WHERE position BETWEEN 21 AND 40
+"""
+
+USERS_BY_PROVINCE = """
+WITH c AS (SELECT coalesce(province, 'N/A') AS province_label, count(*) AS n FROM viewers GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, province_label) AS INTEGER) AS rank, province_label, n FROM c
+"""
+
+GLOBAL_MEAN_RATING = """
+WITH u AS (SELECT user_id, avg(rating) AS m FROM watch_log GROUP BY user_id)
+SELECT count(*) AS users, avg(m) AS mean_of_means FROM u WHERE m IS NOT NULL AND m <> 0
+"""
+
+DAILY_ACTIVITY = """
+SELECT date AS day, count(*) AS n FROM watch_log WHERE date IS NOT NULL AND date <> '' GROUP BY date
+"""
+
+USER_RATING_CHART = """
+SELECT u.user_id, CAST(s.stars AS INTEGER) AS stars,
+       (SELECT count(*) FROM watch_log w WHERE w.user_id = u.user_id AND w.rating = s.stars) AS n
+FROM (SELECT DISTINCT user_id FROM watch_log) u, range(1, 6) s(stars)
+"""
+
+USER_TOP_RATED = """
+WITH r AS (SELECT user_id, name, year, rating, row_number() OVER (PARTITION BY user_id
+  ORDER BY rating DESC, added_at DESC, name ASC, year ASC NULLS LAST) AS rank FROM watch_log WHERE rating >= 4)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, name, year, rating FROM r WHERE rank <= 10
+"""
+
+USER_TOP_YEARS = """
+WITH c AS (SELECT user_id, year, count(*) AS n FROM watch_log WHERE year IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, year DESC) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, year, n FROM r WHERE rank <= 5
+"""
+
+USER_YEAR_MONTHS = """
+WITH d AS (SELECT user_id, CAST(substr(date, 1, 4) AS INTEGER) AS y, CAST(substr(date, 6, 2) AS INTEGER) AS m
+           FROM watch_log WHERE regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+yrs AS (SELECT user_id, y, count(*) AS year_total FROM d GROUP BY 1, 2)
+SELECT yrs.user_id, yrs.y AS year, CAST(mm.m AS INTEGER) AS month,
+       (SELECT count(*) FROM d WHERE d.user_id = yrs.user_id AND d.y = yrs.y AND d.m = mm.m) AS n, year_total
+FROM yrs, range(1, 13) mm(m)
+"""
+
+USER_WATCH_PAGE = """
+WITH r AS (SELECT user_id, name, year, rating, row_number() OVER (PARTITION BY user_id
+  ORDER BY added_at DESC, name ASC, year ASC NULLS LAST, rating DESC NULLS LAST) AS position,
+  count(*) OVER (PARTITION BY user_id) AS total FROM watch_log)
+SELECT user_id, CAST(position AS INTEGER) AS position, name, year, rating, total,
+       CAST(ceil(total / 20.0) AS INTEGER) AS pages, 1 < ceil(total / 20.0) AS has_next
+FROM r WHERE position BETWEEN 1 AND 20
+"""
+
+TRENDS_BOOTSTRAP = """
+SELECT trim(name) AS title, count(*) AS count FROM watch_log
+WHERE date >= '2025-10-31' OR added_at >= '2025-10-31T00:00:00' GROUP BY 1
+"""
+
+STATS_STALENESS = """
+SELECT user_id, CASE WHEN try_cast(data_updated_at AS TIMESTAMP) IS NOT NULL AND
+  (try_cast(stats_updated_at AS TIMESTAMP) IS NULL OR
+   try_cast(stats_updated_at AS TIMESTAMP) < try_cast(data_updated_at AS TIMESTAMP))
+  THEN 'syncing' ELSE 'current' END AS status FROM viewers
+"""
+
+RECOMMENDATION_REFRESH_TARGETS = """
+SELECT user_id, CASE WHEN try_cast(recs_generated_at AS TIMESTAMP) IS NULL THEN 'no_cache' ELSE 'stale' END AS reason
+FROM viewers WHERE try_cast(recs_generated_at AS TIMESTAMP) IS NULL
+  OR (try_cast(data_updated_at AS TIMESTAMP) IS NOT NULL
+      AND try_cast(recs_generated_at AS TIMESTAMP) < try_cast(data_updated_at AS TIMESTAMP))
+"""
+
+QUIZ_FIRST_ATTEMPTS = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, quiz_date
+  ORDER BY submitted_at, submission_id) AS rn FROM quiz_answers) WHERE rn = 1),
+u AS (SELECT user_id, count(*) AS quizzes, sum(correct) AS correct, sum(wrong) AS wrong FROM f GROUP BY user_id)
+SELECT user_id, quizzes, CAST(correct AS BIGINT) AS correct, CAST(wrong AS BIGINT) AS wrong,
+  CASE WHEN correct + wrong = 0 THEN NULL
+       ELSE CAST(floor((200 * correct + (correct + wrong)) / (2 * (correct + wrong))) AS INTEGER) END AS accuracy
+FROM u
+"""
+
+SHOWTIMES_LATEST = """
+WITH s AS (SELECT * REPLACE (CAST(show_date AS DATE) AS show_date) FROM showtimes
+           WHERE CAST(show_date AS DATE) >= DATE '2025-10-31'),
+l AS (SELECT * FROM s WHERE updated_at = (SELECT max(updated_at) FROM s s2 WHERE s2.film_id = s.film_id
+      AND s2.province = s.province AND s2.show_date = s.show_date AND s2.cinema_name = s.cinema_name))
+SELECT DISTINCT film_id, province, show_date, cinema_name, sala, replace(time, '.', ':') AS time, price FROM l
+"""
+
+PROGRAMME_FILMS = """
+WITH s AS (SELECT * REPLACE (CAST(show_date AS DATE) AS show_date) FROM showtimes
+           WHERE CAST(show_date AS DATE) >= DATE '2025-10-31'),
+l AS (SELECT DISTINCT film_id, film_title, film_original_title, director, province, show_date, cinema_name, sala,
+        replace(time, '.', ':') AS time, price FROM s
+      WHERE updated_at = (SELECT max(updated_at) FROM s s2 WHERE s2.film_id = s.film_id
+      AND s2.province = s.province AND s2.show_date = s.show_date AND s2.cinema_name = s.cinema_name))
+SELECT film_title, film_original_title, director, min(film_id) AS film_id, count(*) AS rows FROM l GROUP BY 1, 2, 3
+"""
+
+PROGRAMME_DATES_PROVINCES = """
+WITH b AS (SELECT min(show_date) AS first, max(show_date) AS last FROM showtimes WHERE show_date <= '2025-11-30'),
+v AS (SELECT DISTINCT 'date' AS kind, show_date AS value FROM showtimes WHERE show_date <= '2025-11-30'
+      UNION SELECT DISTINCT 'province', province FROM showtimes)
+SELECT kind, value, first, last FROM v, b
+"""
+
+REVIEW_IMPORT = """
+WITH r AS (SELECT *, regexp_replace(file_name, '\\.csv$', '') AS stem FROM film_reviews
+           WHERE line_no BETWEEN 1 AND 100),
+y AS (SELECT *, length(stem) > 5 AND regexp_matches(right(stem, 4), '^[0-9]{4}$') AS has_year FROM r)
+SELECT file_name, line_no, CASE WHEN has_year THEN left(stem, length(stem) - 5) ELSE stem END AS title,
+  CASE WHEN has_year THEN CAST(right(stem, 4) AS INTEGER) END AS year,
+  nullif(title, 'Null') AS title_review, nullif(review, 'Null') AS review, nullif(rating, 'Null') AS rating,
+  nullif(author, 'Null') AS author, nullif(date, 'Null') AS date FROM y
+"""
+
+SENTIMENT_SUMMARY = """
+WITH k AS (SELECT *, coalesce(comment_id, 'yt3_' || author || '_' || md5(text)) AS comment_key FROM video_comments),
+s AS (SELECT source, comment_key, arg_max(sentiment, fetched_at) FILTER (WHERE sentiment IS NOT NULL) AS sentiment
+      FROM k GROUP BY 1, 2),
+a AS (SELECT source, count(*) AS total, count(sentiment) AS scored, avg(sentiment) AS average FROM s GROUP BY 1)
+SELECT source, total, scored, average, CASE WHEN scored = 0 THEN 'no_data' WHEN average > 0.2 THEN 'positive'
+  WHEN average < -0.2 THEN 'negative' ELSE 'neutral' END AS label FROM a
+"""
+
+ORACLES: dict[str, str] = {
+    "genre_counts": GENRE_COUNTS,
+    "decade_counts": DECADE_COUNTS,
+    "poster_split": POSTER_SPLIT,
+    "films_by_year": FILMS_BY_YEAR,
+    "quality_scores": QUALITY_SCORES,
+    "title_contains_search": TITLE_CONTAINS_SEARCH,
+    "catalog_browse": CATALOG_BROWSE,
+    "users_by_province": USERS_BY_PROVINCE,
+    "global_mean_rating": GLOBAL_MEAN_RATING,
+    "daily_activity": DAILY_ACTIVITY,
+    "user_rating_chart": USER_RATING_CHART,
+    "user_top_rated": USER_TOP_RATED,
+    "user_top_years": USER_TOP_YEARS,
+    "user_year_months": USER_YEAR_MONTHS,
+    "user_watch_page": USER_WATCH_PAGE,
+    "trends_bootstrap": TRENDS_BOOTSTRAP,
+    "stats_staleness": STATS_STALENESS,
+    "recommendation_refresh_targets": RECOMMENDATION_REFRESH_TARGETS,
+    "quiz_first_attempts": QUIZ_FIRST_ATTEMPTS,
+    "showtimes_latest": SHOWTIMES_LATEST,
+    "programme_films": PROGRAMME_FILMS,
+    "programme_dates_provinces": PROGRAMME_DATES_PROVINCES,
+    "review_import": REVIEW_IMPORT,
+    "sentiment_summary": SENTIMENT_SUMMARY,
+}
