@@ -30,3 +30,12 @@ def year_month(c: Column | str) -> tuple[Column, Column]:
     ok = F.coalesce(col.rlike(r"^\d{4}-\d{2}-\d{2}"), F.lit(False))
     return (F.when(ok, F.substring(col, 1, 4).cast("int")),
             F.when(ok, F.substring(col, 6, 2).cast("int")))
+
+
+ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
+def iso_instant(c: Column | str) -> Column:
+    """ISO-8601 date-time with seconds and an offset (or Z) as a UTC instant; else null."""
+    col = _c(c)
+    return F.when(F.coalesce(col.rlike(ISO_WITH_OFFSET), F.lit(False)), F.try_to_timestamp(col))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelspark.functions.dates import iso_timestamp
+from reelspark.functions.dates import iso_instant
 
 MOVIE_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -95,5 +95,5 @@ def decode(messages: DataFrame) -> DataFrame:
     return d.select(
         "msg_id", F.col("e.event_type").alias("event_type"), F.col("e.user_id").alias("user_id"),
         *[F.col(f"e.movie.{f.name}").alias(f.name) for f in MOVIE_SCHEMA.fields],
-        iso_timestamp(F.col("e.timestamp")).cast("timestamp").alias("event_ts"),
+        iso_instant(F.col("e.timestamp")).cast("timestamp").alias("event_ts"),
         F.col("broker_ts").cast("timestamp").alias("broker_ts"))
