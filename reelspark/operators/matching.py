@@ -169,3 +169,64 @@ def programme_match(programme: DataFrame, cat: DataFrame) -> DataFrame:
     return j.select("film_id", "film_title", "film_original_title", F.col("f.imdb_id").alias("imdb_id"),
                     F.coalesce(F.col("f.cdirector"), F.col("director")).alias("director"),
                     F.col("f.avg_vote").alias("avg_vote"))
+
+
+def catalog_sync_status(programme: DataFrame, cat: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Existence cascade of programme films in the catalogue, as equi-joins.
+
+    1 case-insensitive equality of either programme title with either
+    catalogue title; 2 equal normalised titles; 3 normalised containment when
+    both titles are longer than 15 characters, inside the block of catalogue
+    titles starting with the programme title's first three letters; 4 equal
+    normalised original titles. The first step with a hit wins (then most
+    votes, smallest id). Films without a hit are 'missing', or, when
+    ``added`` (film_id of films the import could add) is given, 'added' or
+    'failed'.
+    """
+    films = cat.select("imdb_id", "title", "original_title", "votes",
+                       norm_title("title").alias("nt"), norm_title("original_title").alias("no"))
+    prog = (programme.select("film_id", "film_title", "film_original_title").dropDuplicates()
+            .withColumn("pnt", norm_title("film_title")).withColumn("pno", norm_title("film_original_title")))
+    order = best_film_order()
+    pid = ["film_id", "film_title", "film_original_title"]
+
+    def lower_keys(df, cols):
+        return F.array_distinct(F.filter(F.array(*[F.lower(F.trim(c)) for c in cols]), lambda x: x.isNotNull()))
+
+    p1 = prog.select(*pid, F.explode(lower_keys(prog, ["film_title", "film_original_title"])).alias("k"))
+    c1 = films.select("imdb_id", "votes", F.explode(lower_keys(films, ["title", "original_title"])).alias("k"))
+    s1 = p1.join(c1, "k").select(*pid, "imdb_id", "votes", F.lit(1).alias("step"))
+
+    cn = films.select("imdb_id", "votes", F.explode(F.array_distinct(F.array("nt", "no"))).alias("k")).filter("k != ''")
+    s2 = (prog.filter(F.length("pnt") >= 3).select(*pid, F.col("pnt").alias("k")).join(cn, "k")
+          .select(*pid, "imdb_id", "votes", F.lit(2).alias("step")))
+
+    blocks = films.select("imdb_id", "votes", "nt",
+                          F.explode(F.array_distinct(F.filter(F.array(F.lower(F.substring("title", 1, 3)),
+                                                                      F.lower(F.substring("original_title", 1, 3))),
+                                                              lambda x: x.isNotNull()))).alias("blk"))
+    s3 = (prog.filter(F.length("pnt") > 15).withColumn("blk", F.substring("pnt", 1, 3)).join(blocks, "blk")
+          .filter((F.length("nt") > 15) & ((F.instr("nt", F.col("pnt")) > 0) | (F.instr("pnt", F.col("nt")) > 0)))
+          .select(*pid, "imdb_id", "votes", F.lit(3).alias("step")))
+
+    s4 = (prog.filter((F.col("pno") != "") & (F.col("pno") != F.col("pnt"))).select(*pid, F.col("pno").alias("k"))
+          .join(cn, "k").select(*pid, "imdb_id", "votes", F.lit(4).alias("step")))
+
+    hits = s1.unionByName(s2).unionByName(s3).unionByName(s4)
+    best = (hits.groupBy(*pid).agg(F.min_by(F.struct("imdb_id", "step"),
+                                            F.struct("step", F.col("votes").isNull(), -F.col("votes").cast("bigint"),
+                                                     "imdb_id")).alias("b")))
+    keyed = [F.col(f"p.{c}").eqNullSafe(F.col(f"b.{c}")) for c in pid]
+    out = prog.alias("p").join(best.alias("b"), keyed, "left").select(
+        *[F.col(f"p.{c}").alias(c) for c in pid], F.col("b.b.imdb_id").alias("imdb_id"),
+        F.col("b.b.step").alias("step"))
+    status = F.when(F.col("imdb_id").isNotNull(), "existing")
+    if added is not None:
+        out = out.join(added.select("film_id").distinct().withColumn("_added", F.lit(True)), "film_id", "left")
+        status = status.when(F.col("_added"), "added").otherwise("failed")
+        return out.select(*pid, status.alias("status"), "imdb_id", "step")
+    return out.select(*pid, status.otherwise("missing").alias("status"), "imdb_id", "step")
+
+
+def sync_counts(status: DataFrame) -> DataFrame:
+    return status.groupBy("status").agg(F.count(F.lit(1)).alias("n"))

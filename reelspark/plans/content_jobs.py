@@ -147,3 +147,44 @@ def fuzzy_search(spark, base_dir, q: str = "shadow kng river"):
     """Search documents built from the catalogue, then a ranked fuzzy query."""
     post = R.postings(R.searchable(_films(spark, base_dir, require_title=True))).cache()
     return R.fuzzy_search(post, R.deletion_index(post), q)
+
+
+def comment_sentiment_scoring(spark, base_dir, make_model=None):
+    """Scores for the stored comments still waiting for one, written back.
+
+    With ``make_model`` (a factory returning a classifier of texts to
+    negative/neutral/positive logits) the model scores the texts inside the
+    tasks; without it a word-polarity lexicon learned from the already
+    scored comments is used. Returns the stored table with scores filled.
+    """
+    from reelspark.operators import scoring as SC
+    stored = CM.stored_comments(_comments(spark, base_dir))
+    pending = CM.pending_sentiment(stored)
+    if make_model is not None:
+        scores = SC.score_with_model(pending, make_model)
+    else:
+        scores = SC.score_with_lexicon(pending, SC.learn_polarity(stored.filter(F.col("sentiment").isNotNull())))
+    return SC.write_back(stored, scores)
+
+
+def description_embeddings(spark, base_dir, make_encoder=None, incremental: bool = True):
+    """Vector rows for catalogue films, encoded by a pluggable sentence encoder.
+
+    Incremental mode encodes only films without a stored vector row (and
+    returns the stored rows plus the new ones); full mode re-encodes all.
+    """
+    from reelspark.operators import scoring as SC
+    cat = _films(spark, base_dir, require_title=True)
+    todo = cat
+    stored = read_table(spark, base_dir, "film_vectors").dropDuplicates(["imdb_id"])
+    if incremental:
+        todo = cat.join(stored.select("imdb_id"), "imdb_id", "left_anti")
+    emb = SC.encode_descriptions(todo, make_encoder or SC.hashing_encoder)
+    new = SC.vector_rows(todo, emb)
+    return stored.select(*new.columns).unionByName(new) if incremental else new
+
+
+def catalog_sync_status(spark, base_dir, today: str = TODAY):
+    """Programme films classified as existing in the catalogue or missing."""
+    prog = SH.latest_programme(_showtimes(spark, base_dir), today)
+    return M.catalog_sync_status(prog, _films(spark, base_dir, require_title=True))
