@@ -74,7 +74,9 @@ def norm_title(c: Column | str) -> Column:
     """Accent- and punctuation-free lower-case title key; null gives ''."""
     src, dst, multi, marks = _fold_tables()
     col = F.col(c) if isinstance(c, str) else c
-    x = F.regexp_replace(col, marks, "")
+    # Decomposed input is rare: only strings holding a mark pay for the long
+    # generated class (every mark with a non-zero combining class is a mark).
+    x = F.when(col.rlike("\\p{M}"), F.regexp_replace(col, marks, "")).otherwise(col)
     for k, v in multi.items():
         x = F.replace(x, F.lit(k), F.lit(v))
     x = F.translate(x, src, dst)

@@ -13,15 +13,21 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_comment
 
+# Task code defined here travels by value, so Python workers need no copy of
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WORD = r"(?U)[^\p{L}\p{N}']+"
 
 

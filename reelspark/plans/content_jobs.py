@@ -145,7 +145,7 @@ def quiz_first_attempts(spark, base_dir):
 
 def fuzzy_search(spark, base_dir, q: str = "shadow kng river"):
     """Search documents built from the catalogue, then a ranked fuzzy query."""
-    post = R.postings(R.searchable(_films(spark, base_dir, require_title=True))).cache()
+    post = R.postings(R.searchable(_films(spark, base_dir, require_title=True)))
     return R.fuzzy_search(post, R.deletion_index(post), q)
 
 

@@ -53,7 +53,7 @@ def stream_counters(spark: SparkSession, log_path: str, run_dir: str, keys: list
 
 
 def _with_catalogue(spark: SparkSession, base_dir: str, fn):
-    cat = _catalogue(spark, base_dir).cache()
+    cat = _catalogue(spark, base_dir)
     return cat, (lambda ev: fn(ev, cat))
 
 
