@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Joins are re-planned on measured sizes: a side under this size is
+    # broadcast at runtime, larger sides keep the sort-merge join.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Python workers are reused across tasks; Arrow batches for pandas UDFs.
     "spark.python.worker.reuse": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
