@@ -188,3 +188,62 @@ def catalog_sync_status(spark, base_dir, today: str = TODAY):
     """Programme films classified as existing in the catalogue or missing."""
     prog = SH.latest_programme(_showtimes(spark, base_dir), today)
     return M.catalog_sync_status(prog, _films(spark, base_dir, require_title=True))
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) of what
+# some jobs above return, written independently of the Spark code; the tests
+# compare each job with its statement.
+
+QUIZ_FIRST_ATTEMPTS_SQL = r"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, quiz_date
+  ORDER BY submitted_at, submission_id) AS rn FROM quiz_answers) WHERE rn = 1),
+u AS (SELECT user_id, count(*) AS quizzes, sum(correct) AS correct, sum(wrong) AS wrong FROM f GROUP BY user_id)
+SELECT user_id, quizzes, CAST(correct AS BIGINT) AS correct, CAST(wrong AS BIGINT) AS wrong,
+  CASE WHEN correct + wrong = 0 THEN NULL
+       ELSE CAST(floor((200 * correct + (correct + wrong)) / (2 * (correct + wrong))) AS INTEGER) END AS accuracy
+FROM u
+"""
+
+SHOWTIMES_LATEST_SQL = r"""
+WITH s AS (SELECT * REPLACE (CAST(show_date AS DATE) AS show_date) FROM showtimes
+           WHERE CAST(show_date AS DATE) >= DATE '2025-10-31'),
+l AS (SELECT * FROM s WHERE updated_at = (SELECT max(updated_at) FROM s s2 WHERE s2.film_id = s.film_id
+      AND s2.province = s.province AND s2.show_date = s.show_date AND s2.cinema_name = s.cinema_name))
+SELECT DISTINCT film_id, province, show_date, cinema_name, sala, replace(time, '.', ':') AS time, price FROM l
+"""
+
+PROGRAMME_FILMS_SQL = r"""
+WITH s AS (SELECT * REPLACE (CAST(show_date AS DATE) AS show_date) FROM showtimes
+           WHERE CAST(show_date AS DATE) >= DATE '2025-10-31'),
+l AS (SELECT DISTINCT film_id, film_title, film_original_title, director, province, show_date, cinema_name, sala,
+        replace(time, '.', ':') AS time, price FROM s
+      WHERE updated_at = (SELECT max(updated_at) FROM s s2 WHERE s2.film_id = s.film_id
+      AND s2.province = s.province AND s2.show_date = s.show_date AND s2.cinema_name = s.cinema_name))
+SELECT film_title, film_original_title, director, min(film_id) AS film_id, count(*) AS rows FROM l GROUP BY 1, 2, 3
+"""
+
+PROGRAMME_DATES_PROVINCES_SQL = r"""
+WITH b AS (SELECT min(show_date) AS first, max(show_date) AS last FROM showtimes WHERE show_date <= '2025-11-30'),
+v AS (SELECT DISTINCT 'date' AS kind, show_date AS value FROM showtimes WHERE show_date <= '2025-11-30'
+      UNION SELECT DISTINCT 'province', province FROM showtimes)
+SELECT kind, value, first, last FROM v, b
+"""
+
+REVIEW_IMPORT_SQL = r"""
+WITH r AS (SELECT *, regexp_replace(file_name, '\.csv$', '') AS stem FROM film_reviews
+           WHERE line_no BETWEEN 1 AND 100),
+y AS (SELECT *, length(stem) > 5 AND regexp_matches(right(stem, 4), '^[0-9]{4}$') AS has_year FROM r)
+SELECT file_name, line_no, CASE WHEN has_year THEN left(stem, length(stem) - 5) ELSE stem END AS title,
+  CASE WHEN has_year THEN CAST(right(stem, 4) AS INTEGER) END AS year,
+  nullif(title, 'Null') AS title_review, nullif(review, 'Null') AS review, nullif(rating, 'Null') AS rating,
+  nullif(author, 'Null') AS author, nullif(date, 'Null') AS date FROM y
+"""
+
+SENTIMENT_SUMMARY_SQL = r"""
+WITH k AS (SELECT *, coalesce(comment_id, 'yt3_' || author || '_' || md5(text)) AS comment_key FROM video_comments),
+s AS (SELECT source, comment_key, arg_max(sentiment, fetched_at) FILTER (WHERE sentiment IS NOT NULL) AS sentiment
+      FROM k GROUP BY 1, 2),
+a AS (SELECT source, count(*) AS total, count(sentiment) AS scored, avg(sentiment) AS average FROM s GROUP BY 1)
+SELECT source, total, scored, average, CASE WHEN scored = 0 THEN 'no_data' WHEN average > 0.2 THEN 'positive'
+  WHEN average < -0.2 THEN 'negative' ELSE 'neutral' END AS label FROM a
+"""

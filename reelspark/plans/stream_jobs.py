@@ -254,3 +254,13 @@ def entity_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     # Four one-row aggregates side by side.
     return f.crossJoin(u).crossJoin(w).crossJoin(e).select("films", "users", "watch_rows", "active_users",
                                                            "events")
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) of what
+# some jobs above return, written independently of the Spark code; the tests
+# compare each job with its statement.
+
+TRENDS_BOOTSTRAP_SQL = r"""
+SELECT trim(name) AS title, count(*) AS count FROM watch_log
+WHERE date >= '2025-10-31' OR added_at >= '2025-10-31T00:00:00' GROUP BY 1
+"""

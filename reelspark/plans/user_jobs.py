@@ -120,3 +120,58 @@ def users_by_province(spark, base_dir):
     # One row per province: a handful of rows, ranked in one task.
     return (c.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("province_label"))))
             .select("rank", "province_label", "n"))
+
+
+# SQL statements (DuckDB dialect, tables as views under their names) of what
+# some jobs above return, written independently of the Spark code; the tests
+# compare each job with its statement.
+
+USERS_BY_PROVINCE_SQL = r"""
+WITH c AS (SELECT coalesce(province, 'N/A') AS province_label, count(*) AS n FROM viewers GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, province_label) AS INTEGER) AS rank, province_label, n FROM c
+"""
+
+GLOBAL_MEAN_RATING_SQL = r"""
+WITH u AS (SELECT user_id, avg(rating) AS m FROM watch_log GROUP BY user_id)
+SELECT count(*) AS users, avg(m) AS mean_of_means FROM u WHERE m IS NOT NULL AND m <> 0
+"""
+
+DAILY_ACTIVITY_SQL = r"""
+SELECT date AS day, count(*) AS n FROM watch_log WHERE date IS NOT NULL AND date <> '' GROUP BY date
+"""
+
+USER_RATING_CHART_SQL = r"""
+SELECT u.user_id, CAST(s.stars AS INTEGER) AS stars,
+       (SELECT count(*) FROM watch_log w WHERE w.user_id = u.user_id AND w.rating = s.stars) AS n
+FROM (SELECT DISTINCT user_id FROM watch_log) u, range(1, 6) s(stars)
+"""
+
+USER_TOP_RATED_SQL = r"""
+WITH r AS (SELECT user_id, name, year, rating, row_number() OVER (PARTITION BY user_id
+  ORDER BY rating DESC, added_at DESC, name ASC, year ASC NULLS LAST) AS rank FROM watch_log WHERE rating >= 4)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, name, year, rating FROM r WHERE rank <= 10
+"""
+
+USER_TOP_YEARS_SQL = r"""
+WITH c AS (SELECT user_id, year, count(*) AS n FROM watch_log WHERE year IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, year DESC) AS rank FROM c)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, year, n FROM r WHERE rank <= 5
+"""
+
+USER_YEAR_MONTHS_SQL = r"""
+WITH d AS (SELECT user_id, CAST(substr(date, 1, 4) AS INTEGER) AS y, CAST(substr(date, 6, 2) AS INTEGER) AS m
+           FROM watch_log WHERE regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+yrs AS (SELECT user_id, y, count(*) AS year_total FROM d GROUP BY 1, 2)
+SELECT yrs.user_id, yrs.y AS year, CAST(mm.m AS INTEGER) AS month,
+       (SELECT count(*) FROM d WHERE d.user_id = yrs.user_id AND d.y = yrs.y AND d.m = mm.m) AS n, year_total
+FROM yrs, range(1, 13) mm(m)
+"""
+
+USER_WATCH_PAGE_SQL = r"""
+WITH r AS (SELECT user_id, name, year, rating, row_number() OVER (PARTITION BY user_id
+  ORDER BY added_at DESC, name ASC, year ASC NULLS LAST, rating DESC NULLS LAST) AS position,
+  count(*) OVER (PARTITION BY user_id) AS total FROM watch_log)
+SELECT user_id, CAST(position AS INTEGER) AS position, name, year, rating, total,
+       CAST(ceil(total / 20.0) AS INTEGER) AS pages, 1 < ceil(total / 20.0) AS has_next
+FROM r WHERE position BETWEEN 1 AND 20
+"""

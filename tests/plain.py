@@ -1,4 +1,4 @@
-"""Plain-Python statements of job semantics, used as brute-force references."""
+"""Plain-Python statements of job semantics, recomputed by brute force for the tests."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from conftest import sample_dirs
 from helpers import assert_same_rows, rows_of, spark_records
-from reference import films_one_per_id, is_blank, norm, resolver, split_genres, split_people, unique
+from plain import films_one_per_id, is_blank, norm, resolver, split_genres, split_people, unique
 
 from reelspark.plans import catalog_jobs, content_jobs, reco_jobs, user_jobs
 
