@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from reelspark.functions.text import norm_title, starts_with_http
+from reelspark.functions.text import norm_title, split_people, starts_with_http
 
 # Film attributes carried through a resolution.
 FILM_ATTRS = ["imdb_id", "title", "original_title", "year", "genre", "duration",
@@ -230,3 +230,51 @@ def catalog_sync_status(programme: DataFrame, cat: DataFrame, added: DataFrame |
 
 def sync_counts(status: DataFrame) -> DataFrame:
     return status.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Leading articles dropped before searching a title (Italian and English).
+LEADING_ARTICLES = r"^(la |il |lo |le |i |gli |the |a |an )"
+CANDIDATES_CHECKED = 5
+
+
+def director_verified_match(programme: DataFrame, cat: DataFrame) -> DataFrame:
+    """Verify programme-to-catalogue candidates by director.
+
+    Candidates share the normalised title, or the title without a leading
+    article; the best 5 by votes are checked in order: a candidate whose
+    normalised director contains (or is contained in) the programme director,
+    or contains the programme director's surname (longer than 3 letters),
+    wins ('director'); otherwise the first candidate is kept when its
+    normalised title equals the programme title's, or one contains the other
+    with at least 4 characters ('title'); else no match. A programme film
+    without a director takes the first candidate ('no_director').
+    """
+    films = cat.select("imdb_id", "votes", norm_title("title").alias("ft"),
+                       F.filter(F.transform(split_people("director"), lambda d: norm_title(d)),
+                                lambda d: d != "").alias("fdirs"))
+    prog = (programme.select("film_id", "film_title", "director").dropDuplicates(["film_id", "film_title"])
+            .withColumn("pt", norm_title("film_title"))
+            .withColumn("pt2", norm_title(F.regexp_replace(F.lower("film_title"), LEADING_ARTICLES, "")))
+            .withColumn("pd", norm_title("director"))
+            .withColumn("surname", F.element_at(F.split("pd", " "), -1)))
+    keys = prog.select("film_id", "film_title", F.explode(F.array_distinct(F.array("pt", "pt2"))).alias("k")) \
+        .filter(F.col("k") != "")
+    cands = keys.join(films, keys["k"] == films["ft"]).dropDuplicates(["film_id", "film_title", "imdb_id"])
+    w = Window.partitionBy("film_id", "film_title").orderBy(F.col("votes").desc_nulls_last(), F.asc("imdb_id"))
+    top = cands.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= CANDIDATES_CHECKED)
+    j = top.join(prog.select("film_id", "film_title", "pt", "pd", "surname"), ["film_id", "film_title"])
+    by_dir = F.exists("fdirs", lambda d: (F.col("pd") != "") & ((F.instr(d, F.col("pd")) > 0)
+                                                               | (F.instr(F.col("pd"), d) > 0)
+                                                               | ((F.length("surname") > 3)
+                                                                  & (F.instr(d, F.col("surname")) > 0))))
+    by_title = (F.col("_pos") == 1) & ((F.col("ft") == F.col("pt")) | (
+        (F.length("pt") >= 4) & ((F.instr("ft", F.col("pt")) > 0) | (F.instr(F.col("pt"), F.col("ft")) > 0))))
+    no_director = (F.col("pd") == "") & (F.col("_pos") == 1)
+    scored = (j.withColumn("_how", F.when(no_director, 3).when(by_dir, 1).when(by_title, 2))
+              .filter(F.col("_how").isNotNull()))
+    best = scored.groupBy("film_id", "film_title").agg(F.min_by(F.struct("imdb_id", "_how"),
+                                                                F.struct("_how", "_pos")).alias("b"))
+    out = prog.join(best, ["film_id", "film_title"], "left")
+    return out.select("film_id", "film_title", "director", F.col("b.imdb_id").alias("imdb_id"),
+                      F.when(F.col("b._how") == 1, "director").when(F.col("b._how") == 2, "title")
+                      .when(F.col("b._how") == 3, "no_director").alias("verified_by"))

@@ -247,3 +247,16 @@ a AS (SELECT source, count(*) AS total, count(sentiment) AS scored, avg(sentimen
 SELECT source, total, scored, average, CASE WHEN scored = 0 THEN 'no_data' WHEN average > 0.2 THEN 'positive'
   WHEN average < -0.2 THEN 'negative' ELSE 'neutral' END AS label FROM a
 """
+
+
+def quiz_film_selection(spark, base_dir, now: str = "2025-11-30T00:00:00", n: int = 5, seed: str | None = None):
+    """Films for the next quiz round, avoiding films quizzed in the last week."""
+    cat = _films(spark, base_dir, require_title=True)
+    return Q.quiz_film_selection(cat, read_table(spark, base_dir, "quiz_questions", ["movie_id", "created_at"]),
+                                 now, n, seed or now[:10])
+
+
+def programme_director_check(spark, base_dir, today: str = TODAY):
+    """Programme films matched to catalogue candidates verified by director."""
+    prog = SH.latest_programme(_showtimes(spark, base_dir), today)
+    return M.director_verified_match(prog, _films(spark, base_dir, require_title=True))

@@ -264,3 +264,12 @@ TRENDS_BOOTSTRAP_SQL = r"""
 SELECT trim(name) AS title, count(*) AS count FROM watch_log
 WHERE date >= '2025-10-31' OR added_at >= '2025-10-31T00:00:00' GROUP BY 1
 """
+
+
+def trend_posters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current top titles (whole log, batch) with a poster for each."""
+    from reelspark.operators.trends import trend_posters as posters
+    top = top_titles(E.title_play_deltas(decoded_events(spark, base_dir)))
+    watch = read_table(spark, base_dir, "watch_log", ["name", "poster_url", "added_at"])
+    cat = C.catalogue(read_table(spark, base_dir, "films", FILM_COLUMNS + ["poster_url"]))
+    return posters(top, watch, cat)
