@@ -1,10 +1,10 @@
 """Effectively-once state for streaming jobs, without a table format.
 
-``CounterTable`` keeps additive counters as a chain of immutable versions:
-version N = version N-1 plus the deltas of micro-batch N, written to its own
-folder. A micro-batch whose version already exists (a replay after a restart)
-is skipped, so replays never double count; a crash mid-write leaves no
-visible version because the writer commits files only at job end.
+``CounterTable`` keeps additive counters as an append-only log of
+per-micro-batch deltas, compacted every few batches into a base snapshot. A
+micro-batch whose delta is already committed (a replay after a restart) is
+skipped, so replays never double count; a crash mid-write leaves no visible
+folder because the writer commits files only at job end.
 
 ``UpdateLog`` keeps the rows a stateful aggregation emits in update mode,
 one folder per micro-batch; the current value of a key is the one from the
@@ -42,49 +42,89 @@ def committed_versions(spark: SparkSession, root: str, prefix: str = "v") -> lis
 
 
 class CounterTable:
-    """Additive counters keyed by ``keys``, merged one micro-batch at a time."""
+    """Additive counters keyed by ``keys``, merged one micro-batch at a time.
+
+    Layout under ``root``: ``delta/b=<batch>`` holds the summed deltas of one
+    micro-batch (its cost is the batch, not the state); every
+    ``compact_every`` batches the deltas are folded into a new base snapshot
+    ``base/v=<batch>``. The current counters are the latest base plus the
+    deltas committed after it. A batch whose delta folder is committed is
+    never applied again, so replays after a restart do not double count; a
+    base is only trusted once written completely (its _SUCCESS marker).
+    """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], values: list[str],
-                 keep_zero_rows: bool = False):
+                 keep_zero_rows: bool = False, compact_every: int = 20):
         self.spark, self.root, self.keys, self.values = spark, root.rstrip("/"), keys, values
-        self.keep_zero_rows = keep_zero_rows
+        self.keep_zero_rows, self.compact_every = keep_zero_rows, compact_every
+
+    def _delta(self, batch_id: int) -> str:
+        return f"{self.root}/delta/b={batch_id}"
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+    def _base(self, version: int) -> str:
+        return f"{self.root}/base/v={version}"
 
     def versions(self) -> list[int]:
-        return committed_versions(self.spark, self.root)
+        """Committed micro-batches."""
+        return committed_versions(self.spark, f"{self.root}/delta", "b")
+
+    def bases(self) -> list[int]:
+        return committed_versions(self.spark, f"{self.root}/base", "v")
+
+    def _sum(self, df: DataFrame) -> DataFrame:
+        new = df.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
+        if self.keep_zero_rows:
+            return new
+        nz = F.lit(False)
+        for v in self.values:
+            nz = nz | (F.col(v) != 0)
+        return new.filter(nz)
 
     def merge(self, deltas: DataFrame, batch_id: int) -> bool:
-        """Fold one micro-batch in as version ``batch_id``; False when already done."""
-        done = self.versions()
-        if batch_id in done:
+        """Record one micro-batch's deltas; False when the batch was already committed."""
+        if batch_id in self.versions():
             return False
-        prev = [v for v in done if v < batch_id]  # includes a bootstrap version -1
         cols = self.keys + self.values
-        d = deltas.select(*cols)
-        if prev:
-            d = self.spark.read.parquet(self._path(prev[-1])).select(*cols).unionByName(d)
-        new = d.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
-        if not self.keep_zero_rows:
-            nz = F.lit(False)
-            for v in self.values:
-                nz = nz | (F.col(v) != 0)
-            new = new.filter(nz)
-        new.write.mode("overwrite").parquet(self._path(batch_id))
+        self._sum(deltas.select(*cols)).write.mode("overwrite").parquet(self._delta(batch_id))
+        bases = self.bases()
+        last = bases[-1] if bases else None
+        pending = [b for b in self.versions() if last is None or b > last]
+        if len(pending) >= self.compact_every:
+            self.compact(pending[-1])
         return True
 
+    def _state(self, upto: int | None = None) -> DataFrame | None:
+        cols = self.keys + self.values
+        bases = [v for v in self.bases() if upto is None or v <= upto]
+        parts = []
+        if bases:
+            parts.append(self.spark.read.parquet(self._base(bases[-1])).select(*cols))
+        deltas = [b for b in self.versions() if (not bases or b > bases[-1]) and (upto is None or b <= upto)]
+        parts += [self.spark.read.parquet(self._delta(b)).select(*cols) for b in deltas]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return self._sum(out)
+
+    def compact(self, upto: int) -> None:
+        """Fold the base and the deltas up to ``upto`` into base ``v=upto``."""
+        state = self._state(upto)
+        if state is not None:
+            state.write.mode("overwrite").parquet(self._base(upto))
+
     def write_base(self, counters: DataFrame) -> None:
         """Write the starting counters (version -1) before the stream's first batch."""
-        counters.select(*(self.keys + self.values)).write.mode("overwrite").parquet(self._path(-1))
+        counters.select(*(self.keys + self.values)).write.mode("overwrite").parquet(self._base(-1))
 
     def current(self, schema_like: DataFrame | None = None) -> DataFrame:
-        v = self.versions()
-        if not v:
+        state = self._state()
+        if state is None:
             if schema_like is None:
-                raise ValueError(f"no committed version under {self.root}")
+                raise ValueError(f"no committed counters under {self.root}")
             return schema_like.select(*(self.keys + self.values)).limit(0)
-        return self.spark.read.parquet(self._path(v[-1]))
+        return state
 
 
 class UpdateLog:
