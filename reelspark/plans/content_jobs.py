@@ -52,14 +52,13 @@ def comment_stream_latest(spark: SparkSession, base_dir: str, run_dir: str | Non
     path = log_path or table_path(base_dir, "video_comments")
     from reelspark.sources.events import read_log_stream
     stream = read_log_stream(spark, path)
-    log = UpdateLog(spark, f"{run}/admitted", ["video_id", "author", "clean_text", "published_at"])
+    log = UpdateLog(spark, f"{run}/admitted", ["video_id", "author", "clean_text", "published_at"],
+                    compact_every=0)
     run_available_now(CM.live_admitted(stream), lambda b, i: log.write(b, i), f"{run}/checkpoint")
-    try:
-        adm = spark.read.parquet(f"{run}/admitted").drop("batch")
-    except Exception:
+    if not log.batches():
         return spark.createDataFrame([], "video_id string, rank int, author string, clean_text string, "
                                          "published_at string")
-    return CM.latest_per_video(adm)
+    return CM.latest_per_video(log.all_rows())
 
 
 # ---- reviews and search documents ------------------------------------------

@@ -63,7 +63,8 @@ def event_decode(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                  log_path: str | None = None) -> DataFrame:
     """Decode the log as a stream: good events to one table, rejects to a quarantine."""
     run = run_dir or new_run_dir(spark, "event_decode")
-    good, bad = UpdateLog(spark, f"{run}/events", ["msg_id"]), UpdateLog(spark, f"{run}/quarantine", ["msg_id"])
+    good = UpdateLog(spark, f"{run}/events", ["msg_id"], compact_every=0)
+    bad = UpdateLog(spark, f"{run}/quarantine", ["msg_id"], compact_every=0)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -73,10 +74,9 @@ def event_decode(spark: SparkSession, base_dir: str, run_dir: str | None = None,
 
     run_available_now(S.read_log_stream(spark, log_path or table_path(base_dir, "movie_events")), on_batch,
                       f"{run}/checkpoint")
-    try:
-        return spark.read.parquet(f"{run}/events").select(*S.DECODED_COLUMNS)
-    except Exception:
+    if not good.batches():
         return _empty_events(spark)
+    return good.all_rows().select(*S.DECODED_COLUMNS)
 
 
 def decoded_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,11 +221,9 @@ def daily_trend_windows(spark: SparkSession, base_dir: str, run_dir: str | None
                                F.col("net").cast("bigint").alias("net")), batch_id)
 
     run_available_now(agg, on_batch, f"{run}/checkpoint", output_mode="update")
-    try:
-        cur = log.current()
-    except Exception:
+    if not log.batches():
         return spark.createDataFrame([], "day date, title string, net bigint")
-    return cur.filter(F.col("net") != 0).select("day", "title", "net")
+    return log.current().filter(F.col("net") != 0).select("day", "title", "net")
 
 
 def daily_trend_batch(spark: SparkSession, base_dir: str) -> DataFrame:

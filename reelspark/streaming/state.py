@@ -128,22 +128,57 @@ class CounterTable:
 
 
 class UpdateLog:
-    """Rows emitted per micro-batch; the latest batch's row wins per key."""
+    """Rows emitted per micro-batch; the latest batch's row wins per key.
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), keys
+    Each micro-batch's rows go to ``batch=<id>``; every ``compact_every``
+    batches the latest row per key is written as a snapshot ``snap/v=<id>``,
+    so reading the current rows touches one snapshot and the batches after it.
+    Append-only logs pass ``compact_every=0`` and read ``all_rows``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], compact_every: int = 20):
+        self.spark, self.root, self.keys, self.compact_every = spark, root.rstrip("/"), keys, compact_every
+
+    def batches(self) -> list[int]:
+        return committed_versions(self.spark, self.root, "batch")
+
+    def snapshots(self) -> list[int]:
+        return committed_versions(self.spark, f"{self.root}/snap", "v")
 
     def write(self, rows: DataFrame, batch_id: int) -> bool:
-        if batch_id in committed_versions(self.spark, self.root, "batch"):
+        if batch_id in self.batches():
             return False
         rows.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        snaps = self.snapshots()
+        pending = [b for b in self.batches() if not snaps or b > snaps[-1]]
+        if self.compact_every and len(pending) >= self.compact_every:
+            self._latest(pending[-1]).write.mode("overwrite").parquet(f"{self.root}/snap/v={pending[-1]}")
         return True
 
-    def current(self) -> DataFrame:
-        df = self.spark.read.parquet(self.root)  # batch folders become a 'batch' column
+    def _latest(self, upto: int | None = None) -> DataFrame:
+        snaps = [v for v in self.snapshots() if upto is None or v <= upto]
+        batches = [b for b in self.batches() if (not snaps or b > snaps[-1]) and (upto is None or b <= upto)]
+        parts = []
+        if snaps:
+            parts.append(self.spark.read.parquet(f"{self.root}/snap/v={snaps[-1]}"))
+        parts += [self.spark.read.parquet(f"{self.root}/batch={b}").withColumn("batch", F.lit(b))
+                  for b in batches]
+        if not parts:
+            raise ValueError(f"no committed rows under {self.root}")
+        df = parts[0]
+        for p in parts[1:]:
+            df = df.unionByName(p)
         vals = [c for c in df.columns if c not in self.keys and c != "batch"]
-        latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*vals), "batch").alias("_r"))
-        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in vals])
+        latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*vals), "batch").alias("_r"),
+                                            F.max("batch").alias("batch"))
+        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in vals], "batch")
+
+    def current(self) -> DataFrame:
+        return self._latest().drop("batch")
+
+    def all_rows(self) -> DataFrame:
+        """Every row written, across all micro-batches (for append-only logs)."""
+        return self.spark.read.parquet(f"{self.root}/batch=*")
 
 
 def run_available_now(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
