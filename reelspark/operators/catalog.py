@@ -250,3 +250,21 @@ def mood_picks(cat: DataFrame, seed: str, per_mood: int = 10, min_vote: float =
                         F.xxhash64("imdb_id", F.lit(seed)).alias("_draw"))
             .withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= per_mood)
             .select("mood", "rank", "imdb_id", "title"))
+
+
+DEFAULT_YEAR = 2024
+
+
+def films_by_id(cat: DataFrame, ids: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Batch lookup of films by id, keeping every requested id.
+
+    Misses get the defaults a listing shows (the year ``default_year``, vote
+    0, no title); posters that are not http URLs come back null so the caller
+    shows its stock image.
+    """
+    films = cat.select("imdb_id", "title", "year", "avg_vote",
+                       F.when(starts_with_http("poster_url"), F.col("poster_url")).alias("poster_url"))
+    j = ids.select("imdb_id").join(films, "imdb_id", "left")
+    return j.select("imdb_id", "title", F.coalesce("year", F.lit(default_year)).alias("year"),
+                    F.coalesce("avg_vote", F.lit(0.0)).alias("avg_vote"), "poster_url",
+                    F.col("title").isNotNull().alias("found"))

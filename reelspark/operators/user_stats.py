@@ -124,9 +124,18 @@ def user_most_watched_people(watch: DataFrame, cat: DataFrame, k: int = 15) -> D
 MIN_FILMS = [1, 2, 3, 5]
 
 
-def user_best_rated_people(watch: DataFrame, cat: DataFrame, k: int = 10) -> DataFrame:
+def user_best_rated_people(watch: DataFrame, cat: DataFrame, k: int = 10, prefilter: int | None = None) -> DataFrame:
+    """Per user, type and minimum film count, the k best-rated people.
+
+    With ``prefilter`` only each user's ``prefilter`` most watched people of a
+    type (films desc, name asc) are ranked, as a read-time view over a stored
+    affinity table does.
+    """
     c = (person_rows(watch, cat).groupBy("user_id", "type", "name")
          .agg(F.count(F.lit(1)).alias("films"), F.coalesce(F.avg("rating"), F.lit(0.0)).alias("avg_rating")))
+    if prefilter:
+        most = Window.partitionBy("user_id", "type").orderBy(F.desc("films"), F.asc("name"))
+        c = c.withColumn("_m", F.row_number().over(most)).filter(F.col("_m") <= prefilter).drop("_m")
     t = c.withColumn("min_films", F.explode(F.filter(F.array(*[F.lit(m) for m in MIN_FILMS]),
                                                      lambda m: m <= F.col("films"))))
     w = Window.partitionBy("user_id", "type", "min_films").orderBy(F.desc("avg_rating"), F.desc("films"),

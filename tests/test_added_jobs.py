@@ -80,3 +80,20 @@ def test_trend_posters(spark):
                                   "name string, poster_url string, added_at string")
     got = {r.title: r.poster_url for r in trend_posters(top, watch, cat).collect()}
     assert got == {"Alpha": "http://c/1.jpg", "Beta": "http://u/b1.jpg", "Gamma": None}
+
+
+def test_films_by_id_and_prefilter(spark):
+    cat = _cat(spark, [("tt1", "Alpha", None, None, "Drama", "D", "A", "", None, 10, "N/A"),
+                       ("tt2", "Beta", None, 1999, "Drama", "D", "A", "", 6.5, 10, "http://p/2.jpg")])
+    ids = spark.createDataFrame([("tt1",), ("tt2",), ("tt3",)], "imdb_id string")
+    got = {r.imdb_id: (r.year, r.avg_vote, r.poster_url, r.found) for r in C.films_by_id(cat, ids).collect()}
+    assert got == {"tt1": (2024, 0.0, None, True), "tt2": (1999, 6.5, "http://p/2.jpg", True),
+                   "tt3": (2024, 0.0, None, False)}
+
+    from reelspark.operators.user_stats import user_best_rated_people
+    films = _cat(spark, [("tt1", "A", None, 2000, "Drama", "Dir One", "X, Y", "", 7.0, 10, None),
+                         ("tt2", "B", None, 2000, "Drama", "Dir One", "Y", "", 7.0, 10, None)])
+    watch = spark.createDataFrame([("u", "A", 5), ("u", "B", 1), ("u", "B", 1)], "user_id string, name string, rating int")
+    rows = user_best_rated_people(watch, films, prefilter=1).filter("type = 'actor' AND min_films = 1").collect()
+    # Only the most watched actor (Y, 3 rows) survives the prefilter, although X rates higher.
+    assert [(r.name, r.films) for r in rows] == [("Y", 3)]
