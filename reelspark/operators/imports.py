@@ -155,3 +155,37 @@ def flatten_comment_payloads(polls: DataFrame, wanted: int = 5, min_length: int
     w = Window.partitionBy("poll_id").orderBy("pos")
     return (ok.withColumn("n", F.row_number().over(w)).filter(F.col("n") <= wanted)
             .select("poll_id", "video_url", "comment_id", "author", "published_at", "clean_text", "fetched_at"))
+
+
+RELEASES_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
+    T.StructField("release_date", T.StringType())])))])
+
+VIDEOS_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("site", T.StringType()),
+    T.StructField("type", T.StringType())])))])
+
+WATCH_URL = "https://www.youtube.com/watch?v="
+
+
+def first_release_next_month(payloads: DataFrame, today: str, json_col: str = "payload") -> DataFrame:
+    """Per upcoming-releases payload, the first listed film released next month.
+
+    Entries keep their list order; entries without a parseable date are skipped.
+    """
+    nxt = F.add_months(F.trunc(F.lit(today).cast("date"), "MM"), 1)
+    items = F.from_json(json_col, RELEASES_SCHEMA)["results"]
+    hit = F.filter(items, lambda r: F.coalesce(
+        F.trunc(F.to_date(F.try_to_timestamp(r["release_date"])), "MM") == nxt, F.lit(False)))
+    rest = [c for c in payloads.columns if c != json_col]
+    return payloads.select(*rest, F.get(hit, 0)["id"].alias("film_id"), F.get(hit, 0)["title"].alias("title"),
+                           F.get(hit, 0)["release_date"].alias("release_date"))
+
+
+def first_trailer(payloads: DataFrame, json_col: str = "payload") -> DataFrame:
+    """Per videos payload, the watch URL of the first trailer hosted on YouTube."""
+    items = F.from_json(json_col, VIDEOS_SCHEMA)["results"]
+    hit = F.get(F.filter(items, lambda v: (v["site"] == "YouTube") & (v["type"] == "Trailer")), 0)
+    rest = [c for c in payloads.columns if c != json_col]
+    return payloads.select(*rest, F.when(hit.isNotNull(), F.concat(F.lit(WATCH_URL), hit["key"]))
+                           .alias("trailer_url"))

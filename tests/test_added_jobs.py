@@ -97,3 +97,22 @@ def test_films_by_id_and_prefilter(spark):
     rows = user_best_rated_people(watch, films, prefilter=1).filter("type = 'actor' AND min_films = 1").collect()
     # Only the most watched actor (Y, 3 rows) survives the prefilter, although X rates higher.
     assert [(r.name, r.films) for r in rows] == [("Y", 3)]
+
+
+def test_release_and_trailer_payloads(spark):
+    from reelspark.operators.imports import first_release_next_month, first_trailer
+    # Made-up film-database payloads.
+    rel = spark.createDataFrame([
+        (1, '{"results": [{"id": 1, "title": "Now", "release_date": "2025-11-20"},'
+            '{"id": 2, "title": "NoDate", "release_date": null},'
+            '{"id": 3, "title": "Next", "release_date": "2025-12-05"},'
+            '{"id": 4, "title": "Later", "release_date": "2025-12-01"}]}'),
+        (2, '{"results": [{"id": 5, "title": "Bad", "release_date": "soon"}]}')], "page int, payload string")
+    got = {r.page: (r.film_id, r.title) for r in first_release_next_month(rel, "2025-11-30").collect()}
+    assert got == {1: (3, "Next"), 2: (None, None)}
+    vids = spark.createDataFrame([
+        (1, '{"results": [{"key": "a", "site": "Vimeo", "type": "Trailer"},'
+            '{"key": "b", "site": "YouTube", "type": "Teaser"}, {"key": "c", "site": "YouTube", "type": "Trailer"}]}'),
+        (2, '{"results": []}')], "film int, payload string")
+    got = {r.film: r.trailer_url for r in first_trailer(vids).collect()}
+    assert got == {1: "https://www.youtube.com/watch?v=c", 2: None}
