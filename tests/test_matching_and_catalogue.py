@@ -233,7 +233,7 @@ def test_favourite_people_and_explicit_candidates(spark, base):
     assert_same_rows(rows_of(got, cols), rows_of(favs, cols), "favourite_people")
 
     by_dir, by_act = defaultdict(set), defaultdict(list)
-    for _, r in films_one_per_id(films, True).iterrows():
+    for _, r in films_one_per_id(films, False).iterrows():
         for d in unique([x.lower() for x in split_people(r["director"])]):
             by_dir[d].add(r["imdb_title_id"])
         for a in unique([x.lower() for x in split_people(r["actors"])]):
