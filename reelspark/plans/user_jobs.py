@@ -175,3 +175,8 @@ SELECT user_id, CAST(position AS INTEGER) AS position, name, year, rating, total
        CAST(ceil(total / 20.0) AS INTEGER) AS pages, 1 < ceil(total / 20.0) AS has_next
 FROM r WHERE position BETWEEN 1 AND 20
 """
+
+
+def affinity_genre_share(spark, base_dir):
+    """Genre shares as the statistics view reads them from the affinity table."""
+    return U.affinity_genre_share(user_affinity_recompute(spark, base_dir))

@@ -138,3 +138,21 @@ def test_genre_share_and_affinities(spark, base):
     cols = ["user_id", "type", "name", "count", "sum_voti"]
     got = spark_records(user_jobs.user_affinity_recompute(spark, base), cols)
     assert_same_rows(rows_of(got, cols), rows_of(want, cols), "user_affinity_recompute")
+
+
+def test_affinity_genre_share(spark):
+    base = sample_dirs()[0]
+    aff = user_jobs.user_affinity_recompute(spark, base)
+    rows = [r for r in aff.collect() if r.type == "genre" and r["count"] > 0]
+    per = defaultdict(list)
+    for r in rows:
+        per[r.user_id].append((r.name, r["count"]))
+    want = []
+    for u, gs in per.items():
+        top = sorted(gs, key=lambda x: (-x[1], x[0]))[:20]
+        tot = sum(c for _, c in top)
+        want += [{"user_id": u, "rank": i + 1, "genre": g, "count": c, "share": c / tot * 100}
+                 for i, (g, c) in enumerate(top[:8])]
+    cols = ["user_id", "rank", "genre", "count", "share"]
+    got = spark_records(user_jobs.affinity_genre_share(spark, base), cols)
+    assert_same_rows(rows_of(got, cols), rows_of(want, cols), "affinity_genre_share")
