@@ -67,3 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/reelspark/{job}-{uuid.uuid4().hex}"
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Stored times are UTC instants; jobs compute days and cut-offs in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

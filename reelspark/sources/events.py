@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelspark.functions.dates import iso_instant
+from reelspark.session import ensure_utc
 
 MOVIE_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -61,6 +62,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     ``path`` is a folder of message files, or one file (then its folder is
     watched with a file-name filter).
     """
+    ensure_utc(spark)
     schema = spark.read.parquet(path).schema
     r = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelspark.session import ensure_utc
+
 TABLES = (
     "films", "film_vectors", "viewers", "watch_log", "rating_uploads",
     "movie_events", "film_reviews", "video_comments", "showtimes",
@@ -24,6 +26,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
+    ensure_utc(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     if columns:
         df = df.select(*columns)
