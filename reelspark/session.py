@@ -54,13 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     neither is set, a scratch folder is created and registered, which is only
     meant for single-machine runs.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="reelspark-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() needs the context to know the folder too.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
