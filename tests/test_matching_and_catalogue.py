@@ -251,3 +251,42 @@ def test_favourite_people_and_explicit_candidates(spark, base):
     cols = ["user_id", "imdb_id", "via"]
     got = spark_records(reco_jobs.explicit_candidates(spark, base), cols)
     assert_same_rows(rows_of(got, cols), rows_of(want, cols), "explicit_candidates")
+
+
+@pytest.mark.parametrize("base", sample_dirs())
+def test_catalog_sync_status(spark, base):
+    cat = [r for _, r in films_one_per_id(_t(base, "films"), True).iterrows()]
+    st = _t(base, "showtimes")
+    st = st[st.show_date >= "2025-10-31"]
+    last = st.groupby(["film_id", "province", "show_date", "cinema_name"])["updated_at"].transform("max")
+    prog = {(r.film_id, r.film_title, _v(r.film_original_title)) for r in st[st.updated_at == last].itertuples()}
+
+    def low(x):
+        return x.strip().lower() if isinstance(x, str) else None
+    want = []
+    for fid, ft, fo in prog:
+        pnt, pno = norm(ft), norm(fo)
+        hits = []
+        for r in cat:
+            nt, no = norm(_v(r["title"])), norm(_v(r["original_title"]))
+            ckeys = {low(r["title"]), low(r["original_title"])} - {None}
+            step = None
+            if {low(ft), low(fo)} - {None} & ckeys:
+                step = 1
+            elif len(pnt) >= 3 and pnt in {nt, no} - {""}:
+                step = 2
+            elif (len(pnt) > 15 and len(nt) > 15 and pnt[:3] in {str(r["title"] or "").lower()[:3],
+                                                                  str(_v(r["original_title"]) or "").lower()[:3]}
+                  and (pnt in nt or nt in pnt)):
+                step = 3
+            elif pno and pno != pnt and pno in {nt, no} - {""}:
+                step = 4
+            if step:
+                hits.append((step, r))
+        best = sorted(hits, key=lambda h: (h[0], *_votes_key(h[1])))[0] if hits else None
+        want.append({"film_id": fid, "film_title": ft, "film_original_title": fo,
+                     "status": "existing" if best else "missing",
+                     "imdb_id": best[1]["imdb_title_id"] if best else None, "step": best[0] if best else None})
+    cols = ["film_id", "film_title", "film_original_title", "status", "imdb_id", "step"]
+    got = spark_records(content_jobs.catalog_sync_status(spark, base), cols)
+    assert_same_rows(rows_of(got, cols), rows_of(want, cols), "catalog_sync_status")
