@@ -122,6 +122,18 @@ def users_by_province(spark, base_dir):
             .select("rank", "province_label", "n"))
 
 
+def community_monthly_counts(spark, base_dir):
+    """Films watched by all users per watch year and month, 12 zero-filled months per year."""
+    from pyspark.sql import functions as F
+    from reelspark.functions.dates import year_month
+    y, m = year_month("date")
+    d = _watch(spark, base_dir).select(y.alias("year"), m.alias("m")).filter(F.col("year").isNotNull())
+    agg = d.groupBy("year").agg(F.count(F.lit(1)).alias("year_total"),
+                                *[F.count_if(F.col("m") == i).alias(f"m{i}") for i in range(1, 13)])
+    return agg.select("year", F.inline(F.array(*[F.struct(F.lit(i).alias("month"), F.col(f"m{i}").alias("n"))
+                                                 for i in range(1, 13)])), "year_total")
+
+
 # SQL statements (DuckDB dialect, tables as views under their names) of what
 # some jobs above return, written independently of the Spark code; the tests
 # compare each job with its statement.
@@ -180,3 +192,12 @@ FROM r WHERE position BETWEEN 1 AND 20
 def affinity_genre_share(spark, base_dir):
     """Genre shares as the statistics view reads them from the affinity table."""
     return U.affinity_genre_share(user_affinity_recompute(spark, base_dir))
+
+COMMUNITY_MONTHLY_COUNTS_SQL = r"""
+WITH d AS (SELECT CAST(substr(date, 1, 4) AS INTEGER) AS y, CAST(substr(date, 6, 2) AS INTEGER) AS m
+           FROM watch_log WHERE regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+yrs AS (SELECT y, count(*) AS year_total FROM d GROUP BY y)
+SELECT yrs.y AS year, CAST(mm.m AS INTEGER) AS month,
+       (SELECT count(*) FROM d WHERE d.y = yrs.y AND d.m = mm.m) AS n, year_total
+FROM yrs, range(1, 13) mm(m)
+"""
