@@ -38,20 +38,22 @@ def tokenizer_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ranked(df: DataFrame, keys: list[str], order: list[str], rank: str) -> DataFrame:
-    """Number the rows of each key from 0 without bringing a large key into one task.
+def offsets(df: DataFrame, keys: list[str], order: list[str], size: str | None, name: str) -> DataFrame:
+    """Lay the rows of each key end to end: add where each begins, without bringing a large key into one task.
 
     Rows are dealt over buckets by a hash of the order columns. Each bucket is
-    numbered on its own and starts where the buckets before it end. Rows that
-    are equal in all order columns may swap their numbers.
+    summed on its own and starts where the buckets before it end. With size
+    None every row counts 1, which numbers the rows from 0. Rows that are equal
+    in all order columns may swap their places.
     """
     buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length = F.col(size) if size else F.lit(1)
     dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    starts = (dealt.groupBy(*keys, "_bucket").agg(F.sum(length).alias("_n"))
               .select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    numbered = dealt.withColumn("_row", F.row_number().over(inside) - 1)
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.withColumn("_end", F.sum(length).over(inside)).withColumn("_own", length)
     same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in [*keys, "_bucket"]]
-    return (numbered.alias("a").join(starts.alias("b"), same)
-            .select("a.*", (F.col("_start") + F.col("_row")).alias(rank)).drop("_bucket", "_row"))
+    return (summed.alias("a").join(starts.alias("b"), same)
+            .select("a.*", (F.col("_start") + F.col("_end") - F.col("_own")).alias(name)).drop("_bucket", "_end", "_own"))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import ASCII_LOWER, LOWER, UPPER, WORD, ranked, read, stored, tokenizer_file
+from reelspark.llm.common import ASCII_LOWER, LOWER, UPPER, WORD, offsets, read, stored, tokenizer_file
 
 #: Encoded words that a worker remembers at most.
 KNOWN_WORDS = 400_000
@@ -254,7 +254,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
         return pd.DataFrame({"sequence_id": first[at] + nth % times[at],
                              "offset": offset[at] + nth // times[at] * size.to_numpy()})
 
-    numbered = ranked(pieces, ["length"], ["doc_id", "piece", "start", "ids_crc32"], "_rank")
+    numbered = offsets(pieces, ["length"], ["doc_id", "piece", "start", "ids_crc32"], None, "_rank")
     return numbered.withColumn("_at", place("length", "_rank")) \
         .select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
