@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.common import ASCII_LOWER, LOWER, UPPER, WORD, offsets, read, stored, tokenizer_file
 
-#: Encoded words that a worker remembers at most.
-KNOWN_WORDS = 400_000
+#: What a worker remembers at most: encoded words as written, and their letters alone.
+KNOWN_WORDS, KNOWN_PARTS = 400_000, 1_200_000
 
 
 class KnownWords(dict):
@@ -51,6 +51,7 @@ class KnownWords(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
+        if len(self.parts) >= KNOWN_PARTS:
             self.parts = {"": b""}
         split = self.word.fullmatch(word)
         letters, tail = (split[1].translate(self.case), split[2]) if split else (word, "")
