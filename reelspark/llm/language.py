@@ -6,17 +6,15 @@ Close languages are so told apart by a model that has seen only them.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import in_fold, read, stored
+from reelspark.llm.common import in_fold, read
 
 #: Language codes by family. A language that isn't listed is a family of its own.
 FAMILIES = {
@@ -70,15 +68,28 @@ class Pairwise:
         return best, margins[np.arange(len(rows)), best].min(1)
 
 
-def fit_pairwise(rows: DataFrame, label: str, classes: list[str]) -> Pairwise:
-    weights, bias = [], []
+def machine(rows: np.ndarray, side: np.ndarray, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of the linear support vector machine with squared hinge loss; side is 1 or -1.
+
+    Newton steps: solve for the rows inside the margin until these stay the same.
+    """
+    products, inside = rows @ rows.T + 1, np.ones(len(rows), bool)
+    for _ in range(30):
+        used = inside
+        own = products[np.ix_(used, used)] + penalty * len(rows) * np.eye(used.sum())
+        share = np.linalg.solve(own, side[used])
+        inside = side * (products[:, used] @ share) < 1
+        if (inside == used).all() or not inside.any():
+            break
+    return rows[used].T @ share, float(share.sum())
+
+
+def fit_pairwise(rows: np.ndarray, label: np.ndarray, classes: list[str]) -> Pairwise:
+    found = []
     for first, second in combinations(classes, 2):
-        pair = rows.where(F.col(label).isin(first, second)).select(
-            "features", (F.col(label) == first).cast("double").alias("label"))
-        model = LinearSVC(maxIter=40, regParam=1e-4, standardization=False).fit(pair)
-        weights.append(model.coefficients.toArray())
-        bias.append(model.intercept)
-    return Pairwise(classes, np.array(weights), np.array(bias))
+        own = (label == first) | (label == second)
+        found.append(machine(rows[own], np.where(label[own] == first, 1.0, -1.0)))
+    return Pairwise(classes, np.array([w for w, _ in found]), np.array([b for _, b in found]))
 
 
 class LanguageModel:
@@ -101,30 +112,30 @@ class LanguageModel:
         return out
 
 
-def train(docs: DataFrame, per_language: int = 600) -> LanguageModel:
-    """Learn from the text and lang of docs: from about `per_language` documents of each language, chosen by id.
+def train(docs: DataFrame, documents: int = 3000) -> LanguageModel:
+    """Learn from the text and lang of docs: from about `documents` of them, chosen by id, equally many of each language.
 
     Rows without a language or a letter are left out. Without any row, every
     text is undetermined; with one language, all texts with a letter have it.
     """
     sizes = {r["lang"]: r["count"] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().collect()}
-    share = reduce(lambda c, x: c.when(F.col("lang") == x[0], per_language / x[1]), sizes.items(), F.when(F.lit(False), 0.0))
+    share = F.lit(0.0)
+    for lang, size in sizes.items():
+        share = F.when(F.col("lang") == lang, documents / len(sizes) / size).otherwise(share)
     chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("binary")
     def features(text: pd.Series) -> pd.Series:
-        return pd.Series([profile(t) for t in text], dtype=object)
-
-    family = F.udf(lambda lang: FAMILY.get(lang, lang))
-    rows = stored(chosen.select("lang", family("lang").alias("family"), features("text").alias("_row"))
-                  .where("_row IS NOT NULL"), "language-sample").repartition(4)
-    rows = rows.select("lang", "family", array_to_vector("_row").alias("features")).cache()
-    seen = {(r["family"], r["lang"]) for r in rows.select("family", "lang").distinct().collect()}
-    names = sorted({f for f, _ in seen})
-    model = LanguageModel(fit_pairwise(rows, "family", names),
-                          [fit_pairwise(rows, "lang", sorted(x for f, x in seen if f == name)) for name in names])
-    rows.unpersist()
-    return model
+        return pd.Series([None if (p := profile(t)) is None else p.astype("float32").tobytes() for t in text], dtype=object)
+
+    sample = chosen.select("doc_id", "lang", features("text").alias("profile")).where("profile IS NOT NULL") \
+        .toPandas().sort_values(["doc_id", "lang"])
+    rows = np.array([np.frombuffer(p, "float32") for p in sample["profile"]], float).reshape(len(sample), FEATURES)
+    lang = sample["lang"].to_numpy(object)
+    family = np.array([FAMILY.get(x, x) for x in lang], object)
+    names = sorted(set(family))
+    return LanguageModel(fit_pairwise(rows, family, names),
+                         [fit_pairwise(rows, lang, sorted(set(lang[family == name]))) for name in names])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
