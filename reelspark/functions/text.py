@@ -11,10 +11,12 @@ character class generated from the same rule.
 
 from __future__ import annotations
 
+import html
 import sys
 import unicodedata
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -109,23 +111,17 @@ def is_blank(c: Column | str) -> Column:
     return col.isNull() | (F.trim(col) == "")
 
 
-# HTML character references decoded in comment text. '&amp;' is decoded last
-# so that an escaped reference such as '&amp;quot;' becomes '&quot;', as a
-# single decoding pass does.
-HTML_ENTITIES = [
-    ("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'),
-    ("&#39;", "'"), ("&#x27;", "'"), ("&apos;", "'"),
-    ("&lt;", "<"), ("&#60;", "<"), ("&gt;", ">"), ("&#62;", ">"),
-    ("&nbsp;", " "), ("&#160;", " "),
-    ("&amp;", "&"), ("&#38;", "&"),
-]
+def html_unescape(c: Column | str) -> Column:
+    """Decode every named and numeric character reference, once.
 
+    Only texts with an '&' are sent to Python.
+    """
+    @F.pandas_udf("string")
+    def decode(text: pd.Series) -> pd.Series:
+        return text.map(html.unescape, na_action="ignore")
 
-def html_unescape(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    for k, v in HTML_ENTITIES:
-        col = F.replace(col, F.lit(k), F.lit(v))
-    return col
+    return F.coalesce(decode(F.when(col.contains("&"), col)), col)
 
 
 def clean_comment(c: Column | str) -> Column:
@@ -165,10 +161,8 @@ def is_spam(c: Column | str) -> Column:
 def mask_for_scoring(c: Column | str) -> Column:
     """'@name' tokens become '@user' and 'http...' tokens become 'http'."""
     col = F.col(c) if isinstance(c, str) else c
-    toks = F.split(col, " ")
-    toks = F.transform(toks, lambda t: F.when(t.startswith("@") & (F.length(t) > 1), F.lit("@user"))
-                       .when(t.startswith("http"), F.lit("http")).otherwise(t))
-    return F.array_join(toks, " ")
+    users = F.regexp_replace(col, r"(?U)(?<!\S)@\S+", "@user")
+    return F.regexp_replace(users, r"(?U)(?<!\S)http\S*", "http")
 
 
 def video_id(c: Column | str) -> Column:

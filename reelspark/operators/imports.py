@@ -48,10 +48,11 @@ def _money(v) -> F.Column:
 
 def film_payloads_to_rows(payloads: DataFrame, json_col: str = "payload") -> DataFrame:
     """Catalogue rows from film payloads: directors, writers, first 15 cast, money text."""
-    p = payloads.select(F.from_json(json_col, FILM_PAYLOAD_SCHEMA).alias("p")).filter(F.col("p").isNotNull())
+    p = payloads.select("payload_id", F.from_json(json_col, FILM_PAYLOAD_SCHEMA).alias("p")).filter(F.col("p").isNotNull())
     crew = F.col("p.credits.crew")
     imdb = F.col("p.external_ids.imdb_id")
     return p.select(
+        "payload_id",
         F.when(imdb.isNotNull() & (imdb != ""), imdb).otherwise(F.concat(F.lit("tmdb_"), F.col("p.id").cast("string")))
         .alias("imdb_id"),
         F.col("p.title").alias("title"), F.col("p.original_title").alias("original_title"),
@@ -72,62 +73,82 @@ def film_payloads_to_rows(payloads: DataFrame, json_col: str = "payload") -> Dat
         .alias("poster_url"))
 
 
-def add_unseen_films(catalogue_ids: DataFrame, rows: DataFrame) -> DataFrame:
-    """Payload rows whose film id is not in the catalogue yet (one per id)."""
-    return rows.dropDuplicates(["imdb_id"]).join(catalogue_ids.select("imdb_id"), "imdb_id", "left_anti")
+def lookup_outcomes(payloads: DataFrame) -> DataFrame:
+    """film_id and found: whether a lookup of a programme film brought a film."""
+    film = F.from_json("payload", FILM_PAYLOAD_SCHEMA)
+    return payloads.filter(F.col("film_id").isNotNull()).select("film_id", film["title"].isNotNull().alias("found"))
 
 
-ENRICH_COLUMNS = ["original_title", "genre", "duration", "country", "language", "director", "writer",
-                  "production_company", "actors", "description", "avg_vote", "votes", "budget",
-                  "usa_gross_income", "worlwide_gross_income", "metascore", "reviews_from_users",
-                  "reviews_from_critics", "poster_url"]
+def new_films(catalogue_ids: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Films that the catalogue lacks, from each film's latest payload.
 
+    A film needs a release date, a poster and one of the catalogue's languages.
+    """
+    rows = film_payloads_to_rows(payloads)
+    rest = [c for c in rows.columns if c not in ("imdb_id", "payload_id")]
+    latest = rows.filter(F.col("imdb_id").isNotNull()).groupBy("imdb_id") \
+        .agg(F.max_by(F.struct(*rest), "payload_id").alias("r")).select("imdb_id", "r.*")
+    fit = (F.col("title").isNotNull() & F.to_date(F.try_to_timestamp("date_published")).isNotNull()
+           & F.col("poster_url").isNotNull() & F.col("movie_language").isin(LANGUAGES))
+    return latest.filter(fit).join(catalogue_ids.select("imdb_id"), "imdb_id", "left_anti")
+
+
+#: Original languages of the films that the catalogue takes.
+LANGUAGES = ["en", "it", "fr", "de", "es", "pt", "nl", "da", "sv", "no", "ja"]
 
-def enrich_catalogue(films: DataFrame, upload: DataFrame) -> DataFrame:
-    """Catalogue rows after applying an upload's film columns (non-null overwrite).
+#: Film columns that an uploaded ratings file may carry.
+UPLOADED = ["original_title", "genre", "duration", "country", "language", "director", "writer", "production_company",
+            "actors", "description", "avg_vote", "votes", "poster_url"]
 
-    Rows with neither an id nor a poster are skipped. A row matches by id,
-    else by (title, year); only matched films change, and only in the
-    columns the upload fills.
+
+def enrich_catalogue(films: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The catalogue after the film columns of all uploaded lines, in the order of upload.
+
+    A line belongs to the film of its id, else to the film of its title and
+    year. The last value of each column counts; nulls and texts that aren't
+    numbers where a number belongs change nothing. Lines with an unknown id add
+    a film; lines without an id that match nothing are left out.
     """
-    up = upload.filter(F.col("imdb_title_id").isNotNull() | F.col("poster_url").isNotNull())
-    present = [c for c in ENRICH_COLUMNS if c in up.columns]
-    by_id = up.filter(F.col("imdb_title_id").isNotNull())
-    by_ty = up.filter(F.col("imdb_title_id").isNull()).select("title", "year", *present)
     cat = films.dropDuplicates(["imdb_title_id"])
-    ty_ids = (cat.select("imdb_title_id", "title", "year").join(by_ty, ["title", "year"])
-              .select("imdb_title_id", *present))
-    # Later upload rows win within one file: keep one update per film.
-    upd = by_id.select("imdb_title_id", *present).unionByName(ty_ids).dropDuplicates(["imdb_title_id"])
-    u = upd.select("imdb_title_id", *[F.col(c).alias(f"_u_{c}") for c in present])
-    j = cat.join(u, "imdb_title_id", "left")
-    for c in present:
-        j = j.withColumn(c, F.coalesce(F.col(f"_u_{c}").cast(cat.schema[c].dataType), F.col(c)))
-    return j.select(*cat.columns)
+    types = {c: cat.schema[c].dataType for c in UPLOADED}
+    lines = uploads.select(
+        "imdb_title_id", F.trim("name").alias("title"), F.col("year").try_cast("int").alias("year"),
+        F.struct("uploaded_at", "upload_id", "line_no").alias("_at"), *[F.col(c).try_cast(types[c]).alias(c) for c in UPLOADED])
+    named = cat.groupBy("title", "year").agg(F.min("imdb_title_id").alias("_id"))
+    by_name = lines.filter(F.col("imdb_title_id").isNull()).join(named, ["title", "year"]) \
+        .withColumn("imdb_title_id", F.col("_id")).drop("_id")
+    known = lines.filter(F.col("imdb_title_id").isNotNull()).unionByName(by_name)
+    last = known.groupBy("imdb_title_id").agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_at"))).alias(f"_{c}") for c in ["title", "year", *UPLOADED]])
+    both = cat.join(last, "imdb_title_id", "full")
+    new = F.col("title").isNull() & F.col("year").isNull()  # only an added film takes title and year from its lines
+    values = {c: F.coalesce(f"_{c}", c) for c in UPLOADED} | {c: F.when(new, F.col(f"_{c}")).otherwise(F.col(c)) for c in ("title", "year")}
+    return both.select(*[values.get(c, F.col(c)).alias(c) for c in cat.columns])
 
 
 def migrate_affinities(nested: DataFrame) -> DataFrame:
-    """Flat affinity rows from nested per-user maps; only positive counts kept.
+    """Flat affinity rows from nested per-user statistics, with the number of rows of each type.
 
-    ``nested``: user_id, director_stats / actor_stats map<key, struct<count, sum_voti>>,
-    genre_counts map<key, count>. The display name is the key with '_' as space.
+    ``nested``: user_id, director_stats / actor_stats array<struct<name_key,
+    count, sum_voti>>, genre_counts array<struct<name_key, count>>. Only
+    positive counts are kept. The display name is the key with '_' as space.
     """
-    def people(col: str, typ: str) -> DataFrame:
-        return nested.select("user_id", F.lit(typ).alias("type"), F.explode(col).alias("name_key", "v")).select(
-            "user_id", "type", "name_key", F.col("v.count").cast("bigint").alias("count"),
-            F.col("v.sum_voti").cast("bigint").alias("sum_voti"))
-    genres = nested.select("user_id", F.lit("genre").alias("type"),
-                           F.explode("genre_counts").alias("name_key", "count")).select(
-        "user_id", "type", "name_key", F.col("count").cast("bigint").alias("count"),
-        F.lit(0).cast("bigint").alias("sum_voti"))
-    flat = people("director_stats", "director").unionByName(people("actor_stats", "actor")).unionByName(genres)
-    return (flat.filter(F.col("count") > 0)
-            .select("user_id", "type", F.replace("name_key", F.lit("_"), F.lit(" ")).alias("name"), "name_key",
-                    "count", "sum_voti"))
+    def flat(col: str, typ: str, votes: str) -> DataFrame:
+        return nested.select("user_id", F.lit(typ).alias("type"), F.explode(col).alias("v")).select(
+            "user_id", "type", "v.name_key", F.col("v.count").cast("bigint").alias("count"),
+            F.expr(votes).cast("bigint").alias("sum_voti"))
+
+    rows = (flat("director_stats", "director", "v.sum_voti").unionByName(flat("actor_stats", "actor", "v.sum_voti"))
+            .unionByName(flat("genre_counts", "genre", "0")).filter("count > 0 AND name_key IS NOT NULL")
+            .groupBy("user_id", "type", "name_key")
+            .agg(F.sum("count").alias("count"), F.coalesce(F.sum("sum_voti"), F.lit(0)).alias("sum_voti")))
+    return rows.join(affinity_type_counts(rows), "type").select(
+        "user_id", "type", F.replace("name_key", F.lit("_"), F.lit(" ")).alias("name"), "name_key", "count", "sum_voti",
+        "type_rows")
 
 
 def affinity_type_counts(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
+    return flat.groupBy("type").agg(F.count(F.lit(1)).alias("type_rows"))
 
 
 COMMENT_PAYLOAD_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StructType([

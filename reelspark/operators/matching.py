@@ -171,110 +171,91 @@ def programme_match(programme: DataFrame, cat: DataFrame) -> DataFrame:
                     F.col("f.avg_vote").alias("avg_vote"))
 
 
-def catalog_sync_status(programme: DataFrame, cat: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """Existence cascade of programme films in the catalogue, as equi-joins.
-
-    1 case-insensitive equality of either programme title with either
-    catalogue title; 2 equal normalised titles; 3 normalised containment when
-    both titles are longer than 15 characters, inside the block of catalogue
-    titles starting with the programme title's first three letters; 4 equal
-    normalised original titles. The first step with a hit wins (then most
-    votes, smallest id). Films without a hit are 'missing', or, when
-    ``added`` (film_id of films the import could add) is given, 'added' or
-    'failed'.
+#: Titles longer than this may match by containing one another.
+CONTAINMENT_OVER = 15
+
+
+def contained_titles(short: DataFrame, long: DataFrame) -> DataFrame:
+    """Pairs whose title in ``short`` is part of the one in ``long``; both have columns id and t.
+
+    A contained title's first letters occur somewhere in the other one, so the
+    join is on all runs of that many letters and nothing else has to be compared.
+    """
+    size = CONTAINMENT_OVER + 1
+    first = short.filter(F.length("t") >= size).select(F.col("id").alias("a"), F.col("t").alias("part"),
+                                                       F.substring("t", 1, size).alias("run"))
+    runs = long.filter(F.length("t") >= size).select(
+        F.col("id").alias("b"), "t", F.explode(F.array_distinct(F.transform(
+            F.sequence(F.lit(1), F.length("t") - size + 1), lambda k: F.substr("t", k, F.lit(size))))).alias("run"))
+    return first.join(runs, "run").filter(F.contains("t", "part")).select("a", "b")
+
+
+def catalog_sync_status(programme: DataFrame, cat: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Whether each programme film is in the catalogue, and how many films share its status.
+
+    Steps: 1 equal titles apart from case; 2 equal normalised titles; 3 one long
+    normalised title contains the other; 4 equal normalised original titles. The
+    first step with a hit wins (then most votes, smallest id): 'existing'. Others
+    are 'added' or 'failed' by what their lookup brought (``lookups``: film_id,
+    found), and 'missing' if they were never looked up.
     """
-    films = cat.select("imdb_id", "title", "original_title", "votes",
-                       norm_title("title").alias("nt"), norm_title("original_title").alias("no"))
-    prog = (programme.select("film_id", "film_title", "film_original_title").dropDuplicates()
-            .withColumn("pnt", norm_title("film_title")).withColumn("pno", norm_title("film_original_title")))
-    order = best_film_order()
     pid = ["film_id", "film_title", "film_original_title"]
+    prog = (programme.select(*pid).dropDuplicates().withColumn("id", F.struct(*pid))
+            .withColumn("pnt", norm_title("film_title")).withColumn("pno", norm_title("film_original_title")))
+    films = cat.select(F.struct("imdb_id", "votes").alias("film"), "title", "original_title",
+                       norm_title("title").alias("nt"), norm_title("original_title").alias("no"))
 
-    def lower_keys(df, cols):
-        return F.array_distinct(F.filter(F.array(*[F.lower(F.trim(c)) for c in cols]), lambda x: x.isNotNull()))
-
-    p1 = prog.select(*pid, F.explode(lower_keys(prog, ["film_title", "film_original_title"])).alias("k"))
-    c1 = films.select("imdb_id", "votes", F.explode(lower_keys(films, ["title", "original_title"])).alias("k"))
-    s1 = p1.join(c1, "k").select(*pid, "imdb_id", "votes", F.lit(1).alias("step"))
-
-    cn = films.select("imdb_id", "votes", F.explode(F.array_distinct(F.array("nt", "no"))).alias("k")).filter("k != ''")
-    s2 = (prog.filter(F.length("pnt") >= 3).select(*pid, F.col("pnt").alias("k")).join(cn, "k")
-          .select(*pid, "imdb_id", "votes", F.lit(2).alias("step")))
-
-    blocks = films.select("imdb_id", "votes", "nt",
-                          F.explode(F.array_distinct(F.filter(F.array(F.lower(F.substring("title", 1, 3)),
-                                                                      F.lower(F.substring("original_title", 1, 3))),
-                                                              lambda x: x.isNotNull()))).alias("blk"))
-    s3 = (prog.filter(F.length("pnt") > 15).withColumn("blk", F.substring("pnt", 1, 3)).join(blocks, "blk")
-          .filter((F.length("nt") > 15) & ((F.instr("nt", F.col("pnt")) > 0) | (F.instr("pnt", F.col("nt")) > 0)))
-          .select(*pid, "imdb_id", "votes", F.lit(3).alias("step")))
-
-    s4 = (prog.filter((F.col("pno") != "") & (F.col("pno") != F.col("pnt"))).select(*pid, F.col("pno").alias("k"))
-          .join(cn, "k").select(*pid, "imdb_id", "votes", F.lit(4).alias("step")))
-
-    hits = s1.unionByName(s2).unionByName(s3).unionByName(s4)
-    best = (hits.groupBy(*pid).agg(F.min_by(F.struct("imdb_id", "step"),
-                                            F.struct("step", F.col("votes").isNull(), -F.col("votes").cast("bigint"),
-                                                     "imdb_id")).alias("b")))
-    keyed = [F.col(f"p.{c}").eqNullSafe(F.col(f"b.{c}")) for c in pid]
-    out = prog.alias("p").join(best.alias("b"), keyed, "left").select(
-        *[F.col(f"p.{c}").alias(c) for c in pid], F.col("b.b.imdb_id").alias("imdb_id"),
-        F.col("b.b.step").alias("step"))
-    status = F.when(F.col("imdb_id").isNotNull(), "existing")
-    if added is not None:
-        out = out.join(added.select("film_id").distinct().withColumn("_added", F.lit(True)), "film_id", "left")
-        status = status.when(F.col("_added"), "added").otherwise("failed")
-        return out.select(*pid, status.alias("status"), "imdb_id", "step")
-    return out.select(*pid, status.otherwise("missing").alias("status"), "imdb_id", "step")
+    def lower_keys(a: str, b: str) -> Column:
+        return F.explode(F.array_distinct(F.array_compact(F.array(F.lower(F.trim(a)), F.lower(F.trim(b))))))
+
+    same = prog.select("id", lower_keys("film_title", "film_original_title").alias("k")).join(
+        films.select("film", lower_keys("title", "original_title").alias("k")), "k").select("id", "film", F.lit(1).alias("step"))
+    keys = films.select("film", F.explode(F.array_distinct(F.array("nt", "no"))).alias("k")).filter("k != ''")
+    by_title = prog.filter(F.length("pnt") >= 3).join(keys, F.col("pnt") == F.col("k")).select("id", "film", F.lit(2).alias("step"))
+    by_original = prog.filter((F.col("pno") != "") & (F.col("pno") != F.col("pnt"))) \
+        .join(keys, F.col("pno") == F.col("k")).select("id", "film", F.lit(4).alias("step"))
+    ours, theirs = prog.select("id", F.col("pnt").alias("t")), films.select(F.col("film").alias("id"), F.col("nt").alias("t"))
+    inside = contained_titles(ours, theirs).select(F.col("a").alias("id"), F.col("b").alias("film"), F.lit(3).alias("step"))
+    around = contained_titles(theirs, ours).select(F.col("b").alias("id"), F.col("a").alias("film"), F.lit(3).alias("step"))
+    hits = same.unionByName(by_title).unionByName(by_original).unionByName(inside).unionByName(around)
+    order = F.struct("step", F.col("film.votes").isNull(), -F.col("film.votes").cast("bigint"), "film.imdb_id")
+    best = hits.groupBy("id").agg(F.min_by(F.struct("film.imdb_id", "step"), order).alias("b"))
+    outcome = lookups.groupBy("film_id").agg(F.max("found").alias("_found"))
+    status = (F.when(F.col("b").isNotNull(), "existing").when(F.col("_found"), "added")
+              .when(~F.col("_found"), "failed").otherwise("missing"))
+    out = prog.select("id", "film_id").join(best, "id", "left").join(outcome, "film_id", "left") \
+        .select("id.*", status.alias("status"), "b.imdb_id", "b.step")
+    return out.join(sync_counts(out), "status").select(*pid, "status", "imdb_id", "step", "status_films")
 
 
 def sync_counts(status: DataFrame) -> DataFrame:
-    return status.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-
-
-# Leading articles dropped before searching a title (Italian and English).
-LEADING_ARTICLES = r"^(la |il |lo |le |i |gli |the |a |an )"
-CANDIDATES_CHECKED = 5
+    return status.groupBy("status").agg(F.count(F.lit(1)).alias("status_films"))
 
 
 def director_verified_match(programme: DataFrame, cat: DataFrame) -> DataFrame:
-    """Verify programme-to-catalogue candidates by director.
-
-    Candidates share the normalised title, or the title without a leading
-    article; the best 5 by votes are checked in order: a candidate whose
-    normalised director contains (or is contained in) the programme director,
-    or contains the programme director's surname (longer than 3 letters),
-    wins ('director'); otherwise the first candidate is kept when its
-    normalised title equals the programme title's, or one contains the other
-    with at least 4 characters ('title'); else no match. A programme film
-    without a director takes the first candidate ('no_director').
+    """The catalogue film that agrees best with each programme film's title and director.
+
+    Every film that shares one of its normalised titles competes. A common
+    director counts most, then a common word in the directors' names, such as a
+    surname, then votes. ``verified_by`` tells how far the directors agree:
+    'director', 'name', or 'title' when they don't or one isn't known.
     """
-    films = cat.select("imdb_id", "votes", norm_title("title").alias("ft"),
-                       F.filter(F.transform(split_people("director"), lambda d: norm_title(d)),
-                                lambda d: d != "").alias("fdirs"))
-    prog = (programme.select("film_id", "film_title", "director").dropDuplicates(["film_id", "film_title"])
-            .withColumn("pt", norm_title("film_title"))
-            .withColumn("pt2", norm_title(F.regexp_replace(F.lower("film_title"), LEADING_ARTICLES, "")))
-            .withColumn("pd", norm_title("director"))
-            .withColumn("surname", F.element_at(F.split("pd", " "), -1)))
-    keys = prog.select("film_id", "film_title", F.explode(F.array_distinct(F.array("pt", "pt2"))).alias("k")) \
-        .filter(F.col("k") != "")
-    cands = keys.join(films, keys["k"] == films["ft"]).dropDuplicates(["film_id", "film_title", "imdb_id"])
-    w = Window.partitionBy("film_id", "film_title").orderBy(F.col("votes").desc_nulls_last(), F.asc("imdb_id"))
-    top = cands.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= CANDIDATES_CHECKED)
-    j = top.join(prog.select("film_id", "film_title", "pt", "pd", "surname"), ["film_id", "film_title"])
-    by_dir = F.exists("fdirs", lambda d: (F.col("pd") != "") & ((F.instr(d, F.col("pd")) > 0)
-                                                               | (F.instr(F.col("pd"), d) > 0)
-                                                               | ((F.length("surname") > 3)
-                                                                  & (F.instr(d, F.col("surname")) > 0))))
-    by_title = (F.col("_pos") == 1) & ((F.col("ft") == F.col("pt")) | (
-        (F.length("pt") >= 4) & ((F.instr("ft", F.col("pt")) > 0) | (F.instr(F.col("pt"), F.col("ft")) > 0))))
-    no_director = (F.col("pd") == "") & (F.col("_pos") == 1)
-    scored = (j.withColumn("_how", F.when(no_director, 3).when(by_dir, 1).when(by_title, 2))
-              .filter(F.col("_how").isNotNull()))
-    best = scored.groupBy("film_id", "film_title").agg(F.min_by(F.struct("imdb_id", "_how"),
-                                                                F.struct("_how", "_pos")).alias("b"))
-    out = prog.join(best, ["film_id", "film_title"], "left")
-    return out.select("film_id", "film_title", "director", F.col("b.imdb_id").alias("imdb_id"),
-                      F.when(F.col("b._how") == 1, "director").when(F.col("b._how") == 2, "title")
-                      .when(F.col("b._how") == 3, "no_director").alias("verified_by"))
+    def names(c: str) -> Column:
+        return F.filter(F.transform(split_people(c), norm_title), lambda d: d != "")
+
+    def words(people: str) -> Column:
+        return F.filter(F.flatten(F.transform(people, lambda d: F.split(d, " "))), lambda w: F.length(w) > 2)
+
+    def titles(*c: str) -> Column:
+        return F.explode(F.filter(F.array_distinct(F.array(*map(norm_title, c))), lambda t: t != ""))
+
+    key = ["film_id", "film_title", "film_original_title", "director"]
+    prog = programme.select(*key).distinct()
+    films = cat.select("imdb_id", "votes", names("director").alias("theirs"), titles("title", "original_title").alias("t"))
+    met = prog.select(F.struct(*key).alias("id"), names("director").alias("ours"),
+                      titles("film_title", "film_original_title").alias("t")).join(films, "t")
+    agree = F.when(F.arrays_overlap("ours", "theirs"), 2).when(F.arrays_overlap(words("ours"), words("theirs")), 1).otherwise(0)
+    order = F.struct(-agree, F.col("votes").isNull(), -F.col("votes").cast("bigint"), "imdb_id")
+    best = met.groupBy("id").agg(F.min_by(F.struct("imdb_id", agree.alias("agree")), order).alias("b"))
+    how = F.when(F.col("b.agree") == 2, "director").when(F.col("b.agree") == 1, "name").when(F.col("b").isNotNull(), "title")
+    return prog.select(F.struct(*key).alias("id")).join(best, "id", "left").select("id.*", "b.imdb_id", how.alias("verified_by"))

@@ -91,7 +91,7 @@ def deletions(tok, depth: int) -> F.Column:
     def once(arr):
         return F.array_distinct(F.flatten(F.transform(arr, lambda t: F.concat(
             F.array(t), F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
-                                    lambda i: F.concat(F.substring(t, 1, i - 1), F.substring(t, i + 1, 1 << 20)))))))
+                                    lambda i: F.concat(F.substring(t, 1, i - 1), F.substr(t, i + 1)))))))
     out = F.array(tok)
     for _ in range(depth):
         out = once(out)

@@ -33,19 +33,18 @@ WORD = r"(?U)[^\p{L}\p{N}']+"
 
 # ---- comment sentiment ------------------------------------------------------
 
-def learn_polarity(scored: DataFrame, min_count: int = 3) -> DataFrame:
+def learn_polarity(scored: DataFrame, prior: float = 2.0) -> DataFrame:
     """(word, weight): mean score of the comments containing each word.
 
-    Words are counted once per comment; words seen in fewer than
-    ``min_count`` comments are left out. Grows with the comment table and is
-    computed with one aggregation.
+    Words are counted once per comment. ``prior`` neutral comments are added to
+    each word's own, so rare words weigh little. Grows with the comment table
+    and is computed with one aggregation.
     """
     words = scored.select(F.col("sentiment").alias("s"),
                           F.array_distinct(F.filter(F.split(F.lower(clean_comment("text")), WORD),
                                                     lambda w: F.length(w) > 1)).alias("ws"))
     return (words.select("s", F.explode("ws").alias("word")).groupBy("word")
-            .agg(F.avg("s").alias("weight"), F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") >= min_count).select("word", "weight"))
+            .agg((F.sum("s") / (F.count("s") + prior)).alias("weight")))
 
 
 def score_with_lexicon(pending: DataFrame, polarity: DataFrame, text_col: str = "masked_text") -> DataFrame:

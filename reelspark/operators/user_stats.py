@@ -199,17 +199,11 @@ def user_watch_page(watch: DataFrame, page: int = 1, size: int = 20) -> DataFram
             .withColumn("has_next", F.lit(page) < F.col("pages")))
 
 
-def affinity_genre_share(affinities: DataFrame, denominator_top: int = 20, k: int = 8) -> DataFrame:
-    """Genre shares read from the flat affinity table.
-
-    Per user the ``denominator_top`` genres with the largest positive counts
-    (ties: name) form the denominator; the first ``k`` of them are returned
-    with their share in percent.
-    """
+def affinity_genre_share(affinities: DataFrame, k: int = 8) -> DataFrame:
+    """Per user, the ``k`` largest genres of the flat affinity table with their share of all genres, in percent."""
     g = affinities.filter((F.col("type") == "genre") & (F.col("count") > 0)).select("user_id", "name", "count")
     w = Window.partitionBy("user_id").orderBy(F.desc("count"), F.asc("name"))
-    top = g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= denominator_top)
-    tot = Window.partitionBy("user_id")  # over at most denominator_top rows per user
-    return (top.withColumn("_t", F.sum("count").over(tot)).filter(F.col("rank") <= k)
+    totals = g.groupBy("user_id").agg(F.sum("count").alias("_t"))
+    return (g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).join(totals, "user_id")
             .select("user_id", "rank", F.col("name").alias("genre"), "count",
                     (F.col("count") / F.col("_t") * 100).alias("share")))

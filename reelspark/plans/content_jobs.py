@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import catalog as C
 from reelspark.operators import comments as CM
+from reelspark.operators import imports as I
 from reelspark.operators import matching as M
 from reelspark.operators import quiz as Q
 from reelspark.operators import reviews as R
@@ -46,19 +47,20 @@ def sentiment_summary(spark, base_dir):
 
 def comment_stream_latest(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                           log_path: str | None = None) -> DataFrame:
-    """Live comments read as a stream; admitted rows logged per micro-batch;
-    the view keeps each (author, text) once and five per video."""
+    """The five latest distinct comments of each video, from the comment feed read as a stream.
+
+    The stream removes repeats; each micro-batch logs the comments it changed.
+    """
     run = run_dir or new_run_dir(spark, "comment_stream")
     path = log_path or table_path(base_dir, "video_comments")
     from reelspark.sources.events import read_log_stream
     stream = read_log_stream(spark, path)
-    log = UpdateLog(spark, f"{run}/admitted", ["video_id", "author", "clean_text", "published_at"],
-                    compact_every=0)
-    run_available_now(CM.live_admitted(stream), lambda b, i: log.write(b, i), f"{run}/checkpoint")
+    log = UpdateLog(spark, f"{run}/admitted", ["video_id", "author", "clean_text"])
+    run_available_now(CM.live_comments(stream), lambda b, i: log.write(b, i), f"{run}/checkpoint", "update")
     if not log.batches():
         return spark.createDataFrame([], "video_id string, rank int, author string, clean_text string, "
                                          "published_at string")
-    return CM.latest_per_video(log.all_rows())
+    return CM.latest_per_video(log.current())
 
 
 # ---- reviews and search documents ------------------------------------------
@@ -184,9 +186,10 @@ def description_embeddings(spark, base_dir, make_encoder=None, incremental: bool
 
 
 def catalog_sync_status(spark, base_dir, today: str = TODAY):
-    """Programme films classified as existing in the catalogue or missing."""
+    """Programme films by whether the catalogue has them, with the outcome of lookups for the others."""
     prog = SH.latest_programme(_showtimes(spark, base_dir), today)
-    return M.catalog_sync_status(prog, _films(spark, base_dir, require_title=True))
+    lookups = I.lookup_outcomes(read_table(spark, base_dir, "film_payloads"))
+    return M.catalog_sync_status(prog, _films(spark, base_dir, require_title=True), lookups)
 
 
 # SQL statements (DuckDB dialect, tables as views under their names) of what

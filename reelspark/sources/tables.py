@@ -16,7 +16,8 @@ from reelspark.session import ensure_utc
 TABLES = (
     "films", "film_vectors", "viewers", "watch_log", "rating_uploads",
     "movie_events", "film_reviews", "video_comments", "showtimes",
-    "listing_pages", "quiz_questions", "quiz_answers",
+    "listing_pages", "quiz_questions", "quiz_answers", "film_payloads",
+    "legacy_stats", "film_uploads", "comment_polls",
 )
 
 

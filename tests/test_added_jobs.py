@@ -62,13 +62,14 @@ def test_director_verified_match(spark):
         ("tt2", "River", None, 2001, "Drama", "Bob Lee", "", "", 7.0, 100, None),
         ("tt3", "Moon", None, 2001, "Drama", "Carl Jones", "", "", 7.0, 5, None),
         ("tt4", "Sun", None, 2001, "Drama", "Dan Brown", "", "", 7.0, 5, None)])
-    prog = spark.createDataFrame([("p1", "The River", "Lee"), ("p2", "River", "Greta Smithson"),
-                                  ("p3", "Moon", "Nobody Here"), ("p4", "Sun", None), ("p5", "Star", "X")],
-                                 "film_id string, film_title string, director string")
-    got = {r.film_id: (r.imdb_id, r.verified_by) for r in director_verified_match(prog, cat).collect()}
-    # p1: a lower-ranked candidate verified by director beats the first one.
-    assert got == {"p1": ("tt2", "director"), "p2": ("tt2", "title"), "p3": ("tt3", "title"),
-                   "p4": ("tt4", "no_director"), "p5": (None, None)}
+    crowd = _cat(spark, [(f"tx{k}", "River", None, 2001, "Drama", "Someone Else", "", "", 7.0, 5000 + k, None) for k in range(9)])
+    prog = spark.createDataFrame([("p1", "River", None, "bob lee"), ("p2", "Fiume", "The River!", "Greta Smithson"),
+                                  ("p3", "Moon", None, "Nobody Here"), ("p4", "Sun", None, None), ("p5", "Star", None, "X")],
+                                 "film_id string, film_title string, film_original_title string, director string")
+    got = {r.film_id: (r.imdb_id, r.verified_by) for r in director_verified_match(prog, cat.unionByName(crowd)).collect()}
+    # p1: the right film is found although nine others of that title have more votes.
+    assert got == {"p1": ("tt2", "director"), "p2": ("tt1", "name"), "p3": ("tt3", "title"),
+                   "p4": ("tt4", "title"), "p5": (None, None)}
 
 
 def test_trend_posters(spark):

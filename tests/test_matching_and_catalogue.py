@@ -1,8 +1,9 @@
 """Catalogue and matching jobs against plain-Python recomputation."""
 
+import json
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -233,7 +234,7 @@ def test_favourite_people_and_explicit_candidates(spark, base):
     assert_same_rows(rows_of(got, cols), rows_of(favs, cols), "favourite_people")
 
     by_dir, by_act = defaultdict(set), defaultdict(list)
-    for _, r in films_one_per_id(films, False).iterrows():
+    for _, r in cat.iterrows():
         for d in unique([x.lower() for x in split_people(r["director"])]):
             by_dir[d].add(r["imdb_title_id"])
         for a in unique([x.lower() for x in split_people(r["actors"])]):
@@ -244,7 +245,7 @@ def test_favourite_people_and_explicit_candidates(spark, base):
             for i in by_dir.get(f["name"], ()):
                 want[(f["user_id"], i)] = "director"
         else:
-            top = sorted(by_act.get(f["name"], []), key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))[:10]
+            top = sorted((x for x in by_act.get(f["name"], []) if x[0] not in seen[f["user_id"]]), key=lambda x: (x[1] is None, -(x[1] or 0), x[0]))[:10]
             for i, _ in top:
                 want.setdefault((f["user_id"], i), "actor")
     want = [{"user_id": u, "imdb_id": i, "via": v} for (u, i), v in want.items() if i not in seen[u]]
@@ -263,6 +264,14 @@ def test_catalog_sync_status(spark, base):
 
     def low(x):
         return x.strip().lower() if isinstance(x, str) else None
+    found = {}
+    for r in _t(base, "film_payloads").itertuples():
+        if isinstance(r.film_id, str):
+            try:
+                ok = isinstance(json.loads(r.payload or "").get("title"), str)
+            except ValueError:
+                ok = False
+            found[r.film_id] = found.get(r.film_id, False) or ok
     want = []
     for fid, ft, fo in prog:
         pnt, pno = norm(ft), norm(fo)
@@ -275,9 +284,7 @@ def test_catalog_sync_status(spark, base):
                 step = 1
             elif len(pnt) >= 3 and pnt in {nt, no} - {""}:
                 step = 2
-            elif (len(pnt) > 15 and len(nt) > 15 and pnt[:3] in {str(r["title"] or "").lower()[:3],
-                                                                  str(_v(r["original_title"]) or "").lower()[:3]}
-                  and (pnt in nt or nt in pnt)):
+            elif len(pnt) > 15 and len(nt) > 15 and (pnt in nt or nt in pnt):
                 step = 3
             elif pno and pno != pnt and pno in {nt, no} - {""}:
                 step = 4
@@ -285,8 +292,10 @@ def test_catalog_sync_status(spark, base):
                 hits.append((step, r))
         best = sorted(hits, key=lambda h: (h[0], *_votes_key(h[1])))[0] if hits else None
         want.append({"film_id": fid, "film_title": ft, "film_original_title": fo,
-                     "status": "existing" if best else "missing",
+                     "status": "existing" if best else {True: "added", False: "failed", None: "missing"}[found.get(fid)],
                      "imdb_id": best[1]["imdb_title_id"] if best else None, "step": best[0] if best else None})
-    cols = ["film_id", "film_title", "film_original_title", "status", "imdb_id", "step"]
+    counts = Counter(w["status"] for w in want)
+    want = [{**w, "status_films": counts[w["status"]]} for w in want]
+    cols = ["film_id", "film_title", "film_original_title", "status", "imdb_id", "step", "status_films"]
     got = spark_records(content_jobs.catalog_sync_status(spark, base), cols)
     assert_same_rows(rows_of(got, cols), rows_of(want, cols), "catalog_sync_status")

@@ -149,7 +149,7 @@ def test_affinity_genre_share(spark):
         per[r.user_id].append((r.name, r["count"]))
     want = []
     for u, gs in per.items():
-        top = sorted(gs, key=lambda x: (-x[1], x[0]))[:20]
+        top = sorted(gs, key=lambda x: (-x[1], x[0]))
         tot = sum(c for _, c in top)
         want += [{"user_id": u, "rank": i + 1, "genre": g, "count": c, "share": c / tot * 100}
                  for i, (g, c) in enumerate(top[:8])]
