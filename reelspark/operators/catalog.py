@@ -255,16 +255,17 @@ def mood_picks(cat: DataFrame, seed: str, per_mood: int = 10, min_vote: float =
 DEFAULT_YEAR = 2024
 
 
-def films_by_id(cat: DataFrame, ids: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
-    """Batch lookup of films by id, keeping every requested id.
+def film_cards(cat: DataFrame, ids: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """Details of every distinct non-null id; films that the catalogue lacks get defaults.
 
-    Misses get the defaults a listing shows (the year ``default_year``, vote
-    0, no title); posters that are not http URLs come back null so the caller
-    shows its stock image.
+    ``cat`` is the loaded catalogue, whose posters are null unless real, so that
+    a display can put its stock image there.
     """
-    films = cat.select("imdb_id", "title", "year", "avg_vote",
-                       F.when(starts_with_http("poster_url"), F.col("poster_url")).alias("poster_url"))
-    j = ids.select("imdb_id").join(films, "imdb_id", "left")
-    return j.select("imdb_id", "title", F.coalesce("year", F.lit(default_year)).alias("year"),
-                    F.coalesce("avg_vote", F.lit(0.0)).alias("avg_vote"), "poster_url",
-                    F.col("title").isNotNull().alias("found"))
+    wanted = ids.select("imdb_id").filter(F.col("imdb_id").isNotNull()).distinct()
+    films = cat.select("imdb_id", F.lit(True).alias("_found"), "title", "year", "genres", "director", "avg_vote", "poster_url")
+    found = F.coalesce("_found", F.lit(False))
+    defaults = {"year": F.lit(default_year), "genres": F.array().cast("array<string>"), "director": F.lit(""),
+                "avg_vote": F.lit(0.0)}
+    return wanted.join(films, "imdb_id", "left").select(
+        "imdb_id", found.alias("found"), "title",
+        *[F.when(found, F.col(c)).otherwise(d).alias(c) for c, d in defaults.items()], "poster_url")

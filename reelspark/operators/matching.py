@@ -259,3 +259,25 @@ def director_verified_match(programme: DataFrame, cat: DataFrame) -> DataFrame:
     best = met.groupBy("id").agg(F.min_by(F.struct("imdb_id", agree.alias("agree")), order).alias("b"))
     how = F.when(F.col("b.agree") == 2, "director").when(F.col("b.agree") == 1, "name").when(F.col("b").isNotNull(), "title")
     return prog.select(F.struct(*key).alias("id")).join(best, "id", "left").select("id.*", "b.imdb_id", how.alias("verified_by"))
+
+
+def filmography_match(programme: DataFrame, unmatched: DataFrame, cat: DataFrame) -> DataFrame:
+    """Match films without a title match to a film of the same director with an equal or containing title."""
+    title = ["film_id", "film_title", "film_original_title"]
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"u.{c}")) for c in title]
+    films = programme.select(*title, "director").filter(norm_title("director") != "").distinct().alias("p") \
+        .join(unmatched.alias("u"), same, "left_semi")
+
+    def keys(*columns: str) -> Column:
+        return F.filter(F.array(*map(norm_title, columns)), lambda t: t != "")
+
+    listed = cat.select("imdb_id", "votes", keys("title", "original_title").alias("theirs"),
+                        F.explode(F.array_distinct(F.transform(split_people("director"), norm_title))).alias("d")).filter("d <> ''")
+    ours = films.select(F.struct(*title, "director").alias("id"), keys("film_title", "film_original_title").alias("ours"),
+                        norm_title("director").alias("d"))
+    contained = F.exists("ours", lambda a: (F.length(a) > 5) & F.exists("theirs", lambda b: F.contains(a, b) | F.contains(b, a)))
+    kind = F.when(F.arrays_overlap("ours", "theirs"), "exact").when(contained, "contained")
+    met = ours.join(listed, "d").select("id", "imdb_id", "votes", kind.alias("kind")).filter("kind IS NOT NULL")
+    order = F.struct(F.col("kind") != "exact", F.col("votes").isNull(), -F.col("votes").cast("bigint"), "imdb_id")
+    best = met.groupBy("id").agg(F.min_by(F.struct("imdb_id", "kind"), order).alias("b"))
+    return films.select(F.struct(*title, "director").alias("id")).join(best, "id", "left").select("id.*", "b.imdb_id", "b.kind")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelspark.functions.dates import watch_date, year_month
-from reelspark.functions.text import split_list, split_people
+from reelspark.functions.text import norm_title, split_list, split_people, starts_with_http
 from reelspark.operators.matching import resolve
 
 STARS = [1, 2, 3, 4, 5]
@@ -207,3 +207,62 @@ def affinity_genre_share(affinities: DataFrame, k: int = 8) -> DataFrame:
     return (g.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).join(totals, "user_id")
             .select("user_id", "rank", F.col("name").alias("genre"), "count",
                     (F.col("count") / F.col("_t") * 100).alias("share")))
+
+
+def films_with_person(watch: DataFrame, cat: DataFrame, role: str, person: str | None) -> DataFrame:
+    """Watch rows whose film lists the person in that role; case, accents and punctuation don't count."""
+    column = {"director": "director", "actor": "actors"}[role]
+    if person is None:
+        names = cat.select("imdb_id", F.explode(F.array_distinct(split_people(column))).alias("name"))
+        wanted = names.groupBy("name").count().orderBy(F.desc("count"), "name").limit(1).select(norm_title("name").alias("_person"))
+    else:
+        wanted = watch.sparkSession.range(1).select(norm_title(F.lit(person)).alias("_person"))
+    people = F.explode(F.array_distinct(F.transform(split_people(f"film.{column}"), norm_title)))
+    films = cat.select(F.struct("imdb_id", column).alias("film")).select("film.imdb_id", people.alias("_person")) \
+        .join(wanted.filter("_person <> ''"), "_person", "left_semi").select(F.col("imdb_id").alias("_id"))
+    rows = resolved_watch(watch.select("user_id", "name", "year", "rating"), cat, ["imdb_id", "year", "poster_url"])
+    return rows.join(films, F.col("film.imdb_id") == F.col("_id"), "left_semi").select(
+        "user_id", "name", F.coalesce("year", "film.year").alias("year"), "rating", "film.imdb_id",
+        F.when(starts_with_http("film.poster_url"), F.col("film.poster_url")).alias("poster_url"))
+
+
+def counter_gaps(stream: DataFrame, history: DataFrame) -> DataFrame:
+    """Counters of the event stream minus those of the history, for users on either side."""
+    s = stream.filter(F.col("user_id").isNotNull()).select("user_id", "total_watched", "sum_ratings",
+                                                           F.col("watch_time_minutes").alias("watch_minutes"))
+    both = s.alias("s").join(history.alias("h"), "user_id", "full")
+    gaps = [(F.coalesce(f"s.{c}", F.lit(0)) - F.coalesce(f"h.{c}", F.lit(0))).cast("bigint").alias(gap) for c, gap in
+            (("total_watched", "films_gap"), ("sum_ratings", "ratings_gap"), ("watch_minutes", "minutes_gap"))]
+    known = [F.col("s.total_watched").isNotNull(), F.col("h.total_watched").isNotNull()]
+    out = both.select("user_id", *gaps, *[k.alias(n) for k, n in zip(known, ("_s", "_h"))])
+    status = (F.when(~F.col("_h"), "stream_only").when(~F.col("_s"), "history_only")
+              .when((F.col("films_gap") == 0) & (F.col("ratings_gap") == 0) & (F.col("minutes_gap") == 0), "equal")
+              .otherwise("drifted"))
+    return out.select("user_id", "films_gap", "ratings_gap", "minutes_gap", status.alias("status"))
+
+
+def user_records(watch: DataFrame, cat: DataFrame, titled: DataFrame) -> DataFrame:
+    """All statistics of a user in one record; lists are in rank order and empty if there is nothing in them."""
+    def ranked(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        entry = F.struct("rank", F.struct(*columns).alias("e"))
+        return rows.groupBy("user_id").agg(F.transform(F.array_sort(F.collect_list(entry)), lambda x: x["e"]).alias(name))
+
+    def with_poster(rows: DataFrame) -> DataFrame:
+        found = resolve(rows, "name", titled, ["imdb_id", "poster_url"])
+        return found.withColumn("poster_url", F.when(starts_with_http("film.poster_url"), F.col("film.poster_url")))
+
+    people = user_person_stats(watch, cat).groupBy("user_id").agg(
+        F.count_if(F.col("type") == "director").alias("directors"), F.count_if(F.col("type") == "actor").alias("actors"))
+    chart = watch.groupBy("user_id").agg(F.array(*[F.count_if(F.col("rating") == s) for s in STARS]).alias("rating_chart"))
+    by_year = user_year_months(watch).groupBy("user_id", "year").agg(F.array_sort(F.collect_list(F.struct("month", "n"))).alias("m"))
+    months = by_year.withColumn("rank", -F.col("year")).withColumn("counts", F.transform("m", lambda x: x["n"]))
+    parts = [people, chart, ranked(months, "months", "year", "counts"), ranked(user_top_years(watch), "top_years", "year", "n"),
+             ranked(user_genre_share(watch, cat), "genres", "genre", "hits"),
+             ranked(with_poster(user_top_rated(watch)), "top_rated", "name", "year", "rating", "poster_url"),
+             ranked(with_poster(user_recent(watch)), "recent", "name", "year", "watched", "poster_url")]
+    out = user_totals(watch, cat).select("user_id", "total_watched", "avg_rating", "watch_hours", "mean_duration")
+    for part in parts:
+        out = out.join(part, "user_id", "left")
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("directors", "actors")}
+    lists = {c: F.coalesce(c, F.array().cast(out.schema[c].dataType)) for c in ("months", "top_years", "genres", "top_rated", "recent")}
+    return out.withColumns(counts | lists)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -51,67 +52,81 @@ def bulk_import_messages(imported: DataFrame, now_iso: str) -> DataFrame:
 
 
 APPLIED = ["ADD", "UPDATE_RATING", "DELETE"]
+HISTORY_KEY = ["user_id", "tname", "year"]
 
 
-def watch_changes_apply(watch: DataFrame, events: DataFrame) -> DataFrame:
-    """Stored watch rows after applying the events, per key (user, trimmed name, year).
+def applied_changes(watch: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored watch rows with what the events did to them: user_id, name, year, rating, old_rating, date, change.
 
-    Per key the last ADD/DELETE (by event time, then msg_id) decides whether
-    the key exists; an UPDATE_RATING counts only when the key exists at that
-    moment, i.e. after the last structural event, or, with none, when the key
-    is stored. Touched keys collapse to one row; untouched rows stay as stored.
+    Keys are (user, trimmed name, year). Per key the last ADD or DELETE decides
+    whether it exists; a later UPDATE_RATING sets its rating. ``change`` is ADD,
+    UPDATE_RATING, DELETE, or null if nothing changed. A touched key is one row;
+    untouched rows stay as stored. Both tables are read once.
     """
     ev = (events.filter(F.col("event_type").isin(APPLIED) & F.col("event_ts").isNotNull()
                         & F.col("name").isNotNull() & F.col("user_id").isNotNull())
           .select("user_id", F.trim("name").alias("tname"), "year", "event_type", "rating", "new_rating",
-                  F.struct("event_ts", "msg_id").alias("_at")))
-    structural = F.col("event_type") != "UPDATE_RATING"
-    add_rating = F.coalesce(F.col("rating"), F.lit(1))
-    add_rating = F.when(add_rating <= 0, 1).otherwise(add_rating)
-    last_struct = (ev.filter(structural).groupBy("user_id", "tname", "year")
-                   .agg(F.max_by(F.struct("_at", "event_type", add_rating.alias("r")), "_at").alias("s")))
-    updates = ev.filter(~structural).select("user_id", "tname", "year", "_at", "new_rating")
-    key = ["user_id", "tname", "year"]
-
-    def on_key(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
-        cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key]
-        return a.alias("a").join(b.alias("b"), cond, how)
-
-    stored = watch.withColumn("tname", F.trim("name"))
-    stored_keys = stored.select(*key).distinct()
-    touched = ev.select(*key).distinct()
-    upd_after = (on_key(updates, last_struct, "left")
-                 .filter(F.col("b.s").isNull() | (F.col("a._at") > F.col("b.s._at")))
-                 .select(*[F.col(f"a.{k}").alias(k) for k in key], F.col("a._at").alias("_at"),
-                         F.col("a.new_rating").alias("new_rating"))
-                 .groupBy(*key).agg(F.max_by("new_rating", "_at").alias("u_rating"), F.count("_at").alias("_nu")))
-    state = on_key(touched, last_struct, "left").select(*[F.col(f"a.{k}").alias(k) for k in key],
-                                                        F.col("b.s").alias("s"))
-    state = on_key(state, upd_after, "left").select(*[F.col(f"a.{k}").alias(k) for k in key], "a.s",
-                                                    F.col("b.u_rating").alias("u_rating"),
-                                                    F.col("b._nu").alias("_nu"))
-    state = on_key(state, stored_keys.withColumn("_stored", F.lit(True)), "left").select(
-        *[F.col(f"a.{k}").alias(k) for k in key], "a.s", "a.u_rating", "a._nu",
-        F.coalesce(F.col("b._stored"), F.lit(False)).alias("_stored"))
-    exists = F.when(F.col("s").isNotNull(), F.col("s.event_type") == "ADD").otherwise(F.col("_stored"))
-    # Rating when the key exists: a later update wins, else the ADD's rating,
-    # else (no structural event) the latest stored rating of the key.
-    latest_stored = (stored.groupBy(*key).agg(F.max_by("rating", F.struct("added_at", "rating")).alias("_sr")))
-    state = on_key(state, latest_stored, "left").select(
-        *[F.col(f"a.{k}").alias(k) for k in key], "a.s", "a.u_rating", "a._nu", "a._stored",
-        F.col("b._sr").alias("_sr"))
-    rating = (F.when(F.col("_nu") > 0, F.col("u_rating"))
-              .when(F.col("s").isNotNull(), F.col("s.r")).otherwise(F.col("_sr")))
-    final_touched = state.filter(exists).select("user_id", F.col("tname").alias("name"), "year",
-                                                rating.cast("int").alias("rating"))
-    untouched = on_key(stored, touched, "left_anti").select("user_id", "name", "year", "rating")
-    return untouched.unionByName(final_touched)
-
-
-def rating_change_messages(before: DataFrame, after: DataFrame) -> DataFrame:
-    """UPDATE_RATING events only where a key's rating really changed."""
-    key = ["user_id", "name", "year"]
-    b = before.groupBy(*key).agg(F.max("rating").alias("old_rating"))
-    a = after.groupBy(*key).agg(F.max("rating").alias("new_rating"))
-    changed = b.join(a, key).filter(~F.col("old_rating").eqNullSafe(F.col("new_rating")))
-    return changed.select(*key, "old_rating", "new_rating", F.lit("UPDATE_RATING").alias("event_type"))
+                  F.struct("event_ts", "msg_id").alias("at")))
+    update = F.col("event_type") == "UPDATE_RATING"
+    added = F.when(F.coalesce("rating", F.lit(1)) <= 0, 1).otherwise(F.coalesce("rating", F.lit(1)))
+    last = ev.groupBy(*HISTORY_KEY).agg(
+        F.max_by(F.struct("at", "event_type", added.alias("rating")), F.when(~update, F.col("at"))).alias("set"),
+        F.max_by(F.struct("at", "new_rating"), F.when(update, F.col("at"))).alias("updated"), F.lit(True).alias("touched"))
+    stored = watch.withColumn("tname", F.trim("name")).withColumn("stored", F.lit(True))
+    same = [F.col(f"w.{k}").eqNullSafe(F.col(f"e.{k}")) for k in HISTORY_KEY]
+    both = stored.alias("w").join(last.alias("e"), same, "full").select(
+        *[F.coalesce(f"w.{k}", f"e.{k}").alias(k) for k in HISTORY_KEY], "name", "rating", "date", "added_at",
+        F.coalesce("stored", F.lit(False)).alias("stored"), "set", "updated", F.coalesce("touched", F.lit(False)).alias("touched"))
+    newest = Window.partitionBy(*HISTORY_KEY).orderBy(F.desc("added_at"), F.desc("rating"), F.desc("date"))
+    one = both.withColumn("_n", F.row_number().over(newest)).filter(~F.col("touched") | (F.col("_n") == 1))
+    # Without an ADD or DELETE, the key exists if it is stored.
+    exists = F.when(F.col("set").isNotNull(), F.col("set.event_type") == "ADD").otherwise(F.col("stored"))
+    later = F.col("updated").isNotNull() & (F.col("set").isNull() | (F.col("updated.at") > F.col("set.at")))
+    rating = (F.when(later, F.col("updated.new_rating")).when(F.col("set").isNotNull(), F.col("set.rating"))
+              .otherwise(F.col("rating"))).cast("int")
+    new = F.when(exists, rating)
+    change = (F.when(F.col("stored") & ~exists, "DELETE").when(~F.col("stored") & exists, "ADD")
+              .when(F.col("stored") & exists & ~new.eqNullSafe(F.col("rating")), "UPDATE_RATING"))
+    return one.filter(F.col("stored") | exists).select(
+        "user_id", F.when(F.col("touched"), F.col("tname")).otherwise(F.col("name")).alias("name"), "year",
+        F.when(F.col("touched"), new).otherwise(F.col("rating")).alias("rating"),
+        F.when(F.col("stored"), F.col("rating")).alias("old_rating"), "date", F.when(F.col("touched"), change).alias("change"))
+
+
+def remaining(changes: DataFrame) -> DataFrame:
+    """The watch history after the changes."""
+    return changes.filter(~F.col("change").eqNullSafe(F.lit("DELETE"))).select("user_id", "name", "year", "rating")
+
+
+def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The events that turn the old history into the new one, one for each changed (user, trimmed name, year).
+
+    ``old`` and ``new``: user_id, name, year, rating, date and ``at``, which is
+    largest for the row that counts when a key repeats. Only users with new
+    rows get events.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        rows = df.withColumn("tname", F.trim("name")).filter("tname <> ''")
+        return rows.groupBy(*HISTORY_KEY).agg(F.max_by(F.struct("rating", "date"), F.struct("at", "rating", "date")).alias("r"))
+
+    same = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in HISTORY_KEY]
+    both = keyed(old.join(new.select("user_id").distinct(), "user_id", "left_semi")).alias("o") \
+        .join(keyed(new).alias("n"), same, "full")
+    was, now = F.col("o.r"), F.col("n.r")
+    kind = F.when(was.isNull(), "ADD").when(now.isNull(), "DELETE") \
+        .when(~was["rating"].eqNullSafe(now["rating"]), "UPDATE_RATING")
+    changed = both.select(*[F.coalesce(f"o.{k}", f"n.{k}").alias(k) for k in HISTORY_KEY], was.alias("was"), now.alias("now"),
+                          kind.alias("event_type")).filter("event_type IS NOT NULL")
+    update = F.col("event_type") == "UPDATE_RATING"
+    return changed.select(
+        "user_id", F.col("tname").alias("name"), "year", "event_type",
+        F.when(F.col("now").isNotNull(), F.col("now.rating")).otherwise(F.col("was.rating")).alias("rating"),
+        F.when(update, F.col("was.rating")).alias("old_rating"), F.when(update, F.col("now.rating")).alias("new_rating"),
+        F.when(F.col("was").isNotNull(), F.col("was.date")).otherwise(F.col("now.date")).alias("date"))
+
+
+def change_messages(events: DataFrame, now_iso: str) -> DataFrame:
+    """One message (key user_id, JSON value) for each event of a changed history row."""
+    movie = F.struct("name", "year", "rating", "date", "old_rating", "new_rating")
+    value = F.to_json(F.struct("event_type", "user_id", movie.alias("movie"), F.lit(now_iso).alias("timestamp")))
+    return events.select(F.col("user_id").alias("key"), value.alias("value"))

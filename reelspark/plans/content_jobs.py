@@ -13,6 +13,7 @@ from reelspark.operators import quiz as Q
 from reelspark.operators import reviews as R
 from reelspark.operators import showtimes as SH
 from reelspark.session import new_run_dir
+from reelspark.sources.stored import replace_table
 from reelspark.sources.tables import read_table, table_path
 from reelspark.streaming.state import UpdateLog, run_available_now
 
@@ -33,8 +34,9 @@ def comment_admission(spark, base_dir):
     return CM.comment_admission(_comments(spark, base_dir))
 
 
-def comment_upsert(spark, base_dir):
-    return CM.stored_comments(_comments(spark, base_dir))
+def comment_upsert(spark, base_dir, out_dir: str | None = None):
+    """The comment table with one row per comment."""
+    return replace_table(CM.stored_comments(_comments(spark, base_dir)), out_dir, "comments")
 
 
 def pending_sentiment(spark, base_dir):
@@ -65,10 +67,15 @@ def comment_stream_latest(spark: SparkSession, base_dir: str, run_dir: str | Non
 
 # ---- reviews and search documents ------------------------------------------
 
-def review_import(spark, base_dir):
+def _reviews(spark, base_dir):
     return R.review_import(read_table(spark, base_dir, "film_reviews"))
 
 
+def review_import(spark, base_dir, out_dir: str | None = None):
+    """The review table, which replaces the stored one."""
+    return replace_table(_reviews(spark, base_dir), out_dir, "reviews")
+
+
 def _films(spark: SparkSession, base_dir: str, require_title: bool = False) -> DataFrame:
     cols = ["imdb_title_id", "title", "original_title", "year", "genre", "director", "actors", "description",
             "avg_vote", "votes", "poster_url", "duration", "date_published"]
@@ -76,15 +83,19 @@ def _films(spark: SparkSession, base_dir: str, require_title: bool = False) -> D
 
 
 def reviews_per_film(spark, base_dir):
-    return R.reviews_per_film(_films(spark, base_dir), review_import(spark, base_dir))
+    return R.reviews_per_film(_films(spark, base_dir), _reviews(spark, base_dir))
 
 
-def search_documents_build(spark, base_dir):
+def search_documents_build(spark, base_dir, out_dir: str | None = None):
+    """The search documents; stored with the postings of their fields."""
+    out = out_dir or new_run_dir(spark, "search")
     cat = _films(spark, base_dir, require_title=True)
-    per_film = R.reviews_per_film(cat, review_import(spark, base_dir))
-    return R.search_documents(cat, per_film).select(
+    per_film = R.reviews_per_film(cat, _reviews(spark, base_dir))
+    documents = R.search_documents(cat, per_film).select(
         "imdb_id", "title", "original_title", "year", "genres", "actors", "directors", "description",
         "avg_vote", "votes", "reviews")
+    replace_table(R.postings(R.searchable(cat)), out, "postings")
+    return replace_table(documents, out, "documents")
 
 
 # ---- cinema programme -------------------------------------------------------
@@ -93,8 +104,23 @@ def _showtimes(spark, base_dir):
     return read_table(spark, base_dir, "showtimes")
 
 
-def showtimes_latest(spark, base_dir, today: str = TODAY):
-    return SH.latest_programme(_showtimes(spark, base_dir), today)
+def showtimes_latest(spark, base_dir, today: str = TODAY, out_dir: str | None = None):
+    """The current programme, which replaces the stored one."""
+    return replace_table(SH.latest_programme(_showtimes(spark, base_dir), today), out_dir, "programme")
+
+
+def programme_refresh(spark, base_dir, today: str = TODAY, out_dir: str | None = None):
+    """The stored programme after merging newly fetched listing pages; a second run changes nothing."""
+    fetched = SH.fetched_programme(read_table(spark, base_dir, "listing_pages"))
+    merged = SH.merge_programme(_showtimes(spark, base_dir), fetched, today).drop("cinema_url").distinct()
+    return replace_table(merged, out_dir, "programme")
+
+
+def filmography_match(spark, base_dir):
+    """Programme films that no title matches, looked for among their director's films."""
+    cat, shows = _films(spark, base_dir, require_title=True), _showtimes(spark, base_dir)
+    unmatched = M.programme_match(shows, cat).filter("imdb_id IS NULL").select("film_id", "film_title", "film_original_title")
+    return M.filmography_match(shows, unmatched, cat)
 
 
 def listing_extract(spark, base_dir):
@@ -128,16 +154,21 @@ def programme_unwatched(spark, base_dir, today: str = TODAY):
 
 # ---- quiz -----------------------------------------------------------------
 
-def quiz_upsert(spark, base_dir):
+def _quiz_items(spark, base_dir):
     return Q.quiz_upsert(read_table(spark, base_dir, "quiz_questions"))
 
 
+def quiz_upsert(spark, base_dir, out_dir: str | None = None):
+    """The quiz table with the latest generation of each item."""
+    return replace_table(_quiz_items(spark, base_dir), out_dir, "quiz_items")
+
+
 def quiz_gate(spark, base_dir):
-    return Q.quiz_gate(quiz_upsert(spark, base_dir))
+    return Q.quiz_gate(_quiz_items(spark, base_dir))
 
 
 def quiz_of_day(spark, base_dir, today: str = TODAY, n: int = 5):
-    return Q.quiz_of_day(quiz_upsert(spark, base_dir), today, n)
+    return Q.quiz_of_day(_quiz_items(spark, base_dir), today, n)
 
 
 def quiz_first_attempts(spark, base_dir):

@@ -44,7 +44,8 @@ def stream_counters(spark: SparkSession, log_path: str, run_dir: str, keys: list
     table = CounterTable(spark, f"{run_dir}/counters", keys, values, keep_zero_rows)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.merge(deltas(S.decode(batch)), batch_id) and after_merge:
+        table.merge(deltas(S.decode(batch)), batch_id)
+        if after_merge:  # also for a batch that comes again: the run may have stopped before this step
             after_merge(table)
 
     run_available_now(S.read_log_stream(spark, log_path, max_files_per_trigger), on_batch,
@@ -183,10 +184,15 @@ def event_type_counts(spark: SparkSession, base_dir: str, run_dir: str | None =
 TREND_TODAY = "2025-11-30"
 
 
-def trends_bootstrap(spark: SparkSession, base_dir: str, today: str = TREND_TODAY) -> DataFrame:
-    """Initial trend counters from the last 30 days of stored watch history."""
+def trends_bootstrap(spark: SparkSession, base_dir: str, today: str = TREND_TODAY, run_dir: str | None = None) -> DataFrame:
+    """Initial trend counters from the last 30 days of stored watch history.
+
+    They are written as the starting state of the trends stream in ``run_dir``.
+    """
     watch = read_table(spark, base_dir, "watch_log", ["name", "date", "added_at"])
-    return bootstrap_counts(watch, today)
+    table = CounterTable(spark, f"{run_dir or new_run_dir(spark, 'trends')}/counters", ["title"], ["delta"])
+    table.write_base(bootstrap_counts(watch, today).withColumnRenamed("count", "delta"))
+    return table.current().withColumnRenamed("delta", "count")
 
 
 def bootstrap_counts(watch: DataFrame, today: str) -> DataFrame:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelspark.operators import catalog as C
 from reelspark.operators import matching as M
 from reelspark.operators import user_stats as U
+from reelspark.operators import watch as W
+from reelspark.plans.stream_jobs import user_stats_stream
+from reelspark.session import new_run_dir
+from reelspark.sources.events import decode
+from reelspark.sources.stored import replace_table
 from reelspark.sources.tables import read_table
 
 WATCH_COLUMNS = ["user_id", "name", "year", "rating", "date", "imdb_id", "added_at"]
@@ -67,8 +73,9 @@ def user_best_rated_people(spark, base_dir):
     return U.user_best_rated_people(_watch(spark, base_dir), _films_any(spark, base_dir))
 
 
-def user_affinity_recompute(spark, base_dir):
-    return U.user_affinities(_watch(spark, base_dir), _films_any(spark, base_dir))
+def user_affinity_recompute(spark, base_dir, out_dir: str | None = None):
+    """The flat affinity table of all users, which replaces the stored one."""
+    return replace_table(U.user_affinities(_watch(spark, base_dir), _films_any(spark, base_dir)), out_dir, "affinities")
 
 
 def user_vs_public_rating(spark, base_dir):
@@ -99,16 +106,81 @@ def year_tolerant_lookup(spark, base_dir):
     return M.year_tolerant_lookup(_watch(spark, base_dir), _films_titled(spark, base_dir))
 
 
-def rating_upload_import(spark, base_dir):
-    from reelspark.operators.watch import rating_upload_import as imp
-    return imp(read_table(spark, base_dir, "rating_uploads"))
+#: The time zone offset that the service writes into its messages.
+MESSAGE_TIME = "2025-11-30T12:00:00+01:00"
 
 
-def watch_changes_apply(spark, base_dir):
-    from reelspark.operators.watch import watch_changes_apply as apply
-    from reelspark.sources.events import decode
-    watch = read_table(spark, base_dir, "watch_log", ["user_id", "name", "year", "rating", "added_at"])
-    return apply(watch, decode(read_table(spark, base_dir, "movie_events")))
+def _imported(spark, base_dir):
+    return W.rating_upload_import(read_table(spark, base_dir, "rating_uploads"))
+
+
+def rating_upload_import(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
+    """Each user's latest valid ratings file as that user's history.
+
+    Stores the imported rows, the watch history with them in the place of the
+    users' older rows, the users' rebuilt affinities, and one BULK_IMPORT
+    message for each imported line.
+    """
+    out = out_dir or new_run_dir(spark, "rating_upload")
+    imported = replace_table(_imported(spark, base_dir), out, "imported_ratings")
+    watch = replace_table(W.replace_user_history(_watch(spark, base_dir), imported, now), out, "watch_log")
+    own = watch.join(imported.select("user_id").distinct(), "user_id", "left_semi")
+    replace_table(U.user_affinities(own, _films_any(spark, base_dir)), out, "affinities")
+    replace_table(W.bulk_import_messages(imported, now), out, "messages")
+    return imported
+
+
+def watch_changes_apply(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
+    """The watch history after all add, rating-update and delete events.
+
+    Stores the new history, and messages for deleted rows and for ratings that
+    really changed.
+    """
+    out = out_dir or new_run_dir(spark, "watch_changes")
+    watch = read_table(spark, base_dir, "watch_log", ["user_id", "name", "year", "rating", "date", "added_at"])
+    changes = replace_table(W.applied_changes(watch, decode(read_table(spark, base_dir, "movie_events"))), out, "changes")
+    gone = F.col("change") == "DELETE"
+    told = changes.filter(F.col("change").isin("DELETE", "UPDATE_RATING")).select(
+        "user_id", "name", "year", F.col("change").alias("event_type"), F.when(gone, F.col("old_rating")).otherwise(F.col("rating")).alias("rating"),
+        F.when(~gone, F.col("old_rating")).alias("old_rating"), F.when(~gone, F.col("rating")).alias("new_rating"), "date")
+    replace_table(W.change_messages(told, now), out, "messages")
+    return replace_table(W.remaining(changes), out, "watch_log")
+
+
+def upload_change_events(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
+    """The events between the stored history and each user's newly uploaded ratings; stores their messages."""
+    new = _imported(spark, base_dir).withColumn("at", F.format_string("%020d", F.col("line_no")))
+    events = replace_table(W.history_changes(_watch(spark, base_dir).withColumn("at", F.col("added_at")), new),
+                           out_dir, "history_changes")
+    replace_table(W.change_messages(events, now), out_dir, "messages")
+    return events
+
+
+def user_films_by_person(spark, base_dir, type: str = "director", person: str | None = None):
+    """The films that each user has watched with one director or actor.
+
+    Without a person, the one whom most catalogue films list.
+    """
+    return U.films_with_person(_watch(spark, base_dir), _films_titled(spark, base_dir), type, person)
+
+
+def stats_reconciliation(spark, base_dir):
+    """How far each user's counters of the event stream are from a recount of the stored history."""
+    return U.counter_gaps(user_stats_stream(spark, base_dir), user_totals(spark, base_dir))
+
+
+def user_stats_rebuild(spark, base_dir, out_dir: str | None = None):
+    """One record of all statistics for each user with a history; replaces the stored ones.
+
+    Also stores the viewers with the time at which their statistics were rebuilt.
+    """
+    out = out_dir or new_run_dir(spark, "user_stats")
+    records = replace_table(U.user_records(_watch(spark, base_dir), _films_any(spark, base_dir), _films_titled(spark, base_dir)),
+                            out, "user_stats")
+    viewers, rebuilt = read_table(spark, base_dir, "viewers"), records.select("user_id", F.lit(True).alias("_new"))
+    time = F.when(F.col("_new"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")).otherwise(F.col("stats_updated_at"))
+    replace_table(viewers.join(rebuilt, "user_id", "left").withColumn("stats_updated_at", time).drop("_new"), out, "viewers")
+    return records
 
 
 def users_by_province(spark, base_dir):

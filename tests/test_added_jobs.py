@@ -83,12 +83,14 @@ def test_trend_posters(spark):
     assert got == {"Alpha": "http://c/1.jpg", "Beta": "http://u/b1.jpg", "Gamma": None}
 
 
-def test_films_by_id_and_prefilter(spark):
+def test_film_cards_and_prefilter(spark):
     cat = _cat(spark, [("tt1", "Alpha", None, None, "Drama", "D", "A", "", None, 10, "N/A"),
                        ("tt2", "Beta", None, 1999, "Drama", "D", "A", "", 6.5, 10, "http://p/2.jpg")])
     ids = spark.createDataFrame([("tt1",), ("tt2",), ("tt3",)], "imdb_id string")
-    got = {r.imdb_id: (r.year, r.avg_vote, r.poster_url, r.found) for r in C.films_by_id(cat, ids).collect()}
-    assert got == {"tt1": (2024, 0.0, None, True), "tt2": (1999, 6.5, "http://p/2.jpg", True),
+    cards = C.film_cards(cat.withColumn("poster_url", F.when(F.col("poster_url") != "N/A", F.col("poster_url"))), ids.unionByName(ids))
+    got = {r.imdb_id: (r.year, r.avg_vote, r.poster_url, r.found) for r in cards.collect()}
+    assert cards.count() == 3
+    assert got == {"tt1": (None, None, None, True), "tt2": (1999, 6.5, "http://p/2.jpg", True),
                    "tt3": (2024, 0.0, None, False)}
 
     from reelspark.operators.user_stats import user_best_rated_people
