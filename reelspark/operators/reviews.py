@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -81,48 +81,34 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
-def fuzziness(term_len) -> F.Column:
-    """Allowed edits by term length: 0 up to 2 characters, 1 up to 5, else 2."""
-    return F.when(term_len <= 2, 0).when(term_len <= 5, 1).otherwise(2)
+def swapped(word: str) -> list[str]:
+    """The word with two neighbouring letters changed round, in every place."""
+    return sorted({word[:k] + word[k + 1] + word[k] + word[k + 2:] for k in range(len(word) - 1)} - {word})
 
 
-def deletions(tok, depth: int) -> F.Column:
-    """The token and every string made by deleting up to ``depth`` characters."""
-    def once(arr):
-        return F.array_distinct(F.flatten(F.transform(arr, lambda t: F.concat(
-            F.array(t), F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
-                                    lambda i: F.concat(F.substring(t, 1, i - 1), F.substr(t, i + 1)))))))
-    out = F.array(tok)
-    for _ in range(depth):
-        out = once(out)
-    return out
+def edits(token: Column, term: str, most: int) -> Column:
+    """Edits between the token and a query term, where a swap of neighbours is one edit; null if over ``most``."""
+    near = [F.levenshtein(token, F.lit(term), most)]
+    near += [F.levenshtein(token, F.lit(s), most - 1) + 1 for s in swapped(term)] if most else []
+    found = F.array_min(F.filter(F.array(*[F.when(n > 0, n).when(token == term, 0) for n in near]), lambda n: n.isNotNull()))
+    return F.when(found <= most, found)
 
 
-def deletion_index(post: DataFrame) -> DataFrame:
-    """(variant, token): the vocabulary's deletion neighbourhood (up to 2 edits)."""
-    vocab = post.select("token").distinct()
-    return vocab.select("token", F.explode(deletions(F.col("token"), 2)).alias("variant"))
-
-
-def fuzzy_search(post: DataFrame, dindex: DataFrame, query: str, size: int = 20) -> DataFrame:
+def fuzzy_search(post: DataFrame, query: str, size: int = 20) -> DataFrame:
     """Ranked multi-field fuzzy search: BM25 per field, the best field counts.
 
-    Query terms expand to vocabulary tokens within the allowed edit distance:
-    two strings within d edits share a string reachable by at most d deletions
-    from each, so the expansion is an equi-join on deletion variants followed
-    by an exact ``levenshtein`` check - no nested-loop join.
+    The few query terms are compared with each vocabulary token in one pass over
+    the postings; there is no index of misspellings to keep.
     """
-    spark = post.sparkSession
-    terms = [t for t in _query_terms(query)]
+    terms = list(dict.fromkeys(_query_terms(query)))
     if not terms:
-        return spark.createDataFrame([], "rank int, imdb_id string, score double, best_field string, total bigint")
-    q = spark.createDataFrame([(t,) for t in terms], "term string").withColumn("fz", fuzziness(F.length("term")))
-    qv = q.select("term", "fz", F.explode(deletions(F.col("term"), 2)).alias("variant"))
-    expanded = (qv.join(dindex, "variant").select("term", "fz", "token").distinct()
-                .filter(F.levenshtein("term", "token") <= F.col("fz")))
-    stats = post.groupBy("field").agg(F.countDistinct("imdb_id").alias("_N"), F.avg("doc_len").alias("_avgdl"))
+        return post.sparkSession.createDataFrame([], "rank int, imdb_id string, score double, best_field string, total bigint")
+    allowed = {t: 0 if len(t) <= 2 else 1 if len(t) <= 5 else 2 for t in terms}
+    met = F.array(*[F.when(edits(F.col("token"), t, n).isNotNull(), F.lit(t)) for t, n in allowed.items()])
     df_t = post.groupBy("field", "token").agg(F.count(F.lit(1)).alias("_df"))
-    hits = post.join(expanded, "token").join(df_t, ["field", "token"]).join(stats, "field")
+    expanded = df_t.select("field", "token", "_df", F.explode(F.array_compact(met)).alias("term"))
+    stats = post.groupBy("field").agg(F.countDistinct("imdb_id").alias("_N"), F.avg("doc_len").alias("_avgdl"))
+    hits = post.join(expanded, ["field", "token"]).join(stats, "field")
     idf = F.log(1 + (F.col("_N") - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
     tfn = (F.col("tf") * (BM25_K1 + 1)) / (F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("doc_len") / F.col("_avgdl")))
     per_term = (hits.withColumn("s", idf * tfn).groupBy("imdb_id", "field", "term").agg(F.max("s").alias("s")))

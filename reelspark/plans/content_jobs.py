@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelspark.functions.text import starts_with_http
 from reelspark.operators import catalog as C
 from reelspark.operators import comments as CM
 from reelspark.operators import imports as I
@@ -13,7 +14,7 @@ from reelspark.operators import quiz as Q
 from reelspark.operators import reviews as R
 from reelspark.operators import showtimes as SH
 from reelspark.session import new_run_dir
-from reelspark.sources.stored import replace_table
+from reelspark.sources.stored import replace_table, stored_table
 from reelspark.sources.tables import read_table, table_path
 from reelspark.streaming.state import UpdateLog, run_available_now
 
@@ -175,10 +176,17 @@ def quiz_first_attempts(spark, base_dir):
     return Q.quiz_first_attempts(read_table(spark, base_dir, "quiz_answers"))
 
 
-def fuzzy_search(spark, base_dir, q: str = "shadow kng river"):
-    """Search documents built from the catalogue, then a ranked fuzzy query."""
-    post = R.postings(R.searchable(_films(spark, base_dir, require_title=True)))
-    return R.fuzzy_search(post, R.deletion_index(post), q)
+def fuzzy_search(spark, base_dir, q: str = "shadow kng river", index_dir: str | None = None):
+    """The 20 best films for a query that may be misspelt, with title, poster and the number of all hits.
+
+    ``index_dir`` is the folder in which search_documents_build keeps its
+    postings; without one they are built from the catalogue.
+    """
+    cat = _films(spark, base_dir, require_title=True)
+    post = stored_table(spark, index_dir, "postings") if index_dir else R.postings(R.searchable(cat))
+    shown = cat.select("imdb_id", "title", F.when(starts_with_http("poster_url"), F.col("poster_url")).alias("poster_url"))
+    return R.fuzzy_search(post, q).join(shown, "imdb_id", "left").select(
+        "rank", "imdb_id", "title", "poster_url", "score", "best_field", "total")
 
 
 def comment_sentiment_scoring(spark, base_dir, make_model=None):

@@ -51,11 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, a scratch folder is created and registered, which is only
-    meant for single-machine runs.
+    neither is set, a run on a single machine gets a scratch folder; on a
+    cluster, whose machines don't share one, this is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="reelspark-")
         spark.conf.set("spark.checkpoint.dir", root)
