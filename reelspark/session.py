@@ -8,8 +8,10 @@ scratch folder made and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,17 @@ def ensure_utc(spark: SparkSession) -> None:
     """Stored times are UTC instants; jobs compute days and cut-offs in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+#: Applications whose workers have this package.
+_shared_with: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, so that their tasks can import it."""
+    context = spark.sparkContext
+    if context.applicationId not in _shared_with:
+        _shared_with.add(context.applicationId)
+        package = Path(__file__).parent
+        target = f"{tempfile.mkdtemp(prefix='reelspark-')}/package"
+        context.addPyFile(shutil.make_archive(target, "zip", package.parent, package.name))
