@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelspark.session import new_run_dir
+from reelspark.session import new_run_dir, share_package
 from reelspark.sources.tables import table_path
 
 #: A word is a run of anything but ASCII white space.
@@ -18,6 +18,7 @@ ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -28,6 +29,7 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df to the shared folder and read it back: computed once, kept when executors are lost."""
+    share_package(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
