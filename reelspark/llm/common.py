@@ -17,8 +17,20 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ASCII_LOWER = str.maketrans(UPPER, LOWER)
 
 
-def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+#: Rows that Python tasks get at once. Texts may be long, and several are held in different forms.
+BATCH_ROWS = 2000
+
+
+def prepare(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, and keep their batches small."""
     share_package(spark)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(size)) <= BATCH_ROWS:
+        spark.conf.set(size, BATCH_ROWS)
+
+
+def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -29,7 +41,7 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df to the shared folder and read it back: computed once, kept when executors are lost."""
-    share_package(df.sparkSession)
+    prepare(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

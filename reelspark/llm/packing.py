@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelspark.llm.common import ASCII_LOWER, LOWER, UPPER, WORD, offsets, read, stored, tokenizer_file
 
 #: What a worker remembers at most: encoded words as written, and their letters alone.
-KNOWN_WORDS, KNOWN_PARTS = 400_000, 1_200_000
+KNOWN_WORDS, KNOWN_PARTS = 300_000, 1_000_000
 
 
 class KnownWords(dict):

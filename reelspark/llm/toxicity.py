@@ -36,7 +36,7 @@ class WordWeights(dict):
         self.weights = weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = found = sum(self.weights.get(m, 0.0) for m in marks(word))
         return found
