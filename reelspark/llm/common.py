@@ -41,10 +41,18 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df to the shared folder and read it back: computed once, kept when executors are lost."""
-    prepare(df.sparkSession)
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    prepare(spark)
+    path, free = new_run_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(free, None)
+    if before is not None:  # what was shuffled for the table isn't needed once it is written
+        spark.conf.set(free, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is not None:
+            spark.conf.set(free, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_file(path: str | None, name: str) -> str:

@@ -9,6 +9,7 @@ there, in proportion to their own chances, so each context's chances add up to 1
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -51,48 +52,82 @@ def counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in table.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
-def pairs_by_document(docs: DataFrame) -> DataFrame:
-    """doc_id, context, word, and how often the word follows the context in the document."""
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word, n: counted in the tasks first."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch[at:at + 500]
-                words = [np.append(word_hashes(t).view(np.int64), END) for t in part["text"]]
-                sizes = [len(w) for w in words]
-                context = np.roll(np.concatenate(words), 1)
+            words = [word_hashes(t).view(np.int64) for t in batch["text"]]
+            found, n = np.unique(np.concatenate([*words, np.full(len(words), END)]), return_counts=True)
+            yield pd.DataFrame({"word": found, "n": n})
+
+    return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def tokens(docs: DataFrame, slices: int, part: int) -> DataFrame:
+    """doc_id, context, word: each token whose context belongs to this slice of all contexts."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [np.append(word_hashes(t).view(np.int64), END) for t in batch["text"]]
+            sizes = np.array([len(w) for w in words], int)
+            if len(sizes):
+                word = np.concatenate(words)
+                context = np.roll(word, 1)
                 context[np.cumsum(sizes) - sizes] = START
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), sizes), "context": context,
-                                    "word": np.concatenate(words)}).value_counts(sort=False, dropna=False).reset_index(name="times")
+                own = np.flatnonzero(context % slices == part)
+                doc = np.repeat(np.arange(len(sizes)), sizes)[own]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].array.take(doc), "context": context[own], "word": word[own]})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
-        .mapInPandas(pairs, "doc_id long, context long, word long, times long")
+        .mapInPandas(find, "doc_id long, context long, word long")
 
 
 class BackoffModel:
-    """words: word, n; pairs: context, word, n; contexts: context, seen, unseen (log10 factors)."""
+    """The counts and factors of a model, in tables.
 
-    def __init__(self, docs: DataFrame):
-        grams = pairs_by_document(docs)
-        self.pairs = stored(grams.groupBy("context", "word").agg(F.sum("times").alias("n")), "pairs")
-        self.words = stored(self.pairs.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    words: word, n. For each slice of the contexts, pairs: context, word, n,
+    word_n (the word's own count), and contexts: context, seen, unseen (log10
+    factors of words that were seen there or not). Slices are worked on one
+    after the other, so that only one is shuffled at a time.
+    """
+
+    def __init__(self, docs: DataFrame, slices: int = 8):
+        self.slices = slices
+        self.words = stored(word_counts(docs), "words")
         self.tokens, self.types = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.word_shares = discounts(counts_of_counts(self.words))
-        self.pair_shares = discounts(counts_of_counts(self.pairs))
         total = self.words.agg(F.sum(kept("n", self.word_shares))).first()[0] or 0.0
         # Unknown words are one more word; they get what the discounts free, at least a share of one token.
         self.unknown = max(1 - total / max(self.tokens, 1), 1 / (self.tokens + 1))
         self.scale = (1 - self.unknown) / total if total else 0.0
-        known = self.pairs.join(self.words.select("word", self.chance().alias("chance")), "word")
-        sums = known.groupBy("context").agg(F.sum("n").alias("n"), F.sum(kept("n", self.pair_shares)).alias("kept"),
-                                            F.sum("chance").alias("chance"))
+        self.pairs = [self.count_pairs(docs, part) for part in range(slices)]
+        often = [counts_of_counts(pairs) for pairs in self.pairs]
+        self.pair_shares = discounts({r: sum(o.get(r, 0) for o in often) for r in range(1, DISCOUNTED + 2)})
+        self.contexts = [stored(self.factors(pairs), "contexts") for pairs in self.pairs]
+
+    def count_pairs(self, docs: DataFrame, part: int) -> DataFrame:
+        counted = tokens(docs, self.slices, part).groupBy("context", "word").agg(F.count("*").alias("n"))
+        known = counted.join(self.words.withColumnRenamed("n", "word_n"), "word").select("context", "word", "n", "word_n")
+        # A context's pairs lie together, which makes the table small; frequent contexts are split.
+        return stored(known.hint("rebalance", "context").sortWithinPartitions("context", "word"), "pairs")
+
+    def factors(self, pairs: DataFrame) -> DataFrame:
+        sums = pairs.groupBy("context").agg(F.sum("n").alias("n"), F.sum(kept("n", self.pair_shares)).alias("kept"),
+                                            F.sum(self.chance("word_n")).alias("chance"))
         free = F.greatest(1 - F.col("kept") / F.col("n"), 1 / (F.col("n") + 1))
-        self.contexts = stored(sums.select("context", F.log10((1 - free) / F.col("kept")).alias("seen"),
-                                           F.log10(free / (1 - F.col("chance"))).alias("unseen")), "contexts")
+        return sums.select("context", F.log10((1 - free) / F.col("kept")).alias("seen"),
+                           F.log10(free / (1 - F.col("chance"))).alias("unseen"))
 
-    def chance(self, n: str = "n") -> Column:
+    def chance(self, n: str) -> Column:
         """A word's chance without context, by its count; null is the count of unknown words."""
         return F.when(F.col(n).isNull(), self.unknown).otherwise(kept(n, self.word_shares) * self.scale)
 
+    def plain(self, n: str) -> Column:
+        """A word's log10 chance by smoothed counts."""
+        return F.log10((F.coalesce(n, F.lit(0)) + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
+
+
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
+
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     """The log10 probability of each whole text under the model and under smoothed word counts.
@@ -100,18 +135,27 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     Needs doc_id and text; other columns are ignored. A null text is empty: it
     has the end token only. Rows with the same doc_id are scored together.
     """
-    asked = pairs_by_document(docs).join(model.words.withColumnRenamed("n", "word_n"), "word", "left") \
-        .join(model.pairs.withColumnRenamed("n", "pair_n"), ["context", "word"], "left") \
-        .join(model.contexts, "context", "left")
-    # A pair that was seen; else the word by itself, weighted if its context was seen.
-    token = F.when(F.col("pair_n").isNotNull(), F.col("seen") + F.log10(kept("pair_n", model.pair_shares))) \
-        .otherwise(F.coalesce("unseen", F.lit(0.0)) + F.log10(model.chance("word_n")))
-    plain = F.log10((F.coalesce("word_n", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-    times = F.col("times")
-    return asked.groupBy("doc_id").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(F.col("word_n").isNotNull(), times).otherwise(0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(times * plain).alias("base_score"), F.sum(times * token).alias("score"))
+    parts = []
+    for part, (pairs, contexts) in enumerate(zip(model.pairs, model.contexts)):
+        chance = F.col("seen") + F.log10(kept("n", model.pair_shares))
+        known = pairs.join(contexts, "context").select("context", "word", "word_n", chance.alias("chance"))
+        asked = tokens(docs, model.slices, part).join(known, ["context", "word"], "left")
+        # Pairs that were never seen are kept for the next step, at most as many as the text has words.
+        new = F.when(F.col("chance").isNull(), F.struct("context", "word"))
+        parts.append(stored(asked.groupBy("doc_id").agg(
+            F.count("chance").alias("n_tokens"), F.count("chance").alias("n_known"),
+            F.sum(F.when(F.col("chance").isNotNull(), model.plain("word_n"))).alias("base_score"),
+            F.sum("chance").alias("score"), F.collect_list(new).alias("new")), "scores"))
+    backed = []
+    for part, contexts in zip(parts, model.contexts):
+        # Back off to the word by itself, weighted if its context was seen.
+        token = F.coalesce("unseen", F.lit(0.0)) + F.log10(model.chance("n"))
+        backed.append(part.select("doc_id", F.inline("new")).join(contexts, "context", "left").join(model.words, "word", "left")
+                      .select("doc_id", F.lit(1).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
+                              model.plain("n").alias("base_score"), token.alias("score")))
+    rows = [p.select("doc_id", *SUMS) for p in parts] + backed
+    total = reduce(DataFrame.unionByName, rows).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+    return total.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 
 
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
