@@ -1,15 +1,12 @@
-"""Near-duplicate vectors, found in several random sort orders.
+"""Near-duplicate vectors: all pairs of the same label are compared.
 
-In each pass, vectors are ordered by the bits that tell on which side of some
-random planes they lie. Near vectors share most bits, so they often stand close
-together and only close rows are compared. What one order tears apart, another
-one brings together.
+In labels where most vectors are similar, no sort order or hash tells near
+vectors from the others, so every block of rows meets every other block of its
+label in a matrix product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,79 +31,61 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def spanning(size: int, pairs: np.ndarray) -> list[tuple[int, int]]:
-    """As few of the pairs as connect what all of them connect."""
-    root, out = list(range(size)), []
-    for i, j in pairs.tolist():
-        a, b = i, j
-        while root[a] != a:
-            root[a] = a = root[root[a]]
-        while root[b] != b:
-            root[b] = b = root[root[b]]
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            out.append((i, j))
+def spanning(near: np.ndarray) -> list[tuple[int, int]]:
+    """As few (row, column) places of the matrix as connect what all its true places connect."""
+    rows, columns, out = near.any(1), near.any(0), []  # those that aren't reached yet
+    for first in np.flatnonzero(rows):
+        todo = [first] if rows[first] else []
+        rows[first] = False
+        while todo:
+            i = todo.pop()
+            met = np.flatnonzero(near[i] & columns)
+            columns[met] = False
+            for j in met:
+                more = np.flatnonzero(near[:, j] & rows)
+                rows[more] = False
+                out += [(i, j), *((k, j) for k in more)]
+                todo += more.tolist()
     return out
 
 
-def link_neighbours(rows: DataFrame, least: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Links (a, b) between rows of one label that stand within `window` places in some order, enough to connect them."""
-    @F.pandas_udf("array<long>")
-    def keys(vectors: pd.Series) -> pd.Series:
-        unit = unit_rows(vectors)
-        out = np.zeros((len(unit), passes), np.int64)
-        for k in range(passes):
-            planes = np.random.default_rng([seed, k]).normal(size=(62, unit.shape[1])).T
-            out[:, k] = (unit @ planes > 0) @ (1 << np.arange(62, dtype=np.int64))
-        return pd.Series(list(out))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            batch = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            last = batch.tail(window)  # they meet the first rows of the next batch
-            unit = unit_rows(batch["vector"])
-            group = batch.groupby(["turn", "label"]).ngroup().to_numpy()
-            pairs = [np.empty((0, 2), int)]
-            for step in range(1, min(window, len(batch) - 1) + 1):
-                near = (unit[step:] * unit[:-step]).sum(1) >= least
-                at = np.flatnonzero(near & (group[step:] == group[:-step]))
-                pairs.append(np.column_stack((at, at + step)))
-            ids = batch["vec_id"].to_numpy()
-            linked = spanning(len(batch), np.concatenate(pairs))
-            yield pd.DataFrame([(ids[i], ids[j]) for i, j in linked], columns=["a", "b"])
-
-    dealt = rows.select("vec_id", "label", "vector", F.posexplode(keys("vector")).alias("turn", "key"))
-    order = ["turn", "label", "key", "vec_id"]
-    return dealt.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, "a long, b long")
-
-
-def count_links(rows: DataFrame, least: float, block: int) -> DataFrame:
-    """For each row, how many rows of its component it is linked with, counted block against block.
-
-    Equal vectors are one row with its number of `copies`. Pairs are never rows.
+def links(rows: DataFrame, least: float, block: int) -> DataFrame:
+    """Compare all rows of each label, block against block.
+
+    Returns a, b, n: a is linked with n more rows, and a and b hang together.
+    Pairs are never rows: the sum of n counts a row's links, and there are only
+    as many different a and b as connect what all links connect. Equal vectors
+    are one row with its number of `copies`.
     """
-    sizes = rows.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    dealt = rows.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    # Each row is counted for once in each block of its component, and is met by all blocks.
-    ours = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    theirs = ours.select(F.col("component").alias("group"), F.col("other").alias("met_by"), F.col("own").alias("block"),
-                         F.col("vector").alias("met"), F.col("copies").alias("times"))
-
-    def count(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or other.empty:
-            return pd.DataFrame({"vec_id": [], "n": []})
-        both = unit_rows(pd.concat([own["vector"], other["met"]]))
-        near = both[:len(own)] @ both[len(own):].T >= least
-        return pd.DataFrame({"vec_id": own["vec_id"], "n": near @ other["times"].to_numpy()})
-
-    parts = ours.groupBy("component", "own", "other").cogroup(theirs.groupBy("group", "met_by", "block")) \
-        .applyInPandas(count, "vec_id long, n long")
-    return parts.groupBy("vec_id").agg((F.sum("n") - 1).alias("n_links"))
-
-
-def near_vectors(vectors: DataFrame, least: float = 0.98, passes: int = 16, window: int = 32,
-                 block: int = 1024, seed: int = 5) -> DataFrame:
+    sizes = rows.groupBy("label").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, "label").withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = dealt.select("label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         "own", "vec_id", "vector", "copies")
+
+    def compare(both: pd.DataFrame) -> pd.DataFrame:
+        unit, ids, copies = unit_rows(both["vector"]), both["vec_id"].to_numpy(), both["copies"].to_numpy(float)
+        one, two = (np.flatnonzero(both["own"] == both[side]) for side in ("low", "high"))
+        near, n = np.zeros((len(one), len(two)), bool), np.zeros(len(both))
+        alone = both["low"].iat[0] == both["high"].iat[0]
+        for at in range(0, len(one), 256):
+            part, own = near[at:at + 256], one[at:at + 256]
+            np.greater_equal(unit[own] @ unit[two].T, least, out=part)
+            n[own] += part @ copies[two]
+            if not alone:
+                n[two] += copies[own] @ part
+        if alone:
+            n -= 1  # each row meets itself
+            np.fill_diagonal(near, False)
+        linked = np.flatnonzero(n)
+        a, b = np.array(spanning(near), int).reshape(-1, 2).T
+        return pd.DataFrame({"a": np.append(ids[linked], ids[one[a]]), "b": np.append(ids[linked], ids[two[b]]),
+                             "n": np.append(n[linked], np.zeros(len(a))).astype(int)})
+
+    return pairs.groupBy("label", "low", "high").applyInPandas(compare, "a long, b long, n long")
+
+
+def near_vectors(vectors: DataFrame, least: float = 0.98, block: int = 4096) -> DataFrame:
     """Link vectors of the same label whose cosine is at least `least`.
 
     Needs vec_id, embedding and label; other columns are ignored. Returns for
@@ -115,21 +94,19 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, passes: int = 16, wind
     null label, and those that are null, zero or hold null or non-finite
     components, have no links. Rows with the same vec_id count once.
 
-    Sorted passes find the components. Large groups of near vectors don't fit
-    into a window, so links are then counted within whole components.
+    The work grows with the square of a label's size. Each row is sent once for
+    every `block` rows of its label.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector")) \
         .dropDuplicates(["vec_id"])
     fit = rows.where(usable("vector") & F.col("label").isNotNull())
     # Equal vectors are compared once.
     single = stored(fit.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    groups = connected_components(link_neighbours(single, least, passes, window, seed))
-    reached = single.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left") \
-        .withColumn("component", F.coalesce("component", "vec_id"))
-    shared = reached.groupBy("component").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    links = count_links(reached.join(shared, "component", "left_semi"), least, block)
-    found = reached.join(links, "vec_id", "left").select(
-        "label", "vector", "component", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
+    linked = stored(links(single, least, block), "links")
+    groups = connected_components(linked.select("a", "b")).withColumnRenamed("node", "vec_id")
+    counts = linked.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    found = single.join(groups, "vec_id", "left").join(counts, "vec_id", "left").select(
+        "label", "vector", F.coalesce("component", "vec_id").alias("component"), "n_links")
     return rows.join(found, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),

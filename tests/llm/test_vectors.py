@@ -25,7 +25,7 @@ def made_up(seed, groups=(1, 1, 5, 40, 200), spread=0.06):
 
 def test_links_equal_brute_force(spark):
     rows = made_up(3)
-    found = near_vectors(spark.createDataFrame([*rows, *ODD, rows[4]], SCHEMA), window=8, block=16).toPandas().set_index("vec_id")
+    found = near_vectors(spark.createDataFrame([*rows, *ODD, rows[4]], SCHEMA), block=16).toPandas().set_index("vec_id")
     assert len(found) == len(rows) + len(ODD)
     x = np.array([r[1] for r in rows])
     x /= np.linalg.norm(x, axis=1)[:, None]
@@ -46,6 +46,25 @@ def test_links_equal_brute_force(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_pairs_in_a_dense_label(spark):
+    rng = np.random.default_rng(6)
+
+    def around(centres, cosine):
+        """One unit vector at this cosine from each centre."""
+        off = rng.normal(size=centres.shape)
+        off -= (off * centres).sum(1, keepdims=True) * centres
+        return cosine * centres + math.sqrt(1 - cosine**2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+
+    # Mutual cosines are about 0.95, or 0.982 within a pair.
+    first = around(np.repeat(np.eye(128)[:1], 4500, 0), math.sqrt(0.95))
+    rows = np.concatenate((first, around(first[:500], 0.982)))
+    near = rows @ rows.T >= 0.98
+    assert (near.sum(1) == 1 + (np.arange(5000) % 4500 < 500)).all()
+    found = near_vectors(spark.createDataFrame([(k, x.tolist(), 1, 0) for k, x in enumerate(rows)], SCHEMA.replace("float", "double")))
+    found = found.toPandas().sort_values("vec_id")
+    assert (found.n_links == near.sum(1) - 1).all() and (found.component_id == np.arange(5000) % 4500).all()
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(200, 202), (202, 201), (201, 200), (300, 300)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
