@@ -1,9 +1,10 @@
-"""Scoring texts with a Katz backoff model of word pairs.
+"""Scoring texts with a Katz backoff model of word sequences.
 
-The counts of words and of pairs of neighbouring words are stored as tables,
-partitioned by word and by context. Counts up to 5 are discounted after
-Good-Turing. What the discounts free in a context goes to the words not seen
-there, in proportion to their own chances, so each context's chances add up to 1.
+The counts of words, of pairs of neighbouring words, and so on up to the order of
+the model are stored as tables, partitioned by word and by context. Counts up to 5
+are discounted after Good-Turing. What the discounts free in a context goes to the
+words not seen there, in proportion to their chances after the context without
+its first word, so each context's chances add up to 1.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from reelspark.llm.common import in_fold, read, stored
 from reelspark.llm.words import word_hashes
 
-#: Numbers of the token that ends a text, and of the context before its first word.
+#: Numbers of the token that ends a text, and of what stands before its first word.
 END, START = 1, 2
+#: An odd factor that makes one number of the words of a context.
+MIX = 0x5851F42D4C957F2D
 #: Higher counts are trusted as they are.
 DISCOUNTED = 5
 
@@ -63,35 +66,46 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def tokens(docs: DataFrame, slices: int, part: int) -> DataFrame:
-    """doc_id, context, word: each token whose context belongs to this slice of all contexts."""
+def tokens(docs: DataFrame, order: int, slices: int, part: int) -> DataFrame:
+    """doc_id, word, c2 to c<order>: each token whose previous word belongs to this slice of all words.
+
+    c<k> is the context of order k, a number for the k - 1 words before the token.
+    """
+    names = [f"c{k}" for k in range(2, order + 1)]
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [np.append(word_hashes(t).view(np.int64), END) for t in batch["text"]]
             sizes = np.array([len(w) for w in words], int)
             if len(sizes):
                 word = np.concatenate(words)
-                context = np.roll(word, 1)
-                context[np.cumsum(sizes) - sizes] = START
-                own = np.flatnonzero(context % slices == part)
-                doc = np.repeat(np.arange(len(sizes)), sizes)[own]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].array.take(doc), "context": context[own], "word": word[own]})
+                doc = np.repeat(np.arange(len(sizes)), sizes)
+                place = np.arange(len(word)) - (np.cumsum(sizes) - sizes)[doc]
+                own = np.flatnonzero(np.where(place > 0, np.roll(word, 1), START) % slices == part)
+                found = {"doc_id": batch["doc_id"].array.take(doc[own]), "word": word[own]}
+                context = np.zeros(len(own), np.int64)
+                for back, name in enumerate(names, 1):
+                    context = context * MIX + np.where(place[own] >= back, word[np.maximum(own - back, 0)], START)
+                    found[name] = context
+                yield pd.DataFrame(found)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
-        .mapInPandas(find, "doc_id long, context long, word long")
+        .mapInPandas(find, ", ".join(f"{c} long" for c in ["doc_id", "word", *names]))
 
 
 class BackoffModel:
     """The counts and factors of a model, in tables.
 
-    words: word, n. For each slice of the contexts, pairs: context, word, n,
-    word_n (the word's own count), and contexts: context, seen, unseen (log10
-    factors of words that were seen there or not). Slices are worked on one
-    after the other, so that only one is shuffled at a time.
+    words: word, n. For each order from 2 and each slice of the contexts, grams:
+    context, word, n, word_n (the word's own count), lower (its chance after the
+    shorter context), and contexts: context, seen, unseen (factors of words that
+    were seen there or not). Slices go by the last word of a context, so a shorter
+    context is in the same slice. They are worked on one after the other, so that
+    only one is shuffled at a time.
     """
 
-    def __init__(self, docs: DataFrame, slices: int = 8):
-        self.slices = slices
+    def __init__(self, docs: DataFrame, order: int = 3, slices: int = 8):
+        self.order, self.slices = order, slices
         self.words = stored(word_counts(docs), "words")
         self.tokens, self.types = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.word_shares = discounts(counts_of_counts(self.words))
@@ -99,23 +113,35 @@ class BackoffModel:
         # Unknown words are one more word; they get what the discounts free, at least a share of one token.
         self.unknown = max(1 - total / max(self.tokens, 1), 1 / (self.tokens + 1))
         self.scale = (1 - self.unknown) / total if total else 0.0
-        self.pairs = [self.count_pairs(docs, part) for part in range(slices)]
-        often = [counts_of_counts(pairs) for pairs in self.pairs]
-        self.pair_shares = discounts({r: sum(o.get(r, 0) for o in often) for r in range(1, DISCOUNTED + 2)})
-        self.contexts = [stored(self.factors(pairs), "contexts") for pairs in self.pairs]
-
-    def count_pairs(self, docs: DataFrame, part: int) -> DataFrame:
-        counted = tokens(docs, self.slices, part).groupBy("context", "word").agg(F.count("*").alias("n"))
-        known = counted.join(self.words.withColumnRenamed("n", "word_n"), "word").select("context", "word", "n", "word_n")
-        # A context's pairs lie together, which makes the table small; frequent contexts are split.
-        return stored(known.hint("rebalance", "context").sortWithinPartitions("context", "word"), "pairs")
-
-    def factors(self, pairs: DataFrame) -> DataFrame:
-        sums = pairs.groupBy("context").agg(F.sum("n").alias("n"), F.sum(kept("n", self.pair_shares)).alias("kept"),
-                                            F.sum(self.chance("word_n")).alias("chance"))
+        self.grams, self.shares, self.contexts = {}, {}, {}
+        for k in range(2, order + 1):
+            self.grams[k] = [self.count(docs, k, part) for part in range(slices)]
+            often = [counts_of_counts(grams) for grams in self.grams[k]]
+            self.shares[k] = discounts({r: sum(o.get(r, 0) for o in often) for r in range(1, DISCOUNTED + 2)})
+            self.contexts[k] = [stored(self.factors(k, grams), "contexts") for grams in self.grams[k]]
+
+    def count(self, docs: DataFrame, k: int, part: int) -> DataFrame:
+        shorter = F.col(f"c{k - 1}") if k > 2 else F.lit(0).cast("long")
+        counted = tokens(docs, k, self.slices, part).groupBy(F.col(f"c{k}").alias("context"), shorter.alias("shorter"), "word") \
+            .agg(F.count("*").alias("n"))
+        # Whatever was seen after a context was also seen after the shorter one.
+        lower = self.known(k - 1, part).withColumnsRenamed({"context": "shorter", "chance": "lower"})
+        found = counted.join(lower, ["shorter", "word"]).select("context", "word", "n", "word_n", "lower")
+        # A context's words lie together, which makes the table small; frequent contexts are split.
+        return stored(found.hint("rebalance", "context").sortWithinPartitions("context", "word"), "grams")
+
+    def factors(self, k: int, grams: DataFrame) -> DataFrame:
+        sums = grams.groupBy("context").agg(F.sum("n").alias("n"), F.sum(kept("n", self.shares[k])).alias("kept"),
+                                            F.sum("lower").alias("lower"))
         free = F.greatest(1 - F.col("kept") / F.col("n"), 1 / (F.col("n") + 1))
-        return sums.select("context", F.log10((1 - free) / F.col("kept")).alias("seen"),
-                           F.log10(free / (1 - F.col("chance"))).alias("unseen"))
+        return sums.select("context", ((1 - free) / F.col("kept")).alias("seen"), (free / (1 - F.col("lower"))).alias("unseen"))
+
+    def known(self, k: int, part: int) -> DataFrame:
+        """context, word, word_n, chance: what was seen in sequences of k words. Single words have the context 0."""
+        if k == 1:
+            return self.words.select(F.lit(0).cast("long").alias("context"), "word", F.col("n").alias("word_n"), self.chance("n").alias("chance"))
+        chance = F.col("seen") * kept("n", self.shares[k])
+        return self.grams[k][part].join(self.contexts[k][part], "context").select("context", "word", "word_n", chance.alias("chance"))
 
     def chance(self, n: str) -> Column:
         """A word's chance without context, by its count; null is the count of unknown words."""
@@ -135,25 +161,28 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     Needs doc_id and text; other columns are ignored. A null text is empty: it
     has the end token only. Rows with the same doc_id are scored together.
     """
-    parts = []
-    for part, (pairs, contexts) in enumerate(zip(model.pairs, model.contexts)):
-        chance = F.col("seen") + F.log10(kept("n", model.pair_shares))
-        known = pairs.join(contexts, "context").select("context", "word", "word_n", chance.alias("chance"))
-        asked = tokens(docs, model.slices, part).join(known, ["context", "word"], "left")
-        # Pairs that were never seen are kept for the next step, at most as many as the text has words.
-        new = F.when(F.col("chance").isNull(), F.struct("context", "word"))
-        parts.append(stored(asked.groupBy("doc_id").agg(
-            F.count("chance").alias("n_tokens"), F.count("chance").alias("n_known"),
-            F.sum(F.when(F.col("chance").isNotNull(), model.plain("word_n"))).alias("base_score"),
-            F.sum("chance").alias("score"), F.collect_list(new).alias("new")), "scores"))
-    backed = []
-    for part, contexts in zip(parts, model.contexts):
-        # Back off to the word by itself, weighted if its context was seen.
-        token = F.coalesce("unseen", F.lit(0.0)) + F.log10(model.chance("n"))
-        backed.append(part.select("doc_id", F.inline("new")).join(contexts, "context", "left").join(model.words, "word", "left")
-                      .select("doc_id", F.lit(1).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
-                              model.plain("n").alias("base_score"), token.alias("score")))
-    rows = [p.select("doc_id", *SUMS) for p in parts] + backed
+    rows = []
+    for part in range(model.slices):
+        asked = tokens(docs, model.order, model.slices, part).withColumn("weight", F.lit(0.0))
+        for k in range(model.order, 1, -1):
+            context, rest = f"c{k}", [c for c in asked.columns if c != "doc_id"]
+            found = asked.join(model.known(k, part).withColumnRenamed("context", context), [context, "word"], "left")
+            # What was never seen is kept for the next step, at most as many as the text has words.
+            new = F.when(F.col("chance").isNull(), F.struct(*rest))
+            token = F.when(F.col("chance").isNotNull(), F.col("weight") + F.log10("chance"))
+            summed = stored(found.groupBy("doc_id").agg(
+                F.count("chance").alias("n_tokens"), F.count("chance").alias("n_known"),
+                F.sum(F.when(F.col("chance").isNotNull(), model.plain("word_n"))).alias("base_score"),
+                F.sum(token).alias("score"), F.collect_list(new).alias("new")), "scores")
+            rows.append(summed.select("doc_id", *SUMS))
+            # Back off to the shorter context, weighted if this one was seen.
+            factors = model.contexts[k][part].select(F.col("context").alias(context), F.log10("unseen").alias("unseen"))
+            asked = summed.select("doc_id", F.inline("new")).join(factors, context, "left") \
+                .withColumn("weight", F.col("weight") + F.coalesce("unseen", F.lit(0.0))).drop(context, "unseen")
+        token = F.col("weight") + F.log10(model.chance("n"))
+        rows.append(asked.join(model.words, "word", "left").select(
+            "doc_id", F.lit(1).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
+            model.plain("n").alias("base_score"), token.alias("score")))
     total = reduce(DataFrame.unionByName, rows).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SUMS])
     return total.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
 

@@ -7,46 +7,55 @@ import pytest
 from reelspark.llm.language_model import BackoffModel, discounts, score, scored_documents
 
 
-def plain_scores(train, texts):
+def plain_scores(train, texts, order):
     """The same model in plain Python; also the sum of chances after each context."""
-    def pairs(text):
+    def grams(text, k):
         words = [*(text or "").lower().split(), "<end>"]
-        return list(zip(["<start>", *words], words))
-
-    two = Counter(p for t in train for p in pairs(t))
-    one = Counter()
-    for (_, w), n in two.items():
-        one[w] += n
-    d1, d2 = discounts(Counter(one.values())), discounts(Counter(two.values()))
-    total = sum(one.values())
-    keep1, keep2 = ({k: n * d[n - 1] if n <= 5 else n for k, n in c.items()} for c, d in ((one, d1), (two, d2)))
-    unknown = max(1 - sum(keep1.values()) / total, 1 / (total + 1))
-    alone = {w: n * (1 - unknown) / sum(keep1.values()) for w, n in keep1.items()}
+        padded = ["<start>"] * (k - 1) + words
+        return [tuple(padded[i:i + k]) for i in range(len(words))]
+
+    counts = {k: Counter(g for t in train for g in grams(t, k)) for k in range(1, order + 1)}
+    keep = {}
+    for k, c in counts.items():
+        d = discounts(Counter(c.values()))
+        keep[k] = {g: n * d[n - 1] if n <= 5 else n for g, n in c.items()}
+    total, left = sum(counts[1].values()), sum(keep[1].values())
+    unknown = max(1 - left / total, 1 / (total + 1))
 
     def chance(context, word):
-        after = {w: n for (c, w), n in two.items() if c == context}
+        k = len(context) + 1
+        if k == 1:
+            return keep[1][word,] * (1 - unknown) / left if (word,) in keep[1] else unknown
+        after = [g for g in counts[k] if g[:-1] == context]
         if not after:
-            return alone.get(word, unknown)
-        size, kept = sum(after.values()), sum(keep2[context, w] for w in after)
+            return chance(context[1:], word)
+        size, kept = sum(counts[k][g] for g in after), sum(keep[k][g] for g in after)
         free = max(1 - kept / size, 1 / (size + 1))
-        if word in after:
-            return keep2[context, word] * (1 - free) / kept
-        return free * alone.get(word, unknown) / (1 - sum(alone[w] for w in after))
+        if (*context, word) in after:
+            return keep[k][*context, word] * (1 - free) / kept
+        return free * chance(context[1:], word) / (1 - sum(chance(context[1:], g[-1]) for g in after))
 
-    for context in ["<start>", "a", "new", *list(one)[:5]]:
-        assert sum(chance(context, w) for w in [*one, "<unknown>"]) == pytest.approx(1)
-    return [sum(math.log10(chance(c, w)) for c, w in pairs(t)) for t in texts]
+    for context in {g[:-1] for t in texts for g in grams(t, order)}:
+        assert sum(chance(context, w) for w in [*(w for w, in counts[1]), "<unknown>"]) == pytest.approx(1)
+    return [sum(math.log10(chance(g[:-1], g[-1])) for g in grams(t, order)) for t in texts]
 
 
-def test_scores_equal_the_plain_model(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_plain_model(spark, order):
     train = ["a b a b a c", "A b\nd e", "b b b a a a a a a a", "c", "", None, "a b a b a c", "x y z " * 3]
     texts = [*train, "new words here", "a new b", "c a b d"]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, n int")
-    model = BackoffModel(docs.where(f"doc_id < {len(train)}"))
+    model = BackoffModel(docs.where(f"doc_id < {len(train)}"), order, slices=2)
     found = [r["score"] for r in score(docs, model).orderBy("doc_id").collect()]
-    assert found == pytest.approx(plain_scores(train, texts))
+    assert found == pytest.approx(plain_scores(train, texts, order))
+    assert score(docs.limit(0), model).count() == 0
+
+
+def test_without_texts(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    model = BackoffModel(docs.limit(0))
     assert score(docs.limit(0), model).count() == 0
-    alone = score(docs, BackoffModel(docs.limit(0))).collect()  # without training, every word is unknown for sure
+    alone = score(docs, model).collect()  # without training, every word is unknown for sure
     assert {(r["n_known"], r["score"], r["base_score"]) for r in alone} == {(0, 0.0, 0.0)}
 
 
