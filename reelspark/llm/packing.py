@@ -184,6 +184,9 @@ def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 4_000, wid
     The search keeps the best packing so far and follows a branch only while
     its waste leaves room for a packing with fewer sequences. It ends when the
     packing is as small as the sum of lengths allows, or after `nodes` steps.
+    Each step tries at most `width` fillings, found in about 40 * `width` steps, and
+    only the newest 40 * `width` open branches are kept. All pieces are packed in
+    any case, but these limits may cost some sequences more than necessary.
     Equal sequences are filled in one step, so the steps don't grow with the corpus.
     """
     best = best_fit(counts, capacity)
