@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.common import read, stored
 from reelspark.llm.components import connected_components
-from reelspark.llm.vectors import spanning
 from reelspark.llm.words import STEP, mixed, word_hashes
 
 #: Two sets with an overlap of 0.8 agree in at least one band but for about 1 in 80,000 cases.
@@ -114,6 +113,24 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return np.concatenate(pairs)
 
 
+def connecting(pairs: np.ndarray) -> list[tuple[int, int]]:
+    """As few of the pairs as connect what all of them connect."""
+    parent: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (above := parent.get(node, node)) != node:
+            parent[node] = node = parent.get(above, above)  # halves the way for later calls
+        return node
+
+    needed = []
+    for one, other in pairs.tolist():
+        a, b = top(one), top(other)
+        if a != b:
+            parent[a] = b
+            needed.append((one, other))
+    return needed
+
+
 def confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, most: int) -> DataFrame:
     """Links on full sets within each group, enough to connect what all of them connect.
 
@@ -129,7 +146,7 @@ def confirmed(docs: DataFrame, groups: DataFrame, words: int, percent: int, most
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         pairs = linked([shingles(t, words) for t in rows["text"]], percent)
         ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in spanning(len(ids), pairs)], columns=["a", "b"])
+        return pd.DataFrame([(ids[i], ids[j]) for i, j in connecting(pairs)], columns=["a", "b"])
 
     return docs.select("doc_id", "text").join(dealt, "doc_id").groupBy("group", "first", "second") \
         .applyInPandas(compare, "a long, b long")

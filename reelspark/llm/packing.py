@@ -49,16 +49,20 @@ class KnownWords(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        if len(self.parts) >= KNOWN_PARTS:
-            self.parts = {"": b""}
         split = self.word.fullmatch(word)
         letters, tail = (split[1].translate(self.case), split[2]) if split else (word, "")
-        for part in (letters, tail):
-            if part not in self.parts:
-                self.parts[part] = self.ids(part)
-        found = self[word] = self.parts[letters] + self.parts[tail]
+        found = self.part(letters) + self.part(tail)
+        if len(self) < KNOWN_WORDS:
+            self[word] = found
+        return found
+
+    def part(self, part: str) -> bytes:
+        """Ids of letters or signs. Full memories stay as they are: frequent words come early."""
+        found = self.parts.get(part)
+        if found is None:
+            found = self.ids(part)
+            if len(self.parts) < KNOWN_PARTS:
+                self.parts[part] = found
         return found
 
 
