@@ -39,22 +39,43 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df to the shared folder and read it back: computed once, kept when executors are lost."""
+def written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write df to a new folder and read it back: computed once, kept when executors are lost."""
     spark = df.sparkSession
     prepare(spark)
-    path, free = new_run_dir(spark, name), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(free, None)
     if before is not None:  # what was shuffled for the table isn't needed once it is written
         spark.conf.set(free, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partitions).parquet(path)
     finally:
         if before is not None:
             spark.conf.set(free, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df to a folder of its own among the session's shared ones, and read it back."""
+    return written(df, new_run_dir(df.sparkSession, name))
+
+
+class Scratch:
+    """The intermediate tables of one run. Those that have served their purpose can be removed before it ends."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder = spark, new_run_dir(spark, name)
+
+    def put(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
+        return written(df, f"{self.folder}/{name}", *partitions)
+
+    def remove(self, name: str) -> None:
+        """Delete a table that put() wrote. No DataFrame may still have to read it."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def tokenizer_file(path: str | None, name: str) -> str:
     """The given path, or the named file in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
