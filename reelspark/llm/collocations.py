@@ -14,12 +14,13 @@ count is the number of words.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.common import LOWER, UPPER, Scratch, read, stored
@@ -93,137 +94,141 @@ def chunks(batch: pd.DataFrame) -> Iterator[tuple[bytes, Words, np.ndarray]]:
         yield joined()
 
 
-class Often:
-    """What has been met often enough, as a set of bits whose size doesn't depend on the texts.
-
-    Filled up, it also says yes to other phrases. Those are counted in vain, but no count changes.
-    """
-
-    def __init__(self, bits: int):
-        self.bits, self.words = bits, np.zeros(1 << (bits - 6), np.int64)
-
-    @classmethod
-    def of(cls, phrases: DataFrame, bits: int) -> Often:
-        """From the column key. Spark sets the bits; what comes back is as large as the set at most."""
-        place = F.shiftrightunsigned("key", 64 - bits)
-        mask = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")
-        found = phrases.groupBy(F.shiftrightunsigned(place, 6).alias("at")).agg(F.bit_or(mask).alias("mask")).toPandas()
-        out = cls(bits)
-        out.words[found["at"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64)
-        return out
-
-    def has(self, keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - self.bits)
-        words = self.words.view(np.uint64)[place >> np.uint64(6)]
-        return (words >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+#: The mark of phrases that nothing is known about.
+NEVER = 255
 
 
-def active(words: Words, longest: int, now: Often, before: Often | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: the places and numbers of phrases to count, as both shorter phrases are in `now`.
+class Marks:
+    """A byte for each phrase, in a table whose size doesn't depend on the texts.
 
-    `before` is what was known when these texts were last scanned; phrases that
-    were counted then are left out.
+    Phrases that fall on the same place share the lowest mark. So some are
+    counted or spelt in vain, but no count changes.
     """
-    key, places = words.number, np.arange(len(words.number))
-    if before is None:
-        yield 0, places, words.start
-        yield 1, places, key
-    good = now.has(key)
-    done = before.has(key) if before else np.zeros(len(key), bool)
+
+    def __init__(self, bits: int):
+        self.bits, self.marks = bits, np.full(1 << bits, NEVER, np.uint8)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self.marks[keys >> np.uint64(64 - self.bits)]
+
+    def lower(self, phrases: DataFrame, mark: Column) -> bool:
+        """Mark phrases, given by the column key; at most the size of the table comes back. True if any mark changed."""
+        place = F.shiftrightunsigned("key", 64 - self.bits).cast("int").alias("place")
+        found = phrases.groupBy(place).agg(F.min(mark.cast("int")).alias("mark")).toPandas()
+        places, marks = found["place"].to_numpy(np.int64), found["mark"].to_numpy(np.uint8)
+        lower = marks < self.marks[places]
+        self.marks[places[lower]] = marks[lower]
+        return bool(lower.any())
+
+
+def windows(words: Words, longest: int, marks: Marks) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the phrases whose parts are all marked: their places, numbers, and highest mark of a part."""
+    none = np.zeros(len(words.number), np.uint8)
+    places, key, mark = np.arange(len(none)), words.number, marks.of(words.number)
+    yield 0, places, words.start, none
+    yield 1, places, key, none
     for size in range(2, longest + 1):
-        at = np.flatnonzero(good[:-1] & good[1:])
+        both = np.maximum(mark[:-1], mark[1:])
+        at = np.flatnonzero(both < NEVER)
         at = at[words.end[at] >= at + size]
         keys = mixed(key[at] * STEP + words.number[at + size - 1])
-        old = done[at] & done[at + 1]
-        yield size, at[~old], keys[~old]
-        key, good, done = np.zeros_like(key), np.zeros_like(good), np.zeros_like(done)
-        key[at], good[at] = keys, now.has(keys)
-        done[at] = old & before.has(keys) if before else False
+        yield size, at, keys, both[at]
+        key, mark = np.zeros_like(key), np.full_like(mark, NEVER)
+        key[at], mark[at] = keys, np.maximum(both[at], marks.of(keys))
+
 
+def summed(found: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """key, since, n: equal keys as one, in which they have the same step in common."""
+    keys, since, n = map(np.concatenate, zip(*found))
+    keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, since[first], np.bincount(at, n, len(keys)).astype(np.int64)
 
-def summed(size: int, keys: list[np.ndarray], counts: list[np.ndarray]) -> pd.DataFrame:
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    n = np.bincount(at, np.concatenate(counts), len(found))
-    return pd.DataFrame({"key": found.view(np.int64), "size": size, "n": n.astype(np.int64)})
 
+def counted(texts: DataFrame, longest: int, marks: Broadcast, last: int) -> DataFrame:
+    """key, since, n: the phrases that are counted since a later step than `last`, each task's own added up.
 
-def counted(texts: DataFrame, longest: int, now: Broadcast, before: Broadcast | None) -> DataFrame:
-    """key, size, n: the phrases that this scan has to count. Each task adds up its own first."""
+    A phrase is counted since the step that marks the later of its parts.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[int, list] = {}
+        def frame() -> pd.DataFrame:
+            return pd.DataFrame({"key": held[0][0].view(np.int64), "since": held[0][1], "n": held[0][2]})
+
+        held, size = [], 0
         for batch in batches:
             for _, words, _ in chunks(batch):
-                for size, _, keys in active(words, longest, now.value, before and before.value):
-                    held.setdefault(size, []).append(np.unique(keys, return_counts=True))
-            for size, found in held.items():
-                if sum(len(keys) for keys, _ in found) > HELD:
-                    whole = summed(size, *zip(*found))
-                    if len(whole) > HELD // 2:
-                        yield whole
-                        held[size] = []
-                    else:
-                        held[size] = [(whole["key"].to_numpy().view(np.uint64), whole["n"].to_numpy())]
-        for size, found in held.items():
-            if found:
-                yield summed(size, *zip(*found))
-
-    return texts.select("text", "language").mapInPandas(count, "key long, size byte, n long")
-
-
-def spelt(texts: DataFrame, longest: int, wanted: Broadcast) -> DataFrame:
-    """key, lang, phrase: the words of all phrases in `wanted`, and of a few others."""
+                for _, _, keys, since in windows(words, longest, marks.value):
+                    new = since.astype(int) > last
+                    keys, first, n = np.unique(keys[new], return_index=True, return_counts=True)
+                    held.append((keys, since[new][first], n))
+                    size += len(keys)
+            if size > HELD:
+                held = [summed(held)]
+                size = len(held[0][0])
+                if size > HELD // 2:
+                    yield frame()
+                    held, size = [], 0
+        if held:
+            held = [summed(held)]
+            yield frame()
+
+    return texts.select("text", "language").mapInPandas(count, "key long, since short, n long")
+
+
+def spelt(texts: DataFrame, longest: int, marks: Broadcast) -> DataFrame:
+    """key, lang, phrase: the words of marked phrases, and of a few others.
+
+    A phrase with the mark m is spelt at one of 2^m places, chosen by chance.
+    """
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set[int] = set()
         for batch in batches:
-            rows, langs = [], batch["lang"].to_numpy()
+            rows, langs = {}, batch["lang"].to_numpy()
             for data, words, own in chunks(batch):
-                for size, places, keys in active(words, longest, wanted.value, None):
-                    keys, first = np.unique(keys, return_index=True)
-                    here = wanted.value.has(keys)
-                    for key, at in zip(keys[here].view(np.int64).tolist(), places[first[here]].tolist()):
-                        if key not in seen:
-                            seen.add(key)
-                            text = data[words.first[at]:words.last[at + size - 1]] if size else b""
-                            phrase = b" ".join(text.lower().split()).decode()
-                            rows.append((key, langs[own[words.text[at]]], phrase))
-            if len(seen) > HELD:
-                seen.clear()
-            yield pd.DataFrame(rows, columns=["key", "lang", "phrase"])
+                dice = mixed(np.arange(len(words.number), dtype=np.uint64) + np.uint64(zlib.crc32(data)) * STEP) >> np.uint64(1)
+                for size, at, keys, _ in windows(words, longest, marks.value):
+                    mark = marks.value.of(keys)
+                    some = np.flatnonzero((mark < NEVER) & (dice[at] >> (np.uint64(63) - np.minimum(mark, 63)) == 0))
+                    for key, k in zip(keys[some].view(np.int64).tolist(), at[some].tolist()):
+                        if key not in rows:
+                            text = data[words.first[k]:words.last[k + size - 1]] if size else b""
+                            rows[key] = key, langs[own[words.text[k]]], b" ".join(text.lower().split()).decode()
+            yield pd.DataFrame(list(rows.values()), columns=["key", "lang", "phrase"])
 
     return texts.select("text", "language", "lang").mapInPandas(spell, "key long, lang string, phrase string")
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4, bits: int = 25) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4, bits: int = 23) -> DataFrame:
     """lang, phrase, size, n: all phrases of up to `longest` words that occur `least` times or more in their language.
 
-    The phrase of no words is there for each language, with the number of its words.
+    The phrase of no words, with size 0, tells the number of words.
     """
     spark = docs.sparkSession
     scratch, context = Scratch(spark, "phrases"), spark.sparkContext
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = scratch.put(docs.select(F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("language"),
                                     (F.monotonically_increasing_id() % shards).cast("int").alias("shard")), "texts", "shard")
-    # What was known before each step. A step scans one shard; `shards` steps are a cycle.
-    known, totals = [context.broadcast(Often(bits))], None
-    for step in range(shards * longest):
-        now, before = known[-1], known[step - shards] if step >= shards else None
-        if before is now:
-            known.append(now)  # nothing new to count in this shard
-            continue
-        more = counted(texts.where(F.col("shard") == step % shards), longest, now, before)
-        more = (more if totals is None else more.unionByName(totals)).groupBy("key", "size").agg(F.sum("n").alias("n"))
-        # After one cycle all words are counted to the end, after two all pairs, and so on.
-        complete = (step + 1) // shards
-        totals = scratch.put(more.where((F.col("n") >= least) | (F.col("size") > complete) | (F.col("size") == 0)), f"totals-{step}")
+    # Marked with the step from which longer phrases can be counted. Each step scans a shard, and `shards` steps are a cycle.
+    marks, step, latest, totals = Marks(bits), 0, 0, None
+    while step < latest + shards:
+        more = counted(texts.where(F.col("shard") == step % shards), longest, context.broadcast(marks), step - shards)
+        more = (more if totals is None else more.unionByName(totals)).groupBy("key", "since").agg(F.sum("n").alias("n"))
+        # What has been counted through a full cycle stays only if it is frequent.
+        totals = scratch.put(more.where((F.col("n") >= least) | (F.col("since") > step + 1 - shards)), f"totals-{step}")
         scratch.remove(f"totals-{step - 1}")
-        often = Often.of(totals.where((F.col("n") >= least) & F.col("size").between(1, longest - 1)), bits)
-        known.append(now if np.array_equal(often.words, now.value.words) else context.broadcast(often))
-    wanted = totals.where((F.col("n") >= least) | (F.col("size") == 0))
-    names = spelt(texts, longest, context.broadcast(Often.of(wanted, bits)))
-    names = names.groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
-    found = stored(wanted.join(names, "key").select("lang", "phrase", "size", "n"), "frequent-phrases")
-    scratch.remove("")
-    return found
+        step += 1
+        if marks.lower(totals.where(F.col("n") >= least), F.lit(step)):
+            latest = step
+    found, missing = None, totals
+    while found is None or not missing.isEmpty():
+        # Each phrase is spelt at about 16 to 32 places; in the unlikely case that none was drawn, it is looked for again.
+        wanted, often = Marks(bits), F.floor(F.log2("n")) - 4 if found is None else F.lit(0)
+        wanted.lower(missing, F.greatest(often, F.lit(0)))
+        names = spelt(texts, longest, context.broadcast(wanted)).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+        named = stored(missing.join(names, "key").select("key", "lang", "phrase", "n"), "frequent-phrases")
+        found = named if found is None else found.unionByName(named)
+        missing = totals.join(found, "key", "left_anti")
+    scratch.remove()
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return found.select("lang", "phrase", size.alias("size"), "n")
 
 
 def scored(phrases: DataFrame, percent: int) -> DataFrame:

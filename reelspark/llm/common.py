@@ -69,8 +69,8 @@ class Scratch:
     def put(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
         return written(df, f"{self.folder}/{name}", *partitions)
 
-    def remove(self, name: str) -> None:
-        """Delete a table that put() wrote. No DataFrame may still have to read it."""
+    def remove(self, name: str = "") -> None:
+        """Delete a table that put() wrote, or all of them. No DataFrame may still have to read them."""
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

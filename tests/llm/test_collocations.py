@@ -67,14 +67,14 @@ def test_long_texts_are_cut_between_pieces_only(monkeypatch):
 
 def test_a_crowded_set_changes_no_count(spark):
     docs = spark.createDataFrame([(t, lang) for t, lang in made_up_texts()], "text string, lang string")
-    full, small = ({(r["lang"], r["phrase"], r["n"]) for r in C.frequent_phrases(docs, 40, 4, bits=bits).collect()} for bits in (25, 6))
+    full, small = ({(r["lang"], r["phrase"], r["n"]) for r in C.frequent_phrases(docs, 40, 4, bits=bits).collect()} for bits in (23, 6))
     assert full == small
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
     big = 9_007_199_254_740_993
     rows = [("en", "", 0, 3 * big), ("en", "a", 1, big), ("en", "b", 1, big - 2), ("en", "a b", 2, big - 4)]
-    found = C.scored(spark.createDataFrame(rows, "lang string, phrase string, size byte, n long"), 100).first()
+    found = C.scored(spark.createDataFrame(rows, "lang string, phrase string, size int, n long"), 100).first()
     assert found["score"] == 1000 * (big - 4) * 3 * big // (big * (big - 2))
 
 
