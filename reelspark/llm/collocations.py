@@ -196,7 +196,7 @@ def spelt(texts: DataFrame, longest: int, marks: Broadcast) -> DataFrame:
     return texts.select("text", "language", "lang").mapInPandas(spell, "key long, lang string, phrase string")
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4, bits: int = 23) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4, bits: int = 22) -> DataFrame:
     """lang, phrase, size, n: all phrases of up to `longest` words that occur `least` times or more in their language.
 
     The phrase of no words, with size 0, tells the number of words.
@@ -209,11 +209,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4,
     # Marked with the step from which longer phrases can be counted. Each step scans a shard, and `shards` steps are a cycle.
     marks, step, latest, totals = Marks(bits), 0, 0, None
     while step < latest + shards:
-        more = counted(texts.where(F.col("shard") == step % shards), longest, context.broadcast(marks), step - shards)
+        sent = context.broadcast(marks)
+        more = counted(texts.where(F.col("shard") == step % shards), longest, sent, step - shards)
         more = (more if totals is None else more.unionByName(totals)).groupBy("key", "since").agg(F.sum("n").alias("n"))
         # What has been counted through a full cycle stays only if it is frequent.
         totals = scratch.put(more.where((F.col("n") >= least) | (F.col("since") > step + 1 - shards)), f"totals-{step}")
         scratch.remove(f"totals-{step - 1}")
+        sent.destroy()
         step += 1
         if marks.lower(totals.where(F.col("n") >= least), F.lit(step)):
             latest = step
@@ -222,9 +224,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, shards: int = 4,
         # Each phrase is spelt at about 16 to 32 places; in the unlikely case that none was drawn, it is looked for again.
         wanted, often = Marks(bits), F.floor(F.log2("n")) - 4 if found is None else F.lit(0)
         wanted.lower(missing, F.greatest(often, F.lit(0)))
-        names = spelt(texts, longest, context.broadcast(wanted)).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
+        sent = context.broadcast(wanted)
+        names = spelt(texts, longest, sent).groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"))
         named = stored(missing.join(names, "key").select("key", "lang", "phrase", "n"), "frequent-phrases")
         found = named if found is None else found.unionByName(named)
+        sent.destroy()
         missing = totals.join(found, "key", "left_anti")
     scratch.remove()
     size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
