@@ -56,28 +56,30 @@ HISTORY_KEY = ["user_id", "tname", "year"]
 
 
 def applied_changes(watch: DataFrame, events: DataFrame) -> DataFrame:
-    """Stored watch rows with what the events did to them: user_id, name, year, rating, old_rating, date, change.
+    """Stored watch rows with what the events did to them: user_id, name, year, rating, old_rating, date, change, rest.
 
     Keys are (user, trimmed name, year). Per key the last ADD or DELETE decides
     whether it exists; a later UPDATE_RATING sets its rating. ``change`` is ADD,
     UPDATE_RATING, DELETE, or null if nothing changed. A touched key is one row;
-    untouched rows stay as stored. Both tables are read once.
+    untouched rows stay as stored. ``rest`` holds all other columns of the stored
+    row, or what an ADD event says about a new one. Both tables are read once.
     """
     ev = (events.filter(F.col("event_type").isin(APPLIED) & F.col("event_ts").isNotNull()
                         & F.col("name").isNotNull() & F.col("user_id").isNotNull())
-          .select("user_id", F.trim("name").alias("tname"), "year", "event_type", "rating", "new_rating",
+          .select("user_id", F.trim("name").alias("tname"), "year", "event_type", "rating", "new_rating", "date", "imdb_id",
                   F.struct("event_ts", "msg_id").alias("at")))
     update = F.col("event_type") == "UPDATE_RATING"
     added = F.when(F.coalesce("rating", F.lit(1)) <= 0, 1).otherwise(F.coalesce("rating", F.lit(1)))
     last = ev.groupBy(*HISTORY_KEY).agg(
-        F.max_by(F.struct("at", "event_type", added.alias("rating")), F.when(~update, F.col("at"))).alias("set"),
+        F.max_by(F.struct("at", "event_type", added.alias("rating"), "date", "imdb_id"), F.when(~update, F.col("at"))).alias("set"),
         F.max_by(F.struct("at", "new_rating"), F.when(update, F.col("at"))).alias("updated"), F.lit(True).alias("touched"))
-    stored = watch.withColumn("tname", F.trim("name")).withColumn("stored", F.lit(True))
+    others = [c for c in watch.columns if c not in ("user_id", "name", "year", "rating")]
+    stored = watch.select("user_id", F.trim("name").alias("tname"), "year", "name", "rating", F.struct(*others).alias("rest"))
     same = [F.col(f"w.{k}").eqNullSafe(F.col(f"e.{k}")) for k in HISTORY_KEY]
     both = stored.alias("w").join(last.alias("e"), same, "full").select(
-        *[F.coalesce(f"w.{k}", f"e.{k}").alias(k) for k in HISTORY_KEY], "name", "rating", "date", "added_at",
-        F.coalesce("stored", F.lit(False)).alias("stored"), "set", "updated", F.coalesce("touched", F.lit(False)).alias("touched"))
-    newest = Window.partitionBy(*HISTORY_KEY).orderBy(F.desc("added_at"), F.desc("rating"), F.desc("date"))
+        *[F.coalesce(f"w.{k}", f"e.{k}").alias(k) for k in HISTORY_KEY], "name", "rating", "rest",
+        F.col("rest").isNotNull().alias("stored"), "set", "updated", F.coalesce("touched", F.lit(False)).alias("touched"))
+    newest = Window.partitionBy(*HISTORY_KEY).orderBy(F.desc("rest.added_at"), F.desc("rating"), F.desc("rest.date"), F.desc("rest"))
     one = both.withColumn("_n", F.row_number().over(newest)).filter(~F.col("touched") | (F.col("_n") == 1))
     # Without an ADD or DELETE, the key exists if it is stored.
     exists = F.when(F.col("set").isNotNull(), F.col("set.event_type") == "ADD").otherwise(F.col("stored"))
@@ -87,15 +89,19 @@ def applied_changes(watch: DataFrame, events: DataFrame) -> DataFrame:
     new = F.when(exists, rating)
     change = (F.when(F.col("stored") & ~exists, "DELETE").when(~F.col("stored") & exists, "ADD")
               .when(F.col("stored") & exists & ~new.eqNullSafe(F.col("rating")), "UPDATE_RATING"))
+    told = {"date": F.col("set.date"), "imdb_id": F.col("set.imdb_id"),
+            "added_at": F.date_format("set.at.event_ts", "yyyy-MM-dd'T'HH:mm:ss")}
+    fresh = F.struct(*[told.get(c, F.lit(None)).cast(watch.schema[c].dataType).alias(c) for c in others])
     return one.filter(F.col("stored") | exists).select(
         "user_id", F.when(F.col("touched"), F.col("tname")).otherwise(F.col("name")).alias("name"), "year",
         F.when(F.col("touched"), new).otherwise(F.col("rating")).alias("rating"),
-        F.when(F.col("stored"), F.col("rating")).alias("old_rating"), "date", F.when(F.col("touched"), change).alias("change"))
+        F.when(F.col("stored"), F.col("rating")).alias("old_rating"), F.col("rest.date").alias("date"),
+        F.when(F.col("touched"), change).alias("change"), F.when(F.col("stored"), F.col("rest")).otherwise(fresh).alias("rest"))
 
 
 def remaining(changes: DataFrame) -> DataFrame:
-    """The watch history after the changes."""
-    return changes.filter(~F.col("change").eqNullSafe(F.lit("DELETE"))).select("user_id", "name", "year", "rating")
+    """The watch history after the changes, with all its columns."""
+    return changes.filter(~F.col("change").eqNullSafe(F.lit("DELETE"))).select("user_id", "name", "year", "rating", "rest.*")
 
 
 def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:

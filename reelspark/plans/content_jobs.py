@@ -14,11 +14,13 @@ from reelspark.operators import quiz as Q
 from reelspark.operators import reviews as R
 from reelspark.operators import showtimes as SH
 from reelspark.session import new_run_dir
-from reelspark.sources.stored import replace_table, stored_table
+from reelspark.sources.stored import PartedTable, replace_table, stored_table
 from reelspark.sources.tables import read_table, table_path
 from reelspark.streaming.state import UpdateLog, run_available_now
 
 TODAY = "2025-11-30"
+#: Parts of the stored comment table.
+COMMENT_PARTS = 64
 
 
 # ---- comments -------------------------------------------------------------
@@ -36,8 +38,14 @@ def comment_admission(spark, base_dir):
 
 
 def comment_upsert(spark, base_dir, out_dir: str | None = None):
-    """The comment table with one row per comment."""
-    return replace_table(CM.stored_comments(_comments(spark, base_dir)), out_dir, "comments")
+    """Merge the fetched comments into the stored comment table, which has one row per comment.
+
+    Scores that are stored stay. Running it again with the same comments changes nothing.
+    """
+    fetched = CM.stored_comments(_comments(spark, base_dir))
+    table = PartedTable(fetched.limit(0), out_dir, "comments", F.pmod(F.xxhash64("source", "comment_key"), F.lit(COMMENT_PARTS)))
+    table.change(fetched, lambda stored: CM.merge_scores(stored, fetched))
+    return table.rows()
 
 
 def pending_sentiment(spark, base_dir):
@@ -160,8 +168,15 @@ def _quiz_items(spark, base_dir):
 
 
 def quiz_upsert(spark, base_dir, out_dir: str | None = None):
-    """The quiz table with the latest generation of each item."""
-    return replace_table(_quiz_items(spark, base_dir), out_dir, "quiz_items")
+    """Merge generated items into the stored quiz table, which has the latest generation of each item.
+
+    Only days with new or changed items are written. How many there are is stored as quiz_changes.
+    """
+    out, items = out_dir or new_run_dir(spark, "quiz"), _quiz_items(spark, base_dir)
+    table = PartedTable(items.limit(0), out, "quiz_items", F.col("quiz_date"))
+    changed = table.change(items, lambda stored: Q.merge_items(stored, items)[0])
+    replace_table(changed.agg(F.count("*").alias("changed")), out, "quiz_changes")
+    return table.rows()
 
 
 def quiz_gate(spark, base_dir):

@@ -11,8 +11,8 @@ from reelspark.operators import user_stats as U
 from reelspark.operators import watch as W
 from reelspark.plans.stream_jobs import user_stats_stream
 from reelspark.session import new_run_dir
-from reelspark.sources.events import decode
-from reelspark.sources.stored import replace_table
+from reelspark.sources.events import decode, publish
+from reelspark.sources.stored import PartedTable, by_user, replace_table
 from reelspark.sources.tables import read_table
 
 WATCH_COLUMNS = ["user_id", "name", "year", "rating", "date", "imdb_id", "added_at"]
@@ -74,8 +74,14 @@ def user_best_rated_people(spark, base_dir):
 
 
 def user_affinity_recompute(spark, base_dir, out_dir: str | None = None):
-    """The flat affinity table of all users, which replaces the stored one."""
-    return replace_table(U.user_affinities(_watch(spark, base_dir), _films_any(spark, base_dir)), out_dir, "affinities")
+    """The flat affinity table of all users, which replaces the stored one.
+
+    Also stores the viewers with the time at which their statistics were rebuilt.
+    """
+    out = out_dir or new_run_dir(spark, "affinities")
+    found = _replace_all(U.user_affinities(_watch(spark, base_dir), _films_any(spark, base_dir)), out, "affinities")
+    _stamp_statistics(spark, base_dir, found.select("user_id").distinct(), out)
+    return found
 
 
 def user_vs_public_rating(spark, base_dir):
@@ -114,45 +120,79 @@ def _imported(spark, base_dir):
     return W.rating_upload_import(read_table(spark, base_dir, "rating_uploads"))
 
 
+def _history(spark, base_dir, out: str) -> PartedTable:
+    """The stored watch history: what earlier jobs made of it in ``out``, or else the watch_log table."""
+    return PartedTable(read_table(spark, base_dir, "watch_log"), out, "watch_log", by_user())
+
+
+def _replace_users(rows: DataFrame, users: DataFrame, out: str, name: str) -> None:
+    """Put the users' new rows in the place of their old ones in a stored table; other users keep theirs."""
+    table = PartedTable(rows.limit(0), out, name, by_user())
+    table.change(users, lambda old: old.join(users, "user_id", "left_anti").unionByName(rows))
+
+
+def _replace_all(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Replace all rows of a table that is stored by user; parts that stay equal aren't written."""
+    table = PartedTable(rows.limit(0), out, name, by_user())
+    table.change(None, lambda old: rows)
+    return table.rows()
+
+
+def _stamp_statistics(spark, base_dir, users: DataFrame, out: str) -> None:
+    """Store the viewers with the time at which the statistics of ``users`` were rebuilt."""
+    time = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")
+    new = users.select("user_id", F.lit(True).alias("_new"))
+    PartedTable(read_table(spark, base_dir, "viewers"), out, "viewers", by_user()).change(users, lambda old: old.join(
+        new, "user_id", "left").withColumn("stats_updated_at", F.when(F.col("_new"), time).otherwise(F.col("stats_updated_at"))).drop("_new"))
+
+
 def rating_upload_import(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
     """Each user's latest valid ratings file as that user's history.
 
-    Stores the imported rows, the watch history with them in the place of the
-    users' older rows, the users' rebuilt affinities, and one BULK_IMPORT
-    message for each imported line.
+    Puts the rows in the place of the users' older ones in the stored history,
+    rebuilds the users' stored statistics and affinities, and appends one
+    BULK_IMPORT message for each imported line to the stored event log. Other
+    users' rows stay as they are.
     """
     out = out_dir or new_run_dir(spark, "rating_upload")
     imported = replace_table(_imported(spark, base_dir), out, "imported_ratings")
-    watch = replace_table(W.replace_user_history(_watch(spark, base_dir), imported, now), out, "watch_log")
-    own = watch.join(imported.select("user_id").distinct(), "user_id", "left_semi")
-    replace_table(U.user_affinities(own, _films_any(spark, base_dir)), out, "affinities")
-    replace_table(W.bulk_import_messages(imported, now), out, "messages")
+    users, history = imported.select("user_id").distinct(), _history(spark, base_dir, out)
+    history.change(users, lambda old: W.replace_user_history(old, imported, now))
+    own = history.rows().join(users, "user_id", "left_semi")
+    _replace_users(U.user_affinities(own, _films_any(spark, base_dir)), users, out, "affinities")
+    _replace_users(U.user_records(own, _films_any(spark, base_dir), _films_titled(spark, base_dir)), users, out, "user_stats")
+    _stamp_statistics(spark, base_dir, users, out)
+    publish(W.bulk_import_messages(imported, now), f"{out}/messages")
     return imported
 
 
 def watch_changes_apply(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
     """The watch history after all add, rating-update and delete events.
 
-    Stores the new history, and messages for deleted rows and for ratings that
-    really changed.
+    Changes the stored history, and appends messages for deleted rows and for
+    ratings that really changed to the stored event log.
     """
     out = out_dir or new_run_dir(spark, "watch_changes")
-    watch = read_table(spark, base_dir, "watch_log", ["user_id", "name", "year", "rating", "date", "added_at"])
-    changes = replace_table(W.applied_changes(watch, decode(read_table(spark, base_dir, "movie_events"))), out, "changes")
+    history, events = _history(spark, base_dir, out), decode(read_table(spark, base_dir, "movie_events"))
+    changes = replace_table(W.applied_changes(history.rows(), events), out, "changes")
     gone = F.col("change") == "DELETE"
-    told = changes.filter(F.col("change").isin("DELETE", "UPDATE_RATING")).select(
+    changed = changes.filter("change IS NOT NULL")
+    told = changed.filter("change <> 'ADD'").select(
         "user_id", "name", "year", F.col("change").alias("event_type"), F.when(gone, F.col("old_rating")).otherwise(F.col("rating")).alias("rating"),
         F.when(~gone, F.col("old_rating")).alias("old_rating"), F.when(~gone, F.col("rating")).alias("new_rating"), "date")
-    replace_table(W.change_messages(told, now), out, "messages")
-    return replace_table(W.remaining(changes), out, "watch_log")
+    publish(W.change_messages(told, now), f"{out}/messages")
+    after = W.remaining(changes)
+    history.change(changed, lambda old: after)
+    return history.rows().select("user_id", "name", "year", "rating")
 
 
 def upload_change_events(spark, base_dir, out_dir: str | None = None, now: str = MESSAGE_TIME):
-    """The events between the stored history and each user's newly uploaded ratings; stores their messages."""
+    """The events between the stored history and each user's newly uploaded ratings; appends their messages to the stored log."""
+    out = out_dir or new_run_dir(spark, "upload_changes")
     new = _imported(spark, base_dir).withColumn("at", F.format_string("%020d", F.col("line_no")))
-    events = replace_table(W.history_changes(_watch(spark, base_dir).withColumn("at", F.col("added_at")), new),
-                           out_dir, "history_changes")
-    replace_table(W.change_messages(events, now), out_dir, "messages")
+    old = _history(spark, base_dir, out).rows().withColumn("at", F.col("added_at"))
+    events = replace_table(W.history_changes(old, new), out, "history_changes")
+    publish(W.change_messages(events, now), f"{out}/messages")
     return events
 
 
@@ -175,11 +215,9 @@ def user_stats_rebuild(spark, base_dir, out_dir: str | None = None):
     Also stores the viewers with the time at which their statistics were rebuilt.
     """
     out = out_dir or new_run_dir(spark, "user_stats")
-    records = replace_table(U.user_records(_watch(spark, base_dir), _films_any(spark, base_dir), _films_titled(spark, base_dir)),
-                            out, "user_stats")
-    viewers, rebuilt = read_table(spark, base_dir, "viewers"), records.select("user_id", F.lit(True).alias("_new"))
-    time = F.when(F.col("_new"), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")).otherwise(F.col("stats_updated_at"))
-    replace_table(viewers.join(rebuilt, "user_id", "left").withColumn("stats_updated_at", time).drop("_new"), out, "viewers")
+    records = _replace_all(U.user_records(_watch(spark, base_dir), _films_any(spark, base_dir), _films_titled(spark, base_dir)),
+                           out, "user_stats")
+    _stamp_statistics(spark, base_dir, records.select("user_id"), out)
     return records
 
 

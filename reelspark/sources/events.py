@@ -99,3 +99,13 @@ def decode(messages: DataFrame) -> DataFrame:
         *[F.col(f"e.movie.{f.name}").alias(f.name) for f in MOVIE_SCHEMA.fields],
         iso_instant(F.col("e.timestamp")).cast("timestamp").alias("event_ts"),
         F.col("broker_ts").cast("timestamp").alias("broker_ts"))
+
+
+def publish(messages: DataFrame, log_path: str) -> None:
+    """Append messages (key, value) to the log in ``log_path``, a folder that read_log_stream can follow."""
+    spark = messages.sparkSession
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(log_path).agg(F.max("msg_id")).first()[0] if _is_dir(spark, log_path) else None
+    (messages.select((F.monotonically_increasing_id() + (last or 0) + 1).alias("msg_id"), F.lit(0).alias("topic_partition"),
+                     F.col("key").alias("msg_key"), F.col("value").alias("payload"),
+                     F.current_timestamp().cast("timestamp_ntz").alias("broker_ts"))
+     .write.mode("append").parquet(log_path))

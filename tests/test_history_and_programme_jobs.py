@@ -58,22 +58,21 @@ def test_upload_events_turn_the_old_history_into_the_new_one(spark, base, tmp_pa
         else:
             state[key] = int(e.rating)
     assert state == want and len(events)
-    told = stored_table(spark, str(tmp_path), "messages")
-    messages = told.select(F.monotonically_increasing_id().alias("msg_id"), F.current_timestamp().alias("broker_ts"), F.col("value").alias("payload"))
-    assert decode(messages).filter("event_ts IS NOT NULL").count() == len(events)
+    assert decode(spark.read.parquet(str(tmp_path / "messages"))).filter("event_ts IS NOT NULL").count() == len(events)
 
 
 @BASES
 def test_stored_tables_are_replaced_by_equal_ones(spark, base, tmp_path):
     out = str(tmp_path)
     for job, name in ((catalog_jobs.catalog_load, "catalogue"), (content_jobs.showtimes_latest, "programme"),
-                      (content_jobs.review_import, "reviews"), (user_jobs.watch_changes_apply, "watch_log")):
+                      (content_jobs.review_import, "reviews")):
         first = rows(job(spark, base, out_dir=out))
         job(spark, base, out_dir=out)
         assert rows(stored_table(spark, out, name)) == first
         assert len(os.listdir(f"{out}/{name}")) == 2
-    for r in stored_table(spark, out, "messages").limit(50).collect():
-        movie = json.loads(r.value)["movie"]
+    user_jobs.watch_changes_apply(spark, base, out_dir=out)
+    for r in spark.read.parquet(f"{out}/messages").limit(50).collect():
+        movie = json.loads(r.payload)["movie"]
         assert movie.get("old_rating") != movie.get("new_rating") or "new_rating" not in movie
 
 
