@@ -178,10 +178,6 @@ def flatten_comment_payloads(polls: DataFrame, wanted: int = 5, min_length: int
             .select("poll_id", "video_url", "comment_id", "author", "published_at", "clean_text", "fetched_at"))
 
 
-RELEASES_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
-    T.StructField("release_date", T.StringType())])))])
-
 VIDEOS_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()), T.StructField("site", T.StringType()),
     T.StructField("type", T.StringType())])))])
@@ -189,18 +185,20 @@ VIDEOS_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType(
 WATCH_URL = "https://www.youtube.com/watch?v="
 
 
-def first_release_next_month(payloads: DataFrame, today: str, json_col: str = "payload") -> DataFrame:
-    """Per upcoming-releases payload, the first listed film released next month.
+def first_release_next_month(payloads: DataFrame, today: str) -> DataFrame:
+    """(movie_id, title, release_date): of the listed new releases, the first that comes out in the month after ``today``'s.
 
-    Entries keep their list order; entries without a parseable date are skipped.
+    The list is made of the responses that weren't asked for a film (null
+    film_id), in order of payload_id. Entries without a valid date are skipped.
     """
+    entry = F.from_json("payload", "id long, title string, release_date string")
+    date = F.to_date(F.try_to_timestamp("release_date", F.lit("yyyy-MM-dd")))
     nxt = F.add_months(F.trunc(F.lit(today).cast("date"), "MM"), 1)
-    items = F.from_json(json_col, RELEASES_SCHEMA)["results"]
-    hit = F.filter(items, lambda r: F.coalesce(
-        F.trunc(F.to_date(F.try_to_timestamp(r["release_date"])), "MM") == nxt, F.lit(False)))
-    rest = [c for c in payloads.columns if c != json_col]
-    return payloads.select(*rest, F.get(hit, 0)["id"].alias("film_id"), F.get(hit, 0)["title"].alias("title"),
-                           F.get(hit, 0)["release_date"].alias("release_date"))
+    listed = payloads.filter("film_id IS NULL AND json_object_keys(payload) IS NOT NULL").select("payload_id", entry.alias("e")) \
+        .select("payload_id", F.col("e.id").alias("movie_id"), "e.title", F.col("e.release_date").alias("release_date")) \
+        .filter(F.col("release_date").rlike(r"^\d{4}-\d{2}-\d{2}$")).withColumn("release_date", date)
+    return (listed.filter(F.trunc("release_date", "MM") == nxt).orderBy("payload_id").limit(1)
+            .select("movie_id", "title", "release_date"))
 
 
 def first_trailer(payloads: DataFrame, json_col: str = "payload") -> DataFrame:

@@ -29,3 +29,8 @@ def catalog_enrich_from_upload(spark, base_dir, out_dir=None):
 def comment_payload_flatten(spark, base_dir, wanted: int = 5):
     """The first admitted comments of each poll of the comment interface."""
     return I.flatten_comment_payloads(read_table(spark, base_dir, "comment_polls"), wanted)
+
+
+def next_month_release(spark, base_dir, today: str = "2025-11-30"):
+    """The first listed new release of next month, whose trailer comments are followed from then on."""
+    return I.first_release_next_month(read_table(spark, base_dir, "film_payloads"), today)

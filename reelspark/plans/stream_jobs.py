@@ -238,6 +238,28 @@ def daily_trend_batch(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.sum(E.play_delta()).cast("bigint").alias("net")).filter(F.col("net") != 0))
 
 
+def viewing_sessions(spark: SparkSession, base_dir: str, run_dir: str | None = None, log_path: str | None = None,
+                     lateness: str = "4 days 1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each user's sessions, from the event log read as a stream.
+
+    Spark keeps open sessions as state and writes a session once no message of
+    ``lateness`` or less can change it any more; with the same ``run_dir``, a
+    later run goes on from there. Sessions that may still grow are worked out
+    from the messages after each user's last written session.
+    """
+    run, path = run_dir or new_run_dir(spark, "viewing_sessions"), log_path or table_path(base_dir, "movie_events")
+    actions = E.user_actions(S.decode(S.read_log_stream(spark, path, max_files_per_trigger)))
+    sessions = E.viewing_sessions(actions.withWatermark("event_ts", lateness))
+    query = (sessions.writeStream.outputMode("append").format("parquet").option("path", f"{run}/sessions")
+             .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    closed = spark.read.schema(sessions.schema).parquet(f"{run}/sessions")
+    last = closed.groupBy("user_id").agg(F.max("session_end").alias("_last"))
+    rest = (E.user_actions(S.decode(S.read_log(spark, path))).join(last, "user_id", "left")
+            .filter(F.col("_last").isNull() | (F.col("event_ts") > F.col("_last"))))
+    return closed.unionByName(E.viewing_sessions(rest))
+
+
 # ---- batch views over the decoded log ------------------------------------
 
 def user_history_recent(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:

@@ -105,14 +105,13 @@ def test_film_cards_and_prefilter(spark):
 def test_release_and_trailer_payloads(spark):
     from reelspark.operators.imports import first_release_next_month, first_trailer
     # Made-up film-database payloads.
-    rel = spark.createDataFrame([
-        (1, '{"results": [{"id": 1, "title": "Now", "release_date": "2025-11-20"},'
-            '{"id": 2, "title": "NoDate", "release_date": null},'
-            '{"id": 3, "title": "Next", "release_date": "2025-12-05"},'
-            '{"id": 4, "title": "Later", "release_date": "2025-12-01"}]}'),
-        (2, '{"results": [{"id": 5, "title": "Bad", "release_date": "soon"}]}')], "page int, payload string")
-    got = {r.page: (r.film_id, r.title) for r in first_release_next_month(rel, "2025-11-30").collect()}
-    assert got == {1: (3, "Next"), 2: (None, None)}
+    listed = [(4, "Later in the list", "2025-12-01"), (1, "Now", "2025-11-20"), (2, "No date", None), (3, "Next", "2025-12-05"),
+              (5, "Bad", "soon"), (6, "Bad day", "2025-12-40")]
+    rows = [(9 - k, None, f'{{"id": {k}, "title": "{t}", "release_date": {"null" if d is None else chr(34) + d + chr(34)}}}') for k, t, d in listed]
+    rows += [(1, None, '{"id": 7, "rele'), (2, None, None), (0, "f1", '{"id": 8, "title": "Asked for", "release_date": "2025-12-02"}')]
+    rel = spark.createDataFrame(rows, "payload_id long, film_id string, payload string")
+    assert [(r.movie_id, str(r.release_date)) for r in first_release_next_month(rel, "2025-11-30").collect()] == [(4, "2025-12-01")]
+    assert first_release_next_month(rel, "2025-12-31").isEmpty()
     vids = spark.createDataFrame([
         (1, '{"results": [{"key": "a", "site": "Vimeo", "type": "Trailer"},'
             '{"key": "b", "site": "YouTube", "type": "Teaser"}, {"key": "c", "site": "YouTube", "type": "Trailer"}]}'),
