@@ -300,8 +300,9 @@ FROM r WHERE position BETWEEN 1 AND 20
 
 
 def affinity_genre_share(spark, base_dir):
-    """Genre shares as the statistics view reads them from the affinity table."""
-    return U.affinity_genre_share(user_affinity_recompute(spark, base_dir))
+    """Genre shares as the statistics view reads them from the affinities."""
+    return U.affinity_genre_share(U.user_affinities(_watch(spark, base_dir), _films_any(spark, base_dir)))
+
 
 COMMUNITY_MONTHLY_COUNTS_SQL = r"""
 WITH d AS (SELECT CAST(substr(date, 1, 4) AS INTEGER) AS y, CAST(substr(date, 6, 2) AS INTEGER) AS m
