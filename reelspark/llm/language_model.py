@@ -1,7 +1,7 @@
 """Scoring texts with a Katz backoff model of word sequences.
 
 The counts of words, of pairs of neighbouring words, and so on up to the order of
-the model are stored as tables, partitioned by word and by context. Counts up to 5
+the model are stored as tables, partitioned by their words. Counts up to 5
 are discounted after Good-Turing. What the discounts free in a context goes to the
 words not seen there, in proportion to their chances after the context without
 its first word, so each context's chances add up to 1.
@@ -9,6 +9,7 @@ its first word, so each context's chances add up to 1.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,13 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import in_fold, read, stored
+from reelspark.llm.common import Scratch, in_fold, read
 from reelspark.llm.words import word_hashes
 
 #: Numbers of the token that ends a text, and of what stands before its first word.
 END, START = 1, 2
-#: An odd factor that makes one number of the words of a context.
-MIX = 0x5851F42D4C957F2D
 #: Higher counts are trusted as they are.
 DISCOUNTED = 5
 
@@ -66,82 +65,103 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def tokens(docs: DataFrame, order: int, slices: int, part: int) -> DataFrame:
-    """doc_id, word, c2 to c<order>: each token whose previous word belongs to this slice of all words.
+class Numbers:
+    """Small numbers for the most frequent words; they make tables of word sequences small. Others keep their hash."""
+
+    def __init__(self, counted: DataFrame, size: int = 1 << 16):
+        top = counted.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(size).toPandas()["word"].to_numpy(np.int64)
+        self.order = np.argsort(top)
+        self.words = top[self.order]
+
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return words
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.order[at] + START + 1, words)
+
+    def column(self, counted: DataFrame) -> DataFrame:
+        def change(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                yield batch.assign(word=self(batch["word"].to_numpy(np.int64)))
+
+        return counted.mapInPandas(change, counted.schema)
+
+
+def places(k: int) -> list[str]:
+    """The columns of a context of k - 1 words; p1 stands right before the word in question."""
+    return [f"p{back}" for back in range(k - 1, 0, -1)]
 
-    c<k> is the context of order k, a number for the k - 1 words before the token.
-    """
-    names = [f"c{k}" for k in range(2, order + 1)]
 
+#: What tells one text from another: two rows may share a doc_id.
+TEXT = ["doc_id", "text_crc"]
+
+
+def tokens(docs: DataFrame, order: int, numbers: Numbers) -> DataFrame:
+    """doc_id, text_crc, the words before a token, and word: one row for each token."""
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [np.append(word_hashes(t).view(np.int64), END) for t in batch["text"]]
             sizes = np.array([len(w) for w in words], int)
             if len(sizes):
-                word = np.concatenate(words)
+                word = numbers(np.concatenate(words))
                 doc = np.repeat(np.arange(len(sizes)), sizes)
                 place = np.arange(len(word)) - (np.cumsum(sizes) - sizes)[doc]
-                own = np.flatnonzero(np.where(place > 0, np.roll(word, 1), START) % slices == part)
-                found = {"doc_id": batch["doc_id"].array.take(doc[own]), "word": word[own]}
-                context = np.zeros(len(own), np.int64)
-                for back, name in enumerate(names, 1):
-                    context = context * MIX + np.where(place[own] >= back, word[np.maximum(own - back, 0)], START)
-                    found[name] = context
-                yield pd.DataFrame(found)
+                crc = np.array([zlib.crc32((t or "").encode("utf-8", "replace")) for t in batch["text"]], np.int64)
+                found = {"doc_id": batch["doc_id"].array.take(doc), "text_crc": crc[doc]}
+                for back in range(order - 1, 0, -1):
+                    found[f"p{back}"] = np.where(place >= back, np.roll(word, back), START)
+                yield pd.DataFrame(found | {"word": word})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
-        .mapInPandas(find, ", ".join(f"{c} long" for c in ["doc_id", "word", *names]))
+        .mapInPandas(find, ", ".join(f"{c} long" for c in [*TEXT, *places(order), "word"]))
 
 
 class BackoffModel:
-    """The counts and factors of a model, in tables.
-
-    words: word, n. For each order from 2 and each slice of the contexts, grams:
-    context, word, n, word_n (the word's own count), lower (its chance after the
-    shorter context), and contexts: context, seen, unseen (factors of words that
-    were seen there or not). Slices go by the last word of a context, so a shorter
-    context is in the same slice. They are worked on one after the other, so that
-    only one is shuffled at a time.
+    """The chances and factors of a model, in tables.
+
+    words: word, n. For each order from 2, chances: the context's words, word,
+    word_n (the word's own count) and its chance after that context; and
+    contexts: the context's words and unseen, the factor of words that were not
+    seen there. The documents are read twice: for the words, and for the longest
+    sequences, which the shorter ones are counted from.
     """
 
-    def __init__(self, docs: DataFrame, order: int = 3, slices: int = 8):
-        self.order, self.slices = order, slices
-        self.words = stored(word_counts(docs), "words")
+    def __init__(self, docs: DataFrame, order: int = 3):
+        self.order, self.scratch = order, Scratch(docs.sparkSession, "language_model")
+        counted = self.scratch.put(word_counts(docs), "counted")
+        self.numbers = Numbers(counted)
+        self.words = self.scratch.put(self.numbers.column(counted), "words")
         self.tokens, self.types = self.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         self.word_shares = discounts(counts_of_counts(self.words))
         total = self.words.agg(F.sum(kept("n", self.word_shares))).first()[0] or 0.0
         # Unknown words are one more word; they get what the discounts free, at least a share of one token.
         self.unknown = max(1 - total / max(self.tokens, 1), 1 / (self.tokens + 1))
         self.scale = (1 - self.unknown) / total if total else 0.0
-        self.grams, self.shares, self.contexts = {}, {}, {}
+        counts = {}
+        for k in range(order, 1, -1):
+            longer = counts[k + 1].withColumnRenamed("n", "m") if k < order else \
+                tokens(docs, order, self.numbers).withColumn("m", F.lit(1).cast("long"))
+            counts[k] = self.scratch.put(longer.groupBy(*places(k), "word").agg(F.sum("m").alias("n")), f"counts{k}")
+        self.chances = {1: self.words.select("word", F.col("n").alias("word_n"), self.chance("n").alias("chance"))}
+        self.contexts = {}
         for k in range(2, order + 1):
-            self.grams[k] = [self.count(docs, k, part) for part in range(slices)]
-            often = [counts_of_counts(grams) for grams in self.grams[k]]
-            self.shares[k] = discounts({r: sum(o.get(r, 0) for o in often) for r in range(1, DISCOUNTED + 2)})
-            self.contexts[k] = [stored(self.factors(k, grams), "contexts") for grams in self.grams[k]]
-
-    def count(self, docs: DataFrame, k: int, part: int) -> DataFrame:
-        shorter = F.col(f"c{k - 1}") if k > 2 else F.lit(0).cast("long")
-        counted = tokens(docs, k, self.slices, part).groupBy(F.col(f"c{k}").alias("context"), shorter.alias("shorter"), "word") \
-            .agg(F.count("*").alias("n"))
+            self.weigh(k, counts[k])
+
+    def weigh(self, k: int, counts: DataFrame) -> None:
+        """Turn the counts of sequences of k words into chances and factors."""
+        context, shares = places(k), discounts(counts_of_counts(counts))
         # Whatever was seen after a context was also seen after the shorter one.
-        lower = self.known(k - 1, part).withColumnsRenamed({"context": "shorter", "chance": "lower"})
-        found = counted.join(lower, ["shorter", "word"]).select("context", "word", "n", "word_n", "lower")
-        # A context's words lie together, which makes the table small; frequent contexts are split.
-        return stored(found.hint("rebalance", "context").sortWithinPartitions("context", "word"), "grams")
-
-    def factors(self, k: int, grams: DataFrame) -> DataFrame:
-        sums = grams.groupBy("context").agg(F.sum("n").alias("n"), F.sum(kept("n", self.shares[k])).alias("kept"),
-                                            F.sum("lower").alias("lower"))
+        lower = self.chances[k - 1].withColumnRenamed("chance", "lower")
+        grams = self.scratch.put(counts.join(lower, [*places(k - 1), "word"]), f"grams{k}")
+        self.scratch.remove(f"counts{k}")
         free = F.greatest(1 - F.col("kept") / F.col("n"), 1 / (F.col("n") + 1))
-        return sums.select("context", ((1 - free) / F.col("kept")).alias("seen"), (free / (1 - F.col("lower"))).alias("unseen"))
-
-    def known(self, k: int, part: int) -> DataFrame:
-        """context, word, word_n, chance: what was seen in sequences of k words. Single words have the context 0."""
-        if k == 1:
-            return self.words.select(F.lit(0).cast("long").alias("context"), "word", F.col("n").alias("word_n"), self.chance("n").alias("chance"))
-        chance = F.col("seen") * kept("n", self.shares[k])
-        return self.grams[k][part].join(self.contexts[k][part], "context").select("context", "word", "word_n", chance.alias("chance"))
+        sums = grams.groupBy(*context).agg(F.sum("n").alias("n"), F.sum(kept("n", shares)).alias("kept"), F.sum("lower").alias("lower"))
+        factors = self.scratch.put(sums.select(
+            *context, ((1 - free) / F.col("kept")).alias("seen"), (free / (1 - F.col("lower"))).alias("unseen")), f"contexts{k}")
+        self.contexts[k] = factors.select(*context, "unseen")
+        self.chances[k] = self.scratch.put(grams.join(factors, context).select(
+            *context, "word", "word_n", (F.col("seen") * kept("n", shares)).alias("chance")), f"chances{k}")
+        self.scratch.remove(f"grams{k}")
 
     def chance(self, n: str) -> Column:
         """A word's chance without context, by its count; null is the count of unknown words."""
@@ -152,39 +172,35 @@ class BackoffModel:
         return F.log10((F.coalesce(n, F.lit(0)) + 0.1) / (self.tokens + 0.1 * (self.types + 1)))
 
 
-SUMS = ["n_tokens", "n_known", "base_score", "score"]
-
-
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     """The log10 probability of each whole text under the model and under smoothed word counts.
 
     Needs doc_id and text; other columns are ignored. A null text is empty: it
-    has the end token only. Rows with the same doc_id are scored together.
+    has the end token only. Each row is scored on its own, also if rows share a doc_id.
     """
-    rows = []
-    for part in range(model.slices):
-        asked = tokens(docs, model.order, model.slices, part).withColumn("weight", F.lit(0.0))
-        for k in range(model.order, 1, -1):
-            context, rest = f"c{k}", [c for c in asked.columns if c != "doc_id"]
-            found = asked.join(model.known(k, part).withColumnRenamed("context", context), [context, "word"], "left")
-            # What was never seen is kept for the next step, at most as many as the text has words.
-            new = F.when(F.col("chance").isNull(), F.struct(*rest))
-            token = F.when(F.col("chance").isNotNull(), F.col("weight") + F.log10("chance"))
-            summed = stored(found.groupBy("doc_id").agg(
-                F.count("chance").alias("n_tokens"), F.count("chance").alias("n_known"),
-                F.sum(F.when(F.col("chance").isNotNull(), model.plain("word_n"))).alias("base_score"),
-                F.sum(token).alias("score"), F.collect_list(new).alias("new")), "scores")
-            rows.append(summed.select("doc_id", *SUMS))
-            # Back off to the shorter context, weighted if this one was seen.
-            factors = model.contexts[k][part].select(F.col("context").alias(context), F.log10("unseen").alias("unseen"))
-            asked = summed.select("doc_id", F.inline("new")).join(factors, context, "left") \
-                .withColumn("weight", F.col("weight") + F.coalesce("unseen", F.lit(0.0))).drop(context, "unseen")
-        token = F.col("weight") + F.log10(model.chance("n"))
-        rows.append(asked.join(model.words, "word", "left").select(
-            "doc_id", F.lit(1).cast("long").alias("n_tokens"), F.col("n").isNotNull().cast("long").alias("n_known"),
-            model.plain("n").alias("base_score"), token.alias("score")))
-    total = reduce(DataFrame.unionByName, rows).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in SUMS])
-    return total.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    scratch, found = Scratch(docs.sparkSession, "scores"), []
+    asked = tokens(docs, model.order, model.numbers).withColumn("weight", F.lit(0.0))
+    for k in range(model.order, 1, -1):
+        context, missed = places(k), F.col("chance").isNull()
+        # Of a token whose chance is found, only that is stored; the others go on to the shorter context.
+        rest = [F.when(missed, F.col(c)).alias(c) for c in [*context, "word"]]
+        met = scratch.put(asked.join(model.chances[k], [*context, "word"], "left").select(
+            *TEXT, *rest, (F.col("word") == END).alias("last"), "word_n",
+            F.when(missed, F.col("weight")).otherwise(F.col("weight") + F.log10("chance")).alias("weight"),
+            missed.alias("missed")), f"order{k}")
+        found.append(met.where("not missed").select(*TEXT, "last", "word_n", F.col("weight").alias("score")))
+        asked = met.where("missed").select(*TEXT, *context, "word", "weight").join(model.contexts[k], context, "left") \
+            .withColumn("weight", F.col("weight") + F.coalesce(F.log10("unseen"), F.lit(0.0))).drop(context[0], "unseen")
+    found.append(asked.join(model.words.withColumnRenamed("n", "word_n"), "word", "left").select(
+        *TEXT, (F.col("word") == END).alias("last"), "word_n", (F.col("weight") + F.log10(model.chance("word_n"))).alias("score")))
+    summed = reduce(DataFrame.unionByName, found).groupBy(*TEXT).agg(
+        F.count_if("last").alias("rows"), F.count("*").alias("n_tokens"), F.count("word_n").alias("n_known"),
+        F.sum(model.plain("word_n")).alias("base_score"), F.sum("score").alias("score"))
+    # Each text has one end; equal rows were summed together.
+    each = [(F.col(c) / F.col("rows")).cast(t).alias(c) for c, t in
+            [("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")]]
+    return summed.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows"))) \
+        .select("doc_id", *each, F.lit(model.tokens).cast("long").alias("train_tokens"))
 
 
 def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,12 +45,20 @@ def test_scores_equal_the_plain_model(spark, order):
     train = ["a b a b a c", "A b\nd e", "b b b a a a a a a a", "c", "", None, "a b a b a c", "x y z " * 3]
     texts = [*train, "new words here", "a new b", "c a b d"]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, n int")
-    model = BackoffModel(docs.where(f"doc_id < {len(train)}"), order, slices=2)
+    model = BackoffModel(docs.where(f"doc_id < {len(train)}"), order)
     found = [r["score"] for r in score(docs, model).orderBy("doc_id").collect()]
     assert found == pytest.approx(plain_scores(train, texts, order))
     assert score(docs.limit(0), model).count() == 0
 
 
+def test_rows_that_share_an_id_are_scored_one_by_one(spark):
+    rows = [(1, "a b a"), (1, "a b a"), (1, "b"), (None, "b"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r["doc_id"], r["n_tokens"], round(r["score"], 9)) for r in score(docs, BackoffModel(docs)).collect()]
+    assert sorted(n for _, n, _ in found) == [1, 2, 2, 4, 4]
+    assert len(set(found)) == 4 and len({s for _, n, s in found if n == 2}) == 1
+
+
 def test_without_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = BackoffModel(docs.limit(0))
