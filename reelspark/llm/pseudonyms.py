@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+import secrets
+import unicodedata
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.common import read
+from reelspark.llm.common import prepare, read
 
 DIGITS, SMALL, LARGE = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -43,6 +46,16 @@ class Permutation:
                 return value
 
 
+@cache
+def alphabet(character: str) -> str:
+    """The characters that may take this one's place: those of its kind among its 256 neighbours in Unicode."""
+    for own in (DIGITS, SMALL, LARGE):
+        if character in own:
+            return own
+    first, kind = ord(character) & ~255, unicodedata.category(character)
+    return "".join(c for c in map(chr, range(max(first, 128), first + 256)) if unicodedata.category(c) == kind)
+
+
 def refill(text: str, characters: str) -> str:
     """Put the characters in the places of the letters and digits of text."""
     new = iter(characters)
@@ -50,8 +63,8 @@ def refill(text: str, characters: str) -> str:
 
 
 def spell(text: str, permute: Permutation, kind: str) -> str:
-    """Permute letters and digits, each within its own kind of character."""
-    sets = [next(s for s in (DIGITS, SMALL, LARGE) if c in s) for c in text]
+    """Permute characters, each within its own alphabet."""
+    sets = [alphabet(c) for c in text]
     value, size = 0, 1
     for c, s in zip(text, sets):
         value, size = value * len(s) + s.index(c), size * len(s)
@@ -137,16 +150,33 @@ def day(text: str, permute: Permutation) -> str | None:
     return refill(text, new if year_first else new[6:] + new[4:6] + new[:4])
 
 
-def email(text: str, permute: Permutation) -> str:
-    """The domain and any letters outside a-z stay."""
-    name, domain = text.split("@")
-    plain = "".join(c for c in name if c.isascii() and c.isalnum())
-    new = iter(spell(plain, permute, "email " + domain.lower())) if plain else iter("")
-    return "".join(next(new) if c.isascii() and c.isalnum() else c for c in name) + "@" + domain
+NAME_SIGNS = "._+%-"
+DOMAIN = re.compile(r"@(?:[\w-]++\.)+[^\W\d_]{2,}")
+#: Longer names than the standard allows are permuted in parts, each together with its place.
+LONGEST_NAME = 64
+
+
+def emails(text: str) -> Iterator[tuple[int, int, int]]:
+    """Where each address begins, where its @ stands and where it ends. Names are read backwards from the @."""
+    end = 0
+    for domain in DOMAIN.finditer(text):
+        start = domain.start()
+        while start > end and (text[start - 1] in NAME_SIGNS or unicodedata.category(text[start - 1])[0] in "LMN"):
+            start -= 1
+        if start < domain.start():
+            end = domain.end()
+            yield start, domain.start(), end
+
+
+def email(name: str, domain: str, permute: Permutation) -> str:
+    """The name's letters and digits in any script are replaced; the domain stays."""
+    plain = "".join(c for c in name if c not in NAME_SIGNS)
+    parts = range(0, len(plain), LONGEST_NAME)
+    new = iter("".join(spell(plain[k:k + LONGEST_NAME], permute, f"email {k} {domain.lower()}") for k in parts))
+    return "".join(c if c in NAME_SIGNS else next(new) for c in name) + domain
 
 
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,}", email),
     "iban": (r"\b[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b", iban),
     "phone": (r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\w)\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\w)"
               r"|(?<!\w)\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?![\w])|(?<![\w.-])\d{3}(?P<p>[ .-])\d{3}(?P=p)\d{4}(?![\w-])", phone),
@@ -155,7 +185,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", address),
     "card": (r"(?<!\w)(?:\d{13,19}|\d{4}(?P<c>[ -])\d{4}(?P=c)\d{4}(?P=c)\d{4}|\d{4}(?P<a>[ -])\d{6}(?P=a)\d{5})(?!\w)", card),
 }
-"""For each kind of value: where it may stand, and its pseudonym, which is None if the value isn't valid."""
+"""For each kind of value other than e-mail addresses: where it may stand, and its pseudonym, which is None if the value isn't valid."""
 
 
 VALUES = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
@@ -180,14 +210,22 @@ class Pseudonymizer:
             found.append(kind)
             return value
 
-        return VALUES.sub(new, text), found
+        parts, end = [], 0
+        for start, at, after in emails(text):
+            parts += [VALUES.sub(new, text[end:start]), email(text[start:at], text[at:after], self.permute)]
+            found.append("email")
+            end = after
+        return "".join([*parts, VALUES.sub(new, text[end:])]), found
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace personal data in text; add pii_kinds, the kind of each value replaced, in order.
 
-    Other columns stay as they are. A null text stays null.
+    Other columns stay as they are, but for one named pii_kinds, which is replaced.
+    A null text stays null. Repeated rows stay, and get the same pseudonyms.
     """
+    prepare(docs.sparkSession)
+
     @F.pandas_udf("text string, kinds array<string>")
     def replace(text: pd.Series) -> pd.DataFrame:
         own = Pseudonymizer(key)
@@ -198,8 +236,15 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def session_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms; whoever runs the job sets spark.reelspark.pseudonymKey."""
-    return spark.conf.get("spark.reelspark.pseudonymKey", "unset")
+    """The secret of the pseudonyms, from spark.reelspark.pseudonymKey.
+
+    Where it is unset, the session draws a key of its own: values then stay
+    linked within the session only.
+    """
+    name = "spark.reelspark.pseudonymKey"
+    if not spark.conf.get(name, ""):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def pseudonymous_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 import re
+import time
 
 import pytest
 
-from reelspark.llm.pseudonyms import Permutation, Pseudonymizer, luhn, pseudonymize
+from reelspark.llm.pseudonyms import Permutation, Pseudonymizer, luhn, pseudonymize, session_key
 
 # Invented values in the formats of personal data.
 VALUES = {
@@ -55,6 +56,38 @@ def test_permutation_is_one_to_one():
         assert sorted(permute(k, size, "x") for k in range(size)) == list(range(size))
 
 
+def test_names_in_every_script_are_replaced():
+    # Invented addresses.
+    own = Pseudonymizer("k")
+    for name in ("иван", "Ζωή.7", "josé", "李伟", "अमित", "a_b"):
+        new, kinds = own.replace(f"to {name}@mail.example.com, x")
+        changed = new[3:].split("@")[0]
+        assert kinds == ["email"] and new.endswith("@mail.example.com, x") and len(changed) == len(name)
+        assert not any(a == b for a, b in zip(name, changed) if a not in "._") or changed != name
+        assert own.replace(new)[1] == ["email"]
+    two = own.replace("a.b@c.example.com-d.e@f.example.com")
+    assert two[1] == ["email", "email"]
+
+
+def test_time_grows_with_the_length_of_a_text():
+    own, start = Pseudonymizer("k"), time.monotonic()
+    for text in ("1" + "a" * 1_000_000, "0f" * 500_000, "@" * 500_000, "a@" * 300_000, "x@" + "a." * 400_000 + "1", "9-" * 400_000):
+        assert own.replace(text)[1] == []
+    assert own.replace("b" * 300_000 + "@example.com")[1] == ["email"]
+    assert time.monotonic() - start < 20
+
+
+def test_the_session_draws_a_key_unless_one_is_set(spark):
+    name = "spark.reelspark.pseudonymKey"
+    before = spark.conf.get(name, None)
+    spark.conf.unset(name)
+    drawn = session_key(spark)
+    assert len(drawn) == 64 and session_key(spark) == drawn
+    spark.conf.set(name, "own")
+    assert session_key(spark) == "own"
+    spark.conf.set(name, before) if before else spark.conf.unset(name)
+
+
 def test_rows(spark):
     rows = [(1, "mail an.42@example.com", "a"), (1, "mail an.42@example.com", "a"), (None, None, None), (3, "", "b"), (4, "x " * 60_000 + "1.2.3.4", "c")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, kinds string")
