@@ -22,9 +22,16 @@ def one_per_film(films: DataFrame, require_title: bool = True) -> DataFrame:
 
 def catalogue(films: DataFrame, require_title: bool = True) -> DataFrame:
     """Typed catalogue view with the derived columns every operator uses."""
-    return (one_per_film(films, require_title)
-            .withColumn("imdb_id", F.col("imdb_title_id"))
-            .withColumn("genres", split_list("genre")))
+    return film_rows(one_per_film(films, require_title))
+
+
+def film_rows(films: DataFrame) -> DataFrame:
+    """The same columns, with repeated rows.
+
+    Searches filter these first: the files are then read with the filter, and
+    only hits are shuffled when the repeated rows go.
+    """
+    return films.withColumn("imdb_id", F.col("imdb_title_id")).withColumn("genres", split_list("genre"))
 
 
 def load_catalogue(films: DataFrame) -> DataFrame:
@@ -50,7 +57,12 @@ def load_report(catalogue_table: DataFrame) -> DataFrame:
     return per_film.crossJoin(genres)  # both sides are single-row aggregates
 
 
-def browse(cat: DataFrame, genre: str | None = "Drama", year: int | None = None,
+def hits(films: DataFrame, condition: Column) -> DataFrame:
+    """The films with a title that meet the condition, each once."""
+    return one_per_film(film_rows(films).filter(condition))
+
+
+def browse(films: DataFrame, genre: str | None = "Drama", year: int | None = None,
            min_rating: float | None = 7.0, q: str | None = "la", page: int = 2,
            size: int = 20) -> DataFrame:
     """One page of the filtered catalogue, newest first, with the match total."""
@@ -70,21 +82,21 @@ def browse(cat: DataFrame, genre: str | None = "Drama", year: int | None = None,
             | F.coalesce(F.lower("original_title").startswith(lq), F.lit(False))
             | F.coalesce(F.lower("director").contains(lq), F.lit(False))
             | F.coalesce(F.lower("actors").contains(lq), F.lit(False)))
-    hits = cat.filter(cond).select("imdb_id", "title", "date_published", "votes")
+    found = hits(films, cond).select("imdb_id", "title", "date_published", "votes")
     order = [F.col("date_published").desc_nulls_last(), F.col("votes").desc_nulls_last(),
              F.col("imdb_id").asc()]
     lo = (page - 1) * size
     # Sorted limit with an offset: each task keeps at most page*size rows, so
     # no task ever holds the whole filtered set.
-    page_rows = hits.orderBy(*order).limit(lo + size).offset(lo)
+    page_rows = found.orderBy(*order).limit(lo + size).offset(lo)
     ranked = page_rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + lo)
-    total = hits.agg(F.count(F.lit(1)).alias("total"))
+    total = found.agg(F.count(F.lit(1)).alias("total"))
     return (ranked.crossJoin(total)  # the total is a one-row aggregate
             .select(F.col("position").cast("int").alias("position"), "imdb_id", "title",
                     "date_published", "votes", "total"))
 
 
-def title_prefix_search(cat: DataFrame, q: str = "the", limit: int = 20) -> DataFrame:
+def title_prefix_search(films: DataFrame, q: str = "the", limit: int = 20) -> DataFrame:
     lq = q.lower()
     cond = F.lit(False)
     for c in (F.lower("title"), F.lower("original_title"), norm_title("title"),
@@ -92,17 +104,17 @@ def title_prefix_search(cat: DataFrame, q: str = "the", limit: int = 20) -> Data
         cond = cond | F.coalesce(c.startswith(lq), F.lit(False))
     order = [F.col("date_published").desc_nulls_last(), F.col("votes").desc_nulls_last(),
              F.col("imdb_id").asc()]
-    top = cat.filter(cond).orderBy(*order).limit(limit)
+    top = hits(films, cond).orderBy(*order).limit(limit)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select("rank", "imdb_id", "title", "year",
                     F.when(starts_with_http("poster_url"), F.col("poster_url")).alias("poster")))
 
 
-def title_contains_search(cat: DataFrame, q: str = "night", year: int | None = None) -> DataFrame:
+def title_contains_search(films: DataFrame, q: str = "night", year: int | None = None) -> DataFrame:
     cond = F.coalesce(F.lower("title").contains(q.lower()), F.lit(False))
     if year is not None:
         cond = cond & (F.col("year") == year)
-    return cat.filter(cond).select("imdb_id", "title", "year")
+    return hits(films, cond).select("imdb_id", "title", "year")
 
 
 def genre_counts(cat: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ keys such as blockbuster titles).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,15 +50,27 @@ def normalized_keys(cat: DataFrame, attrs: list[str] = FILM_ATTRS) -> DataFrame:
     return _key_table(cat, [norm_title("title"), norm_title("original_title")], attrs)
 
 
-def resolve(df: DataFrame, name_col: str, cat: DataFrame, attrs: list[str] = FILM_ATTRS,
+class TitleKeys(NamedTuple):
+    """The catalogue's films by exact and by normalised title: where resolve() looks names up."""
+    exact: DataFrame
+    normalized: DataFrame
+
+
+def title_keys(cat: DataFrame, attrs: list[str] = FILM_ATTRS) -> TitleKeys:
+    return TitleKeys(exact_keys(cat, attrs), normalized_keys(cat, attrs))
+
+
+def resolve(df: DataFrame, name_col: str, cat: DataFrame | TitleKeys, attrs: list[str] = FILM_ATTRS,
             out: str = "film", kind_col: str | None = None) -> DataFrame:
     """Add struct column ``out`` with the resolved catalogue film (or null).
 
     Exact title or original title first; otherwise the normalised key, which
     must be non-empty. Optionally add ``kind_col`` = 'exact' / 'normalized'.
+    With title keys in the place of the catalogue, the film has their attributes.
     """
-    ex = exact_keys(cat, attrs).select(F.col("key").alias("_ek"), F.col("film").alias("_fx"))
-    nm = normalized_keys(cat, attrs).select(F.col("key").alias("_nk"), F.col("film").alias("_fn"))
+    keys = cat if isinstance(cat, TitleKeys) else title_keys(cat, attrs)
+    ex = keys.exact.select(F.col("key").alias("_ek"), F.col("film").alias("_fx"))
+    nm = keys.normalized.select(F.col("key").alias("_nk"), F.col("film").alias("_fn"))
     d = df.withColumn("_nkey", norm_title(name_col))
     d = d.join(ex, d[name_col] == ex["_ek"], "left")
     d = d.join(nm, d["_nkey"] == nm["_nk"], "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelspark.functions.dates import watch_date, year_month
-from reelspark.functions.text import norm_title, split_list, split_people, starts_with_http
+from reelspark.functions.text import is_blank, norm_title, split_list, split_people, starts_with_http
 from reelspark.operators.matching import resolve
 
 STARS = [1, 2, 3, 4, 5]
@@ -266,3 +266,22 @@ def user_records(watch: DataFrame, cat: DataFrame, titled: DataFrame) -> DataFra
     counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("directors", "actors")}
     lists = {c: F.coalesce(c, F.array().cast(out.schema[c].dataType)) for c in ("months", "top_years", "genres", "top_rated", "recent")}
     return out.withColumns(counts | lists)
+
+
+def film_audience(watch: DataFrame, cat: DataFrame, viewers: DataFrame) -> DataFrame:
+    """Per watched film its views, viewers, mean rating beside the public one, and the province with most viewers.
+
+    Rows are summed per film and user first, so a blockbuster costs one row for each viewer.
+    """
+    seen = resolve(watch.select("user_id", "name", "rating"), "name", cat, ["imdb_id", "avg_vote"]).filter("film.imdb_id IS NOT NULL")
+    per_user = seen.groupBy("film.imdb_id", "film.avg_vote", "user_id").agg(
+        F.count(F.lit(1)).alias("views"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"))
+    homes = viewers.groupBy("user_id").agg(F.min(F.when(~is_blank("province"), F.col("province"))).alias("province"))
+    per_province = per_user.join(homes, "user_id", "left").groupBy("imdb_id", "avg_vote", "province").agg(
+        F.count("user_id").alias("viewers"), *[F.sum(c).alias(c) for c in ("views", "stars", "rated")])
+    counted = F.col("province").isNotNull() & (F.col("viewers") > 0)
+    return per_province.groupBy("imdb_id", "avg_vote").agg(
+        F.sum("views").alias("views"), F.sum("viewers").alias("viewers"),
+        F.try_divide(F.sum("stars"), F.sum("rated")).cast("double").alias("avg_rating"),
+        F.min_by("province", F.when(counted, F.struct(-F.col("viewers"), "province"))).alias("top_province"),
+    ).select("imdb_id", "views", "viewers", "avg_rating", "avg_vote", "top_province")

@@ -19,10 +19,12 @@ from pyspark.sql.window import Window
 
 from reelspark.operators import catalog as C
 from reelspark.operators import events as E
+from reelspark.operators.matching import TitleKeys, title_keys
 from reelspark.session import new_run_dir
 from reelspark.sources import events as S
+from reelspark.sources.stored import replace_table
 from reelspark.sources.tables import read_table, table_path
-from reelspark.streaming.state import CounterTable, UpdateLog, run_available_now
+from reelspark.streaming.state import CounterTable, UpdateLog, committed_versions, run_available_now
 
 FILM_COLUMNS = ["imdb_title_id", "title", "original_title", "genre", "duration", "director", "actors",
                 "votes"]
@@ -53,9 +55,11 @@ def stream_counters(spark: SparkSession, log_path: str, run_dir: str, keys: list
     return table.current(deltas(_empty_events(spark)))
 
 
-def _with_catalogue(spark: SparkSession, base_dir: str, fn):
-    cat = _catalogue(spark, base_dir)
-    return cat, (lambda ev: fn(ev, cat))
+def _stored_keys(spark: SparkSession, base_dir: str, run_dir: str) -> TitleKeys:
+    """The catalogue's title keys, written once for a run, so that micro-batches only look names up."""
+    keys = title_keys(_catalogue(spark, base_dir), ["imdb_id", "genre", "duration", "director", "actors"])
+    return TitleKeys(replace_table(keys.exact, run_dir, "exact_titles"),
+                     replace_table(keys.normalized, run_dir, "normalized_titles"))
 
 
 # ---- event decoding -------------------------------------------------------
@@ -96,10 +100,10 @@ USER_VALUES = ["total_watched", "sum_ratings", "watch_time_minutes", "rejected_e
 
 def user_stats_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                       log_path: str | None = None) -> DataFrame:
-    cat, fn = _with_catalogue(spark, base_dir, E.user_counter_deltas)
-    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"),
-                          run_dir or new_run_dir(spark, "user_stats"), ["user_id"], USER_VALUES, fn,
-                          keep_zero_rows=True)
+    run = run_dir or new_run_dir(spark, "user_stats")
+    keys = _stored_keys(spark, base_dir, run)
+    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"), run, ["user_id"], USER_VALUES,
+                          lambda events: E.user_counter_deltas(events, keys), keep_zero_rows=True)
     return out.select("user_id", *USER_VALUES)
 
 
@@ -125,13 +129,29 @@ def user_month_buckets_stream(spark: SparkSession, base_dir: str, run_dir: str |
 
 def user_affinity_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                          log_path: str | None = None) -> DataFrame:
-    cat, fn = _with_catalogue(spark, base_dir, E.affinity_deltas)
-    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"),
-                          run_dir or new_run_dir(spark, "affinity"), ["user_id", "type", "name"],
-                          ["count", "sum_voti"], fn)
+    run = run_dir or new_run_dir(spark, "affinity")
+    keys = _stored_keys(spark, base_dir, run)
+    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"), run, ["user_id", "type", "name"],
+                          ["count", "sum_voti"], lambda events: E.affinity_deltas(events, keys))
     return out.select("user_id", "type", "name", "count", "sum_voti")
 
 
+def user_people_reach_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None, log_path: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """How many different directors and actors each user has seen, kept current from the event stream.
+
+    Spark's state store holds the sketches of each user between micro-batches
+    and runs; each micro-batch writes the current estimates.
+    """
+    run, path = run_dir or new_run_dir(spark, "people_reach"), log_path or table_path(base_dir, "movie_events")
+    events = S.decode(S.read_log_stream(spark, path, max_files_per_trigger))
+    reach = E.people_reach(events, _stored_keys(spark, base_dir, run))
+    run_available_now(reach, lambda batch, i: batch.write.mode("overwrite").parquet(f"{run}/reach/v={i}"),
+                      f"{run}/checkpoint", "complete")
+    last = max(committed_versions(spark, f"{run}/reach"), default=None)
+    return spark.createDataFrame([], reach.schema) if last is None else spark.read.schema(reach.schema).parquet(f"{run}/reach/v={last}")
+
+
 # ---- community trends -----------------------------------------------------
 
 def top_titles(counters: DataFrame, k: int = 10) -> DataFrame:
@@ -160,9 +180,10 @@ def global_trends_stream(spark: SparkSession, base_dir: str, run_dir: str | None
 
 def trend_genre_share(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                       log_path: str | None = None) -> DataFrame:
-    cat, fn = _with_catalogue(spark, base_dir, E.genre_play_deltas)
-    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"),
-                          run_dir or new_run_dir(spark, "genre_trends"), ["genre"], ["delta"], fn)
+    run = run_dir or new_run_dir(spark, "genre_trends")
+    keys = _stored_keys(spark, base_dir, run)
+    out = stream_counters(spark, log_path or table_path(base_dir, "movie_events"), run, ["genre"], ["delta"],
+                          lambda events: E.genre_play_deltas(events, keys))
     return genre_shares(out)
 
 

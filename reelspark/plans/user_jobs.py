@@ -196,6 +196,12 @@ def upload_change_events(spark, base_dir, out_dir: str | None = None, now: str =
     return events
 
 
+def film_audience(spark, base_dir):
+    """Each film's audience in the community."""
+    return U.film_audience(_watch(spark, base_dir), _films_titled(spark, base_dir),
+                           read_table(spark, base_dir, "viewers", ["user_id", "province"]))
+
+
 def user_films_by_person(spark, base_dir, type: str = "director", person: str | None = None):
     """The films that each user has watched with one director or actor.
 
