@@ -36,15 +36,20 @@ def film_rows(films: DataFrame) -> DataFrame:
 
 def load_catalogue(films: DataFrame) -> DataFrame:
     """The stored catalogue table: typed, normalised keys, real posters only."""
+    return catalogue_rows(one_per_film(films))
+
+
+def catalogue_rows(films: DataFrame, *more: str) -> DataFrame:
+    """Films in the columns of the stored catalogue, and ``more`` of their own columns."""
     real = starts_with_http("poster_url")
-    return one_per_film(films).select(
+    return films.select(
         F.col("imdb_title_id").alias("imdb_id"), "title", "original_title",
         norm_title("title").alias("normalized_title"),
         norm_title("original_title").alias("normalized_original_title"),
         "year", "date_published", split_list("genre").alias("genres"),
         "duration", "director", "actors", "description", "avg_vote", "votes",
         F.when(real, F.col("poster_url")).alias("poster_url"),
-        real.alias("has_real_poster"))
+        real.alias("has_real_poster"), *more)
 
 
 def load_report(catalogue_table: DataFrame) -> DataFrame:

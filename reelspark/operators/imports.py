@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from reelspark.functions.text import clean_comment, is_spam
+from reelspark.operators.catalog import one_per_film
 
 FILM_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("title", T.StringType()),
@@ -101,13 +102,14 @@ UPLOADED = ["original_title", "genre", "duration", "country", "language", "direc
             "actors", "description", "avg_vote", "votes", "poster_url"]
 
 
-def enrich_catalogue(films: DataFrame, uploads: DataFrame) -> DataFrame:
+def enrich_catalogue(films: DataFrame, uploads: DataFrame, touched: str | None = None) -> DataFrame:
     """The catalogue after the film columns of all uploaded lines, in the order of upload.
 
     A line belongs to the film of its id, else to the film of its title and
     year. The last value of each column counts; nulls and texts that aren't
     numbers where a number belongs change nothing. Lines with an unknown id add
-    a film; lines without an id that match nothing are left out.
+    a film; lines without an id that match nothing are left out. ``touched``
+    names a column to add: whether any line belongs to the film.
     """
     cat = films.dropDuplicates(["imdb_title_id"])
     types = {c: cat.schema[c].dataType for c in UPLOADED}
@@ -116,14 +118,36 @@ def enrich_catalogue(films: DataFrame, uploads: DataFrame) -> DataFrame:
         F.struct("uploaded_at", "upload_id", "line_no").alias("_at"), *[F.col(c).try_cast(types[c]).alias(c) for c in UPLOADED])
     named = cat.groupBy("title", "year").agg(F.min("imdb_title_id").alias("_id"))
     by_name = lines.filter(F.col("imdb_title_id").isNull()).join(named, ["title", "year"]) \
-        .withColumn("imdb_title_id", F.col("_id")).drop("_id")
+        .filter("_id IS NOT NULL").withColumn("imdb_title_id", F.col("_id")).drop("_id")
     known = lines.filter(F.col("imdb_title_id").isNotNull()).unionByName(by_name)
     last = known.groupBy("imdb_title_id").agg(*[
-        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_at"))).alias(f"_{c}") for c in ["title", "year", *UPLOADED]])
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_at"))).alias(f"_{c}") for c in ["title", "year", *UPLOADED]],
+        F.lit(True).alias("_touched"))
     both = cat.join(last, "imdb_title_id", "full")
     new = F.col("title").isNull() & F.col("year").isNull()  # only an added film takes title and year from its lines
     values = {c: F.coalesce(f"_{c}", c) for c in UPLOADED} | {c: F.when(new, F.col(f"_{c}")).otherwise(F.col(c)) for c in ("title", "year")}
-    return both.select(*[values.get(c, F.col(c)).alias(c) for c in cat.columns])
+    mark = [F.coalesce("_touched", F.lit(False)).alias(touched)] if touched else []
+    return both.select(*[values.get(c, F.col(c)).alias(c) for c in cat.columns], *mark)
+
+
+def fetched_as_films(fetched: DataFrame, films: DataFrame) -> DataFrame:
+    """Fetched films in the columns of the film table; what they don't tell is null."""
+    rows = fetched.withColumn("genre", F.array_join("genres", ", ")).withColumnsRenamed(
+        {"imdb_id": "imdb_title_id", "movie_language": "language", "worldwide_gross_income": "worlwide_gross_income"})
+    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(films.schema[c].dataType).alias(c) for c in films.columns])
+
+
+def refreshed_films(films: DataFrame, payloads: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The film table after a refresh, with each film's ``status``: added, updated or kept.
+
+    Fetched films are added first, so that uploaded lines can change them too.
+    """
+    loaded = one_per_film(films)
+    fetched = new_films(films.select(F.col("imdb_title_id").alias("imdb_id")), payloads)
+    old = loaded.select("imdb_title_id", F.lit(True).alias("_old"))
+    new = enrich_catalogue(loaded.unionByName(fetched_as_films(fetched, films)), uploads, touched="_touched")
+    status = F.when(F.col("_old").isNull() & F.col("imdb_title_id").isNotNull(), "added").when(F.col("_touched"), "updated").otherwise("kept")
+    return new.join(old, "imdb_title_id", "left").withColumn("status", status).drop("_old", "_touched")
 
 
 def migrate_affinities(nested: DataFrame) -> DataFrame:
