@@ -9,12 +9,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from reelspark.functions.text import clean_comment, is_spam
+from reelspark.functions.text import clean_comment, is_spam, video_id
 from reelspark.operators.catalog import one_per_film
 
 FILM_PAYLOAD_SCHEMA = T.StructType([
@@ -202,6 +202,21 @@ def flatten_comment_payloads(polls: DataFrame, wanted: int = 5, min_length: int
             .select("poll_id", "video_url", "comment_id", "author", "published_at", "clean_text", "fetched_at"))
 
 
+def is_object(payload: str) -> Column:
+    return F.json_object_keys(payload).isNotNull()
+
+
+def polled_comments(polls: DataFrame) -> DataFrame:
+    """Every comment with an id and a text in the polls whose payload is a JSON object."""
+    items = F.from_json("payload", COMMENT_PAYLOAD_SCHEMA)["items"]
+    s = F.col("it.snippet.topLevelComment.snippet")
+    return (polls.filter(is_object("payload"))
+            .select("poll_id", "source", "video_url", video_id("video_url").alias("video_id"), "fetched_at", F.explode(items).alias("it"))
+            .select("poll_id", "source", "video_url", "video_id", "fetched_at", F.col("it.id").alias("comment_id"),
+                    s["authorDisplayName"].alias("author"), s["publishedAt"].alias("published_at"), s["textDisplay"].alias("text"))
+            .filter("comment_id IS NOT NULL AND text IS NOT NULL"))
+
+
 VIDEOS_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()), T.StructField("site", T.StringType()),
     T.StructField("type", T.StringType())])))])

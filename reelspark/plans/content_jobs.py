@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.functions.text import starts_with_http
+from reelspark.functions.text import starts_with_http, video_id
 from reelspark.operators import catalog as C
 from reelspark.operators import comments as CM
 from reelspark.operators import imports as I
@@ -37,13 +37,17 @@ def comment_admission(spark, base_dir):
     return CM.comment_admission(_comments(spark, base_dir))
 
 
+def _comment_table(initial: DataFrame, out_dir: str | None) -> PartedTable:
+    return PartedTable(initial, out_dir, "comments", F.pmod(F.xxhash64("source", "comment_key"), F.lit(COMMENT_PARTS)))
+
+
 def comment_upsert(spark, base_dir, out_dir: str | None = None):
     """Merge the fetched comments into the stored comment table, which has one row per comment.
 
     Scores that are stored stay. Running it again with the same comments changes nothing.
     """
     fetched = CM.stored_comments(_comments(spark, base_dir))
-    table = PartedTable(fetched.limit(0), out_dir, "comments", F.pmod(F.xxhash64("source", "comment_key"), F.lit(COMMENT_PARTS)))
+    table = _comment_table(fetched.limit(0), out_dir)
     table.change(fetched, lambda stored: CM.merge_scores(stored, fetched))
     return table.rows()
 
@@ -214,12 +218,35 @@ def comment_sentiment_scoring(spark, base_dir, make_model=None):
     """
     from reelspark.operators import scoring as SC
     stored = CM.stored_comments(_comments(spark, base_dir))
-    pending = CM.pending_sentiment(stored)
+    return SC.write_back(stored, _scores(CM.pending_sentiment(stored), "masked_text", stored, make_model))
+
+
+def _scores(pending: DataFrame, text: str, stored: DataFrame, make_model) -> DataFrame:
+    """Scores of the pending texts by the given model, or else by the words of comments that have a score."""
+    from reelspark.operators import scoring as SC
     if make_model is not None:
-        scores = SC.score_with_model(pending, make_model)
-    else:
-        scores = SC.score_with_lexicon(pending, SC.learn_polarity(stored.filter(F.col("sentiment").isNotNull())))
-    return SC.write_back(stored, scores)
+        return SC.score_with_model(pending, make_model, text)
+    return SC.score_with_lexicon(pending, SC.learn_polarity(stored.filter(F.col("sentiment").isNotNull())), text)
+
+
+def trailer_reception(spark, base_dir, out_dir: str | None = None, make_model=None):
+    """What the audience says of each trailer, from the polled comments.
+
+    Polls that can't be read go to a quarantine table. Comments that count are
+    scored and merged into the stored comments; doing so again changes nothing.
+    """
+    out, polls = out_dir or new_run_dir(spark, "trailer_reception"), read_table(spark, base_dir, "comment_polls")
+    readable = F.coalesce(I.is_object("payload"), F.lit(False))
+    replace_table(polls.filter(~readable), out, "rejected_polls")
+    stored = CM.stored_comments(_comments(spark, base_dir))
+    comments = replace_table(CM.latest_texts(I.polled_comments(polls)), out, "polled_comments")
+    # One comment may be polled for two videos.
+    keyed = comments.withColumn("comment_key", F.to_json(F.struct("video_id", "comment_id")))
+    scores = _scores(keyed.filter("admitted"), "clean_text", stored, make_model)
+    scored = replace_table(keyed.join(scores, ["source", "comment_key"], "left"), out, "scored_comments")
+    count = CM.stored_comments(scored.filter("admitted").drop("comment_key"))
+    _comment_table(stored, out).change(count, lambda old: CM.merge_scores(old, count))
+    return CM.reception(polls.filter(readable).select("source", video_id("video_url").alias("video_id")).distinct(), scored)
 
 
 def description_embeddings(spark, base_dir, make_encoder=None, incremental: bool = True):
