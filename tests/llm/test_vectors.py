@@ -65,6 +65,18 @@ def test_pairs_in_a_dense_label(spark):
     assert (found.n_links == near.sum(1) - 1).all() and (found.component_id == np.arange(5000) % 4500).all()
 
 
+def test_narrow_windows_find_nearly_all_links(spark):
+    rng, rows = np.random.default_rng(9), []
+    for k in range(3000):  # pairs in random directions; every tenth pair has a twin in another label
+        centre = rng.normal(size=16)
+        rows += [(len(rows) + i, (centre + rng.normal(size=16) * 0.02).tolist(), int(k % 10 == 0 and i), 0) for i in range(2)]
+    found = near_vectors(spark.createDataFrame(rows, SCHEMA), window=40).toPandas().sort_values("vec_id")
+    linked = found.n_links.to_numpy().reshape(-1, 2)
+    other = np.arange(3000) % 10 == 0
+    assert (linked[other] == 0).all() and (linked[~other] == 1).mean() > 0.99
+    assert (found.component_id.to_numpy() == found.vec_id - (found.n_links > 0) * (found.vec_id % 2)).all()
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 160)] + [(200, 202), (202, 201), (201, 200), (300, 300)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
