@@ -13,6 +13,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,11 +73,8 @@ def label_passes(rows: DataFrame, least: float, window: int, missed: float) -> D
     with a chance of about `missed`, if the label is evenly dense.
     """
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    size = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
-    filled = F.concat(F.transform("vector", lambda x: x / F.col("size")), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
-    length = F.sqrt(F.aggregate("filled", F.lit(0.0), lambda total, x: total + x * x))
-    unit = rows.withColumn("size", size).select("label", filled.alias("filled")) \
-        .select("label", array_to_vector(F.transform("filled", lambda x: x / length)).alias("unit"))
+    filled = F.concat(F.col("vector").cast("array<double>"), F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
+    unit = Normalizer(inputCol="filled", outputCol="unit").transform(rows.select("label", array_to_vector(filled).alias("filled")))
     means = unit.groupBy("label").agg(Summarizer.mean(F.col("unit")).alias("mean"), F.count("*").alias("n")).where("n > 1") \
         .select("label", vector_to_array("mean").alias("centre"), "n")
     common = F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x)  # the mean cosine of two vectors
