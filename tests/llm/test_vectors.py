@@ -102,6 +102,13 @@ def test_nearest_with_all_parts_equals_brute_force(spark):
     assert nearest(docs.limit(0), docs).count() == 0
 
 
+def test_blocks_of_queries_find_the_same_also_among_copies(spark):
+    rows = [(k, x, 1, 0) for k, x in enumerate([r[1] for r in made_up(4)] * 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    out = nearest(docs, docs.where("vec_id % 50 = 0"), k=5, part_rows=200, share=1.1, block=64, query_block=4).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in out] == [tuple(x) for x in brute(rows, range(0, len(rows), 50), 5)]
+
+
 def test_recall_of_likely_parts(spark):
     rng = np.random.default_rng(8)
     rows = [(k, (rng.normal(size=8) + 3 * np.eye(8)[k % 8]).tolist(), 1, 0) for k in range(4000)]
