@@ -12,6 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from reelspark.operators.matching import contained_titles
+from reelspark.operators.showtimes import programme_unwatched
 from reelspark.operators.watch import history_changes
 from reelspark.plans import catalog_jobs, content_jobs, stream_jobs, user_jobs
 from reelspark.sources.events import decode
@@ -149,3 +150,12 @@ def test_rebuilt_statistics_and_reconciliation(spark, base, tmp_path):
     stream = stream_jobs.user_stats_stream(spark, base).filter("user_id IS NOT NULL").toPandas()
     assert gaps.films_gap.sum() == stream.total_watched.sum() - len(watch)
     assert set(gaps.user_id) == set(stream.user_id) | set(watch.user_id) and gaps.user_id.is_unique
+
+
+def test_unwatched_films_of_a_viewer_listed_in_two_provinces(spark):
+    films = spark.createDataFrame([("A", "1", "Uno", "One"), ("A", "2", "Dos", None), ("B", "2", "Dos", "Two"), ("B", "3", None, None)],
+                                  "province string, film_id string, film_title string, film_original_title string")
+    viewers = spark.createDataFrame([("u", "A"), ("u", "B"), ("v", "A"), ("w", None)], "user_id string, province string")
+    watch = spark.createDataFrame([("u", " ONE! "), ("u", ""), ("v", "dos")], "user_id string, name string")
+    found = sorted((r.user_id, r.film_id, r.film_title) for r in programme_unwatched(films, viewers, watch).collect())
+    assert found == [("u", "2", "Dos"), ("u", "3", None), ("v", "1", "Uno")]
