@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
+
 import numpy as np
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -16,7 +19,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A number for each run of characters other than ASCII white space, with A-Z taken as a-z."""
-    signs = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
+    return hashes((text or "").encode("utf-8", "replace"))
+
+
+def hashes(text: bytes) -> np.ndarray:
+    signs = np.frombuffer(text, np.uint8)
     inside = np.flatnonzero((signs != 32) & ((signs < 9) | (signs > 13)))
     if not len(inside):
         return np.empty(0, np.uint64)
@@ -27,3 +34,12 @@ def word_hashes(text: str | None) -> np.ndarray:
     place = np.arange(len(inside)) - np.repeat(first, sizes)
     powers = np.cumprod(np.full(int(sizes.max()), STEP | np.uint64(1)))
     return mixed(np.add.reduceat((signs.astype(np.uint64) + np.uint64(1)) * powers[place], first))
+
+
+def distinct_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same numbers for many texts: those of the distinct words, which of them stands where, and each text's length."""
+    # Bytes are split at ASCII white space, and only A-Z are lower-cased.
+    words = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+    names = {w: k for k, w in enumerate(dict.fromkeys(chain.from_iterable(words)))}
+    sizes = np.array([len(w) for w in words], int)
+    return hashes(b" ".join(names)), np.fromiter(map(names.__getitem__, chain.from_iterable(words)), int, sizes.sum()), sizes

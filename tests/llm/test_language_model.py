@@ -2,6 +2,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelspark.llm.language_model import BackoffModel, discounts, score, scored_documents
@@ -51,6 +52,24 @@ def test_scores_equal_the_plain_model(spark, order):
     assert score(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_do_not_depend_on_how_sequences_are_dealt(spark, order):
+    texts = ["a b a b a c", "A b\nd e", "b b b a a a a a a a", "c", "", None, "a b a b a c", "x y z " * 3, "new a b", "c a b d z"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = BackoffModel(docs.where("doc_id < 8"), order, common=6, room=4)
+    assert model.numbers.buckets > 5 and (model.pairs is None) == (order == 2)  # frequent words are spread, rare ones have no number
+    found = [r["score"] for r in score(docs, model).orderBy("doc_id").collect()]
+    assert found == pytest.approx(plain_scores(texts[:8], texts, order))
+
+
+def test_sequences_take_little_room(spark):
+    rng = np.random.default_rng(1)  # made-up words, nearly every three of them different
+    texts = [" ".join(f"w{k}" for k in rng.zipf(1.3, 500) % 50_000) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = BackoffModel(docs).seen.selectExpr("sum(length(data))").first()[0]
+    assert stored < 6 * 500 * 200
+
+
 def test_rows_that_share_an_id_are_scored_one_by_one(spark):
     rows = [(1, "a b a"), (1, "a b a"), (1, "b"), (None, "b"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
