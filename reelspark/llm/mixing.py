@@ -11,10 +11,11 @@ can be built on its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,9 +69,10 @@ def permute(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 def placed(docs: DataFrame, sources: pd.DataFrame) -> DataFrame:
     """Where each document begins in the row of its source's words; adds the source's number."""
-    names = docs.sparkSession.createDataFrame(
-        list(sources[["source", "source_size", "target"]].itertuples(name=None)),
-        "_source int, _name string, source_size long, target double")
+    # An Arrow table gets to Spark without Python processes on the executors.
+    names = docs.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array(range(len(sources)), pa.int32()), "_name": pa.array(sources["source"], pa.string()),
+        "source_size": pa.array(sources["source_size"], pa.int64()), "target": pa.array(sources["target"], pa.float64())}))
     known = docs.join(names, F.col("source").eqNullSafe(F.col("_name"))).drop("_name")
     return offsets(known, ["_source"], ["doc_id", "_text", "size"], "size", "_start")
 
@@ -106,22 +108,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     earlier = np.cumsum(counts, 0) - counts  # slots that a source has in the shards before
     shard_ends, ends = np.cumsum(counts.sum(1)), np.cumsum(counts, 1)
 
-    @F.pandas_udf("shard int, _source int, _block long")
-    def chosen(slot: pd.Series) -> pd.DataFrame:
-        at = slot.to_numpy()
-        shard = np.searchsorted(shard_ends, at, side="right")
-        size = counts.sum(1)[shard]
-        inside = permute(at - (shard_ends[shard] - size), size, shard + seed)  # so that the sources alternate
-        source = np.zeros(len(at), np.int64)
-        for s in np.unique(shard):
-            source[shard == s] = np.searchsorted(ends[s], inside[shard == s], side="right")
-        nth = earlier[shard, source] + inside - (ends[shard, source] - counts[shard, source])
-        turn, index = nth // blocks[source], nth % blocks[source]
-        return pd.DataFrame({"shard": shard, "_source": source,
-                             "_block": permute(index, blocks[source], (turn + 1) * 1_000_003 + source + seed)})
-
-    drawn = spark.range(int(slots.sum())).withColumnRenamed("id", "slot") \
-        .withColumn("_at", chosen("slot")).select("slot", "_at.*")
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["id"].to_numpy()
+            shard = np.searchsorted(shard_ends, at, side="right")
+            size = counts.sum(1)[shard]
+            inside = permute(at - (shard_ends[shard] - size), size, shard + seed)  # so that the sources alternate
+            source = np.zeros(len(at), np.int64)
+            for s in np.unique(shard):
+                source[shard == s] = np.searchsorted(ends[s], inside[shard == s], side="right")
+            nth = earlier[shard, source] + inside - (ends[shard, source] - counts[shard, source])
+            turn, index = nth // blocks[source], nth % blocks[source]
+            yield pd.DataFrame({"slot": at, "shard": shard, "_source": source,
+                                "_block": permute(index, blocks[source], (turn + 1) * 1_000_003 + source + seed)})
+
+    # A function of whole rows runs once. The join's null checks would make Spark call a column's function twice.
+    drawn = spark.range(int(slots.sum())).mapInPandas(choose, "slot long, shard int, _source int, _block long")
     documents = stored(placed(sized, sources), "placed")
     first, last = F.floor(F.col("_start") / block), F.floor((F.col("_start") + F.col("size") - 1) / block)
     cut = documents.where("size > 0").withColumn("_block", F.explode(F.sequence(first, last)))

@@ -3,7 +3,7 @@ import os
 import numpy as np
 import pytest
 
-from reelspark.llm.mixing import draw_counts, level_targets, mixed_documents, permute, words_taken
+from reelspark.llm.mixing import draw_counts, level_targets, mix, mixed_documents, permute, words_taken
 
 
 def reshared(sizes, weights, total, most):
@@ -59,6 +59,13 @@ def test_mixed_texts_keep_whole_documents_and_words(spark):
     assert len(words) == len(set(words)) or half.doc_id.eq(1).any()
 
 
+def test_blocks_are_drawn_by_one_python_function(spark, capsys):
+    docs = spark.createDataFrame([(1, "s", "a b c")], "doc_id long, source string, text string")
+    mix(docs)[1].explain()
+    plan = capsys.readouterr().out  # each function keeps Python processes of its own busy
+    assert plan.count("EvalPython") + plan.count("InPandas") == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixed_documents(empty).count() == 0
