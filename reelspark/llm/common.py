@@ -44,13 +44,14 @@ def written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     spark = df.sparkSession
     prepare(spark)
     free = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(free, None)
-    if before is not None:  # what was shuffled for the table isn't needed once it is written
+    known = spark.conf.isModifiable(free)  # get() with a default wouldn't tell an unset one from an unknown one
+    before = spark.conf.get(free) if known else ""
+    if known:  # what was shuffled for the table isn't needed once it is written
         spark.conf.set(free, "true")
     try:
         df.write.partitionBy(*partitions).parquet(path)
     finally:
-        if before is not None:
+        if known:
             spark.conf.set(free, before)
     return spark.read.schema(df.schema).parquet(path)
 

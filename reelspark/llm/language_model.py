@@ -154,11 +154,19 @@ def keys(rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summed(rows: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct sequences of k words, ordered by their number, and their counts."""
-    _, first, which = np.unique(keys(rows, k)[1], return_index=True, return_inverse=True)
+    """The distinct sequences of k words, in the order in which they first come, and their counts."""
+    which, _ = pd.factorize(keys(rows, k)[1])
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
     return rows[:, first], np.bincount(which, n, len(first)).astype(np.int64)
 
 
+def alike(rows: np.ndarray) -> np.ndarray:
+    """An order that brings sequences with the same last words together, so that they take less room."""
+    # Words without a number count as the last one, so that their hashes lie together.
+    before, last, first = (np.minimum(rows[k].view(np.uint64), np.uint64((1 << 21) - 1)) for k in (-2, -1, 0))
+    return np.argsort(before << np.uint64(42) | last << np.uint64(21) | first)
+
+
 def looked_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray, missing: float) -> np.ndarray:
     names, values = table
     if not len(names):
@@ -223,7 +231,7 @@ class BackoffModel:
                     waiting = [np.vstack(summed((all_ := np.hstack(waiting))[:-1], all_[-1], order))]
                     size = waiting[0].shape[1]
             rows, n = summed((all_ := np.hstack(waiting))[:-1], all_[-1], order)
-            at = np.lexsort(rows[[*range(order - 2), -1, -2]])  # equal neighbours take less room
+            at = alike(rows)
             number = int(bucket["bucket"].iloc[0])
             return pd.DataFrame([(number % parts, number, SEEN, packed(*rows[:, at], n[at]), None)],
                                 columns=["part", "bucket", "kind", "data", "texts"])
@@ -276,23 +284,31 @@ class BackoffModel:
 
         return self.pairs.groupBy("word").applyInPandas(deal, ROW)
 
-    def rare_words(self, rows: DataFrame) -> DataFrame:
-        """For each bucket, the counts of those words in its rows that have no number."""
-        numbers, parts, last = self.numbers, self.parts, self.order - 1
+    def rare_words(self, texts: DataFrame) -> DataFrame:
+        """For each bucket, the counts of those words in its sequences and in those of stored texts that have no number."""
+        numbers, parts, order = self.numbers, self.parts, self.order
 
         def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for bucket, data in zip(batch["bucket"], batch["data"]):
-                    words = np.unique(unpacked(data)[last])
+                    words = np.unique(unpacked(data)[order - 1])
                     yield pd.DataFrame({"word": words[~numbers.common(words)]}).assign(bucket=bucket)
 
+        def find_in_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for words, names in zip(batch["words"], batch["texts"]):
+                    rows = sequences(unpacked(words)[0], unpacked(names)[1], order)
+                    rows = rows[:, ~numbers.common(rows[-1])]
+                    yield pd.DataFrame({"word": rows[-1], "bucket": numbers.bucket(rows)}).drop_duplicates()
+
         def pack(bucket: pd.DataFrame) -> pd.DataFrame:
             number = int(bucket["bucket"].iloc[0])
             return pd.DataFrame([(number % parts, number, RARE, packed(bucket["word"].to_numpy(), bucket["n"].to_numpy()), None)],
                                 columns=["part", "bucket", "kind", "data", "texts"])
 
-        return rows.select("bucket", "data").mapInPandas(find, "word long, bucket long").distinct() \
-            .join(self.counted, "word").groupBy("bucket").applyInPandas(pack, ROW)
+        # Each table has a function of its own: one after the other would keep twice as many Python processes busy.
+        return self.seen.select("bucket", "data").mapInPandas(find, "word long, bucket long") \
+            .unionByName(texts.mapInPandas(find_in_texts, "word long, bucket long")).distinct().join(self.counted, "word").groupBy("bucket").applyInPandas(pack, ROW)
 
 
 class Chances:
@@ -332,7 +348,8 @@ class Chances:
             free = np.maximum(1 - left / total, 1 / (total + 1))
             with np.errstate(divide="ignore"):
                 self.contexts[k] = names, free / (1 - below)
-            self.words[k] = word, ((1 - free) / left)[which] * rest
+            at = np.argsort(word)
+            self.words[k] = word[at], (((1 - free) / left)[which] * rest)[at]
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The log10 chance of each token after the words before it."""
@@ -349,8 +366,8 @@ class Chances:
         return out
 
 
-def asked(texts: DataFrame, model: BackoffModel, part: int | None = None) -> DataFrame:
-    """The sequences of stored texts, dealt over the model's buckets; of all parts, or of one."""
+def asked(texts: DataFrame, model: BackoffModel, part: int) -> DataFrame:
+    """The sequences of stored texts that belong to one part of the model's buckets, dealt over them."""
     numbers, order, parts = model.numbers, model.order, model.parts
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -359,9 +376,8 @@ def asked(texts: DataFrame, model: BackoffModel, part: int | None = None) -> Dat
                 names, sizes = unpacked(texts)
                 rows, owner = sequences(unpacked(words)[0], sizes, order), np.repeat(np.arange(len(sizes)), sizes)
                 bucket = numbers.bucket(rows)
-                if part is not None:
-                    own = bucket % parts == part
-                    rows, owner, bucket = rows[:, own], owner[own], bucket[own]
+                own = np.flatnonzero(bucket % parts == part)
+                rows, owner, bucket = rows[:, own], owner[own], bucket[own]
                 out = []
                 for b, at in by_bucket(rows, bucket) if len(bucket) else []:
                     text, n = np.unique(owner[at], return_counts=True)
@@ -430,7 +446,7 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     texts = scratch.put(named.select("name", "text").mapInPandas(number, "words binary, texts binary"), "texts")
     help_ = [] if model.pairs is None else [model.dealt_pairs()]
     if model.types > numbers.size - START:
-        help_.append(model.rare_words(model.seen.select("bucket", "data").unionByName(asked(texts, model).select("bucket", "data"))))
+        help_.append(model.rare_words(texts))
     known = [model.seen, *(scratch.put(x, f"help{k}", "part") for k, x in enumerate(help_))]
     sums = [scratch.put(answered(reduce(DataFrame.unionByName, [*(x.where(F.col("part") == part) for x in known), asked(texts, model, part)]),
                                  model), f"sums{part}") for part in range(model.parts)]
