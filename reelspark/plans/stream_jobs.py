Stream counters: store sums of a micro-batch without grouping them again

Symptom: user_affinity_stream spilled while it stored a micro-batch's counts of people and genres.
Evidence: the counts came grouped by key and were then grouped twice more in the same tasks, which held three tables of all keys.
Fix: a counter stream's deltas have one row per key, so they are stored as they are; only empty counts are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1696 -> 1213 s, shuffle 4.52 -> 4.92 GB, spill 2.50 -> 0.00 GB, read 1.78 -> 2.03 GB, longest task 65 -> 26 s, peak JVM execution memory of a task 1159 -> 537 MB; at 6 GB of input CPU 7696 -> 5228 s, shuffle 27.56 -> 30.04 GB, spill 15.90 -> 0.11 GB, read 10.99 -> 12.25 GB, longest task 182 -> 70 s, peak JVM execution memory of a task 3725 -> 940 MB; with hot keys, at 1 GB of input CPU 1604 -> 1027 s, shuffle 4.50 -> 4.89 GB, spill 2.48 -> 0.00 GB, read 1.78 -> 2.02 GB, longest task 56 -> 19 s, peak JVM execution memory of a task 1159 -> 537 MB.

@@ -42,11 +42,14 @@ def stream_counters(spark: SparkSession, log_path: str, run_dir: str, keys: list
                     deltas: Callable[[DataFrame], DataFrame], keep_zero_rows: bool = False,
                     after_merge: Callable[[CounterTable], None] | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run a counter stream to the end of the available log; return the counters."""
+    """Run a counter stream to the end of the available log; return the counters.
+
+    ``deltas`` gives one row per key for the events of a micro-batch.
+    """
     table = CounterTable(spark, f"{run_dir}/counters", keys, values, keep_zero_rows)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(deltas(S.decode(batch)), batch_id)
+        table.merge(deltas(S.decode(batch)), batch_id, summed=True)
         if after_merge:  # also for a batch that comes again: the run may have stopped before this step
             after_merge(table)
 

@@ -72,7 +72,11 @@ class CounterTable:
         return committed_versions(self.spark, f"{self.root}/base", "v")
 
     def _sum(self, df: DataFrame) -> DataFrame:
-        new = df.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
+        return self._kept(df.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values]))
+
+    def _kept(self, sums: DataFrame) -> DataFrame:
+        """The rows to store, given one row per key."""
+        new = sums.select(*self.keys, *[F.col(v).cast("bigint").alias(v) for v in self.values])
         if self.keep_zero_rows:
             return new
         nz = F.lit(False)
@@ -80,12 +84,15 @@ class CounterTable:
             nz = nz | (F.col(v) != 0)
         return new.filter(nz)
 
-    def merge(self, deltas: DataFrame, batch_id: int) -> bool:
-        """Record one micro-batch's deltas; False when the batch was already committed."""
+    def merge(self, deltas: DataFrame, batch_id: int, summed: bool = False) -> bool:
+        """Record one micro-batch's deltas; False when the batch was already committed.
+
+        ``summed`` says that the deltas have one row per key, so that they need not be grouped again.
+        """
         if batch_id in self.versions():
             return False
-        cols = self.keys + self.values
-        self._sum(deltas.select(*cols)).write.mode("overwrite").parquet(self._delta(batch_id))
+        stored = self._kept(deltas) if summed else self._sum(deltas)
+        stored.write.mode("overwrite").parquet(self._delta(batch_id))
         bases = self.bases()
         last = bases[-1] if bases else None
         pending = [b for b in self.versions() if last is None or b > last]
