@@ -17,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -308,7 +309,7 @@ class BackoffModel:
 
         # Each table has a function of its own: one after the other would keep twice as many Python processes busy.
         return self.seen.select("bucket", "data").mapInPandas(find, "word long, bucket long") \
-            .unionByName(texts.mapInPandas(find_in_texts, "word long, bucket long")).distinct().join(self.counted, "word").groupBy("bucket").applyInPandas(pack, ROW)
+            .unionByName(texts.select("words", "texts").mapInPandas(find_in_texts, "word long, bucket long")).distinct().join(self.counted, "word").groupBy("bucket").applyInPandas(pack, ROW)
 
 
 class Chances:
@@ -373,7 +374,7 @@ def asked(texts: DataFrame, model: BackoffModel, part: int) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for words, texts in zip(batch["words"], batch["texts"]):
-                names, sizes = unpacked(texts)
+                places, sizes = unpacked(texts)
                 rows, owner = sequences(unpacked(words)[0], sizes, order), np.repeat(np.arange(len(sizes)), sizes)
                 bucket = numbers.bucket(rows)
                 own = np.flatnonzero(bucket % parts == part)
@@ -381,25 +382,25 @@ def asked(texts: DataFrame, model: BackoffModel, part: int) -> DataFrame:
                 out = []
                 for b, at in by_bucket(rows, bucket) if len(bucket) else []:
                     text, n = np.unique(owner[at], return_counts=True)
-                    out.append((b % parts, b, ASKED, packed(*rows[:, at]), packed(names[text], n)))
+                    out.append((b % parts, b, ASKED, packed(*rows[:, at]), packed(places[text], n)))
                 yield pd.DataFrame(out, columns=["part", "bucket", "kind", "data", "texts"])
 
-    return texts.mapInPandas(deal, ROW)
+    return texts.select("words", "texts").mapInPandas(deal, ROW)
 
 
 SUMS = ["score", "base_score", "n_known", "n_tokens", "rows"]
 
 
 def answered(rows: DataFrame, model: BackoffModel) -> DataFrame:
-    """name and sums over the tokens of each text, as far as they lie in the given buckets."""
+    """place and sums over the tokens of each text, as far as they lie in the given buckets."""
     chances, tokens, types = model.chances, model.tokens, model.types
 
-    def total(found: list[np.ndarray], names: list[np.ndarray]) -> pd.DataFrame:
-        name, which = np.unique(np.concatenate(names), return_inverse=True)
-        return pd.DataFrame({"name": name} | {c: np.bincount(which, x, len(name)) for c, x in zip(SUMS, np.hstack(found))})
+    def total(found: list[np.ndarray], places: list[np.ndarray]) -> pd.DataFrame:
+        place, which = np.unique(np.concatenate(places), return_inverse=True)
+        return pd.DataFrame({"place": place} | {c: np.bincount(which, x, len(place)) for c, x in zip(SUMS, np.hstack(found))})
 
     def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, counts, found, names, size = None, None, [], [], 0
+        current, counts, found, places, size = None, None, [], [], 0
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if row.bucket != current:
@@ -410,22 +411,22 @@ def answered(rows: DataFrame, model: BackoffModel) -> DataFrame:
                 if counts is not None:
                     chances.learn(*counts)
                     counts = None
-                own, (name, sizes) = unpacked(row.data), unpacked(row.texts)
+                own, (place, sizes) = unpacked(row.data), unpacked(row.texts)
                 n = chances.word_count(own[-1])
                 base = np.log10((n + 0.1) / (tokens + 0.1 * (types + 1)))
                 each = np.stack([chances.score(own), base, n > 0, np.ones(len(n)), own[-1] == END])
                 found.append(np.add.reduceat(each, np.cumsum(sizes) - sizes, axis=1))
-                names.append(name)
-                size += len(name)
+                places.append(place)
+                size += len(place)
                 if size > 500_000:
-                    yield total(found, names)
-                    found, names, size = [], [], 0
+                    yield total(found, places)
+                    found, places, size = [], [], 0
         if found:
-            yield total(found, names)
+            yield total(found, places)
 
     return rows.repartition(model.tasks, "bucket").sortWithinPartitions("bucket", "kind") \
-        .mapInPandas(answer, ", ".join(f"{c} double" if c != "name" else "name long" for c in ["name", *SUMS])) \
-        .groupBy("name").agg(*[F.sum(c).alias(c) for c in SUMS])
+        .mapInPandas(answer, ", ".join(["place long", *(f"{c} double" for c in SUMS)])) \
+        .groupBy("place").agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
@@ -438,19 +439,28 @@ def score(docs: DataFrame, model: BackoffModel) -> DataFrame:
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("name"), "text")
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Every bucket that has words of a text is told whose they are; places in a row take far less room there than names.
+        place = TaskContext.get().partitionId() << 40
         for batch in batches:
             if len(batch):
                 words, sizes = numbered(batch["text"], numbers)
-                yield pd.DataFrame({"words": [packed(words)], "texts": [packed(batch["name"].to_numpy(), sizes)]})
+                places = np.arange(place, place := place + len(sizes))
+                yield pd.DataFrame({"words": [packed(words)], "texts": [packed(places, sizes)], "names": [packed(places, batch["name"].to_numpy())]})
 
-    texts = scratch.put(named.select("name", "text").mapInPandas(number, "words binary, texts binary"), "texts")
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for names in batch["names"]:
+                yield pd.DataFrame(unpacked(names).T, columns=["place", "name"])
+
+    texts = scratch.put(named.select("name", "text").mapInPandas(number, "words binary, texts binary, names binary"), "texts")
     help_ = [] if model.pairs is None else [model.dealt_pairs()]
     if model.types > numbers.size - START:
         help_.append(model.rare_words(texts))
     known = [model.seen, *(scratch.put(x, f"help{k}", "part") for k, x in enumerate(help_))]
     sums = [scratch.put(answered(reduce(DataFrame.unionByName, [*(x.where(F.col("part") == part) for x in known), asked(texts, model, part)]),
                                  model), f"sums{part}") for part in range(model.parts)]
-    found = reduce(DataFrame.unionByName, sums).groupBy("name").agg(*[F.sum(c).alias(c) for c in SUMS])
+    found = reduce(DataFrame.unionByName, sums).groupBy("place").agg(*[F.sum(c).alias(c) for c in SUMS]) \
+        .join(texts.select("names").mapInPandas(name, "place long, name long"), "place").groupBy("name").agg(*[F.sum(c).alias(c) for c in SUMS])
     # Each text has one end; equal rows were summed together.
     each = [(F.col(c) / F.col("rows")).cast(t).alias(c) for c, t in
             [("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")]]

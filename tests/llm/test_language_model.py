@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelspark.llm.language_model import BackoffModel, discounts, score, scored_documents
+from reelspark.llm import language_model
+from reelspark.llm.language_model import BackoffModel, discounts, score, scored_documents, unpacked
 
 
 def plain_scores(train, texts, order):
@@ -70,6 +71,16 @@ def test_sequences_take_little_room(spark):
     assert stored < 6 * 500 * 200
 
 
+def test_buckets_are_told_briefly_whose_words_they_get(spark, monkeypatch):
+    rng = np.random.default_rng(1)  # made-up words
+    docs = spark.createDataFrame([(k, " ".join(f"w{w}" for w in rng.zipf(1.3, 50) % 5000)) for k in range(1000)], "doc_id long, text string")
+    plain, sent = language_model.asked, []
+    monkeypatch.setattr(language_model, "asked", lambda *given: sent.append(plain(*given)) or sent[-1])
+    assert score(docs, BackoffModel(docs, room=5000)).count() == 1000
+    texts = [r["texts"] for part in sent for r in part.select("texts").collect()]
+    assert sum(map(len, texts)) < 4 * sum(unpacked(x).shape[1] for x in texts)
+
+
 def test_rows_that_share_an_id_are_scored_one_by_one(spark):
     rows = [(1, "a b a"), (1, "a b a"), (1, "b"), (None, "b"), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
